@@ -22,11 +22,14 @@ FENCE_WIDTH = 1.5
 FENCE_TOLERANCE = 1e-9
 
 
-def engagement_metrics(snapshots: DataFrame) -> DataFrame:
-    """Per title group: times on the list, whole-number average counts and the engagement rate."""
+def engagement_metrics(snapshots: DataFrame, precision: str = "float") -> DataFrame:
+    """Per title group: times on the list, whole-number average counts and the engagement rate.
+
+    Counts are averaged in single precision, which is exact up to 2**24, unless `precision` is `double`.
+    """
     return snapshots.groupBy(*TITLE_GROUP).agg(
         F.count("*").alias("video_count"),
-        *(whole_mean(F.col(number)).alias(name) for name, number in _AVERAGED.items()),
+        *(whole_mean(F.col(number), precision).alias(name) for name, number in _AVERAGED.items()),
         F.avg("rate").alias("engagement_rate"),
     )
 

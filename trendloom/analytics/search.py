@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendloom.analytics.boards import BOARDS, ENGAGEMENT, Board
+from trendloom.analytics.boards import BOARDS, CATEGORIES, ENGAGEMENT, Board
 from trendloom.analytics.snapshots import stack
 from trendloom.functions.text import ascii_key, typed_query, unicode_key
 from trendloom.operators.joins import broadcast_if_files_small
@@ -51,7 +51,13 @@ def search(
     if country is not None:
         table = table.where(F.col("country") == country)
     rows = board.scored(table.select("country", board.label, *board.tie_breakers, board.metric))
-    return board.show(row_numbers(rows, ["country"], board.order()).where(match.test(F.col(board.label), query)))
+    if board is CATEGORIES:
+        # A country has no more categories than its document lists, so a plain window stays small.
+        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("country").orderBy(*board.order())))
+        ranked = ranked.withColumn("rank", F.col("rank").cast("bigint"))
+    else:
+        ranked = row_numbers(rows, ["country"], board.order())
+    return board.show(ranked.where(match.test(F.col(board.label), query)))
 
 
 def answer_requests(tables: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:

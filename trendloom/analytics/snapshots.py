@@ -1,9 +1,9 @@
 """From raw list rows, in which everything is text, to the typed snapshots that the analyses take."""
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.measures import engagement_rate
@@ -12,19 +12,24 @@ from trendloom.operators.joins import broadcast_if_files_small
 from trendloom.schemas import NUMBER_COLUMNS
 
 
+@cache
+def _parsed(parser: Callable[[Column], Column], name: str, is_present: bool = True) -> Column:
+    """The parsed column. An expression belongs to no session and takes many calls into the JVM, so it is built once."""
+    return parser(F.col(name) if is_present else F.lit(None).cast("string"))
+
+
 def with_dates(raw: DataFrame) -> DataFrame:
     """Add trending_day, upload_time and their UTC years. A date column that the rows lack counts as null."""
-    day, upload = (
-        F.col(name) if name in raw.columns else F.lit(None).cast("string") for name in ("trending_date", "publish_time")
-    )
-    return raw.withColumns({"trending_day": parse_day(day), "upload_time": parse_upload_time(upload)}).withColumns(
+    day = _parsed(parse_day, "trending_date", "trending_date" in raw.columns)
+    upload = _parsed(parse_upload_time, "publish_time", "publish_time" in raw.columns)
+    return raw.withColumns({"trending_day": day, "upload_time": upload}).withColumns(
         {"trending_year": F.year("trending_day"), "upload_year": F.year(utc_date(F.col("upload_time")))}
     )
 
 
 def with_numbers(raw: DataFrame) -> DataFrame:
     """Turn the counters into doubles and add each row's engagement `rate`."""
-    numbers = raw.withColumns({name: parse_number(F.col(name)) for name in NUMBER_COLUMNS if name in raw.columns})
+    numbers = raw.withColumns({name: _parsed(parse_number, name) for name in NUMBER_COLUMNS if name in raw.columns})
     return numbers.withColumn("rate", engagement_rate(F.col("likes"), F.col("comment_count"), F.col("views")))
 
 

@@ -15,12 +15,12 @@ def engagement_rate(likes: Column, comments: Column, views: Column) -> Column:
     return F.try_divide(likes + comments, views)
 
 
-def whole_mean(number: Column) -> Column:
+def whole_mean(number: Column, precision: str = "float") -> Column:
     """Aggregate: the mean as the serving tables store it.
 
-    Values enter in single precision. The mean is rounded half away from zero and held within the int range.
+    Values enter as `float` or `double`. The mean is rounded half away from zero and held within the int range.
     """
-    mean = F.avg(number.cast("float"))
+    mean = F.avg(number.cast(precision))
     held = F.when(mean > INT_MAX, INT_MAX).when(mean < INT_MIN, INT_MIN).otherwise(mean)
     return F.round(held).cast("int")
 

@@ -24,10 +24,11 @@ def read_delivery(spark: SparkSession, folder: str, country: str | None = None)
 
 
 def stage_video_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Replace the table at `target` by the records of all video files, divided by country, and return it."""
+    """Replace the table `<target>/records` by the records of all video files, divided by country, and return it."""
+    table = f"{target}/records"
     # Rebalancing merges the many small files and splits a large country into files of even size.
-    overwrite_by_country(read_video_files(spark, folder).hint("rebalance", "country"), target)
-    return read_parquet(spark, target, RECORD_SCHEMA)
+    overwrite_by_country(read_video_files(spark, folder).hint("rebalance", "country"), table)
+    return read_parquet(spark, table, RECORD_SCHEMA)
 
 
 class IncrementalIngest:
@@ -53,18 +54,18 @@ class IncrementalIngest:
         """Write the new files as the next load without committing it; return its number, or None if there are none."""
         load = max(self._loads.numbers(), default=0) + 1
         listed = list_video_files(self._spark, self._folder.path)
-        names = listed.select(relative_path(F.col("path"), self._folder).alias("file_path"))
+        names = listed.select(relative_path(F.col("path"), self._folder).alias("file_path"), "length")
         new_files = names.join(self.loaded_files(), "file_path", "left_anti")
         if new_files.isEmpty():
             return None
         new_files.write.mode("overwrite").parquet(f"{self._loads.path(load)}/files")
-        listing = self._read("files", [load]).select(F.concat(F.lit(f"{self._folder.path}/"), "file_path").alias("path"))
+        listing = self._read("files", [load]).withColumn("path", F.concat(F.lit(f"{self._folder.path}/"), "file_path"))
         records = read_listed_files(listing, self._folder.path).hint("rebalance", "country")
         records.sortWithinPartitions("country").write.mode("overwrite").parquet(f"{self._loads.path(load)}/records")
         return load
 
     def loaded_files(self) -> DataFrame:
-        """The ledger: the file_path of every file in a committed load."""
+        """The ledger: the file_path and length of every file in a committed load."""
         return self._read("files", self._loads.numbers())
 
     def records(self) -> DataFrame:
@@ -72,7 +73,7 @@ class IncrementalIngest:
         return self._read("records", self._loads.numbers())
 
     def _read(self, part: str, loads: list[int]) -> DataFrame:
-        schema = RECORD_SCHEMA if part == "records" else "file_path string"
+        schema = RECORD_SCHEMA if part == "records" else "file_path string, length bigint"
         paths = [escape_glob(f"{self._loads.path(load)}/{part}") for load in loads]
         return self._spark.read.schema(schema).parquet(*paths) if paths else empty_table(self._spark, schema)
 

@@ -10,8 +10,8 @@ _CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 
 
 def export_people(people: DataFrame, path: str) -> None:
-    """Write the address list as CSV with a header, leaving every value as it is."""
-    people.write.mode("overwrite").options(**_CSV_FORMAT).csv(path)
+    """Write the address list to a new folder as CSV with a header, leaving every value as it is."""
+    people.write.options(**_CSV_FORMAT).csv(path)
 
 
 def count_in_zipcode(spark: SparkSession, path: str, zipcode: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendloom.analytics.feed import LISTING_KEY, newest_readings, recency
 from trendloom.analytics.snapshots import typed, with_category
-from trendloom.operators.joins import join_null_safe, join_strategy
+from trendloom.operators.joins import join_null_safe, sized
 from trendloom.schemas import TITLE_GROUP
 from trendloom.sources.keyed_table import DELETED, KeyedTable
 from trendloom.workspace import checkpoint
@@ -50,11 +50,11 @@ class EngagementTable:
         if batch < self.next_batch():
             return
         # Judged against the state before this batch, a retry after a stop between the commits finds the same changes.
-        changes = checkpoint(self._changed_parts(self._parts.read(before=batch), updates))
-        self._parts.commit(batch, changes)
+        changes = sized(self._changed_parts(self._parts.read(before=batch), updates))
+        self._parts.commit(batch, changes.rows)
 
-        touched, strategy = changes.select(*TITLE_GROUP), join_strategy(changes)
-        remaining = join_null_safe(self._parts.read(), touched.hint(strategy), TITLE_GROUP, "left_semi")
+        touched = changes.rows.select(*TITLE_GROUP)
+        remaining = join_null_safe(self._parts.read(), changes.hinted(*TITLE_GROUP), TITLE_GROUP, "left_semi")
         groups = _summed(remaining.unionByName(touched, allowMissingColumns=True))
         self._groups.commit(batch, groups.withColumn(DELETED, F.col("video_count").isNull()))
 
@@ -65,8 +65,8 @@ class EngagementTable:
         """The parts that the readings add or overwrite, and, marked as deleted, those that they take back."""
         key = list(LISTING_KEY)
         values = [name for name in TITLE_GROUP if name not in key]
-        readings = checkpoint(newest_readings(with_category(typed(updates), self._lookup), *values, "rate"))
-        strategy = join_strategy(readings)
+        newest = sized(newest_readings(with_category(typed(updates), self._lookup), *values, "rate"))
+        readings, strategy = newest.rows, newest.strategy
         stored = checkpoint(parts.join(readings.select(*key).hint(strategy), key, "left_semi"))
 
         earlier = stored.where(F.col("update_id").isNotNull()).select(*key, recency().alias("stored_recency"))

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from trendloom.analytics.feed import LISTING_KEY, newest_readings, recency
 from trendloom.analytics.snapshots import listings, typed, with_dates
-from trendloom.operators.joins import join_strategy
+from trendloom.operators.joins import sized
 from trendloom.sources.folders import escape_glob
 from trendloom.sources.keyed_table import KeyedTable
-from trendloom.workspace import checkpoint
 
 _SCHEMA = """
     country string, video_id string, trending_day date, title string, views double, likes double,
@@ -46,14 +45,13 @@ class SnapshotTable:
         """Merge a batch of raw readings, numbered upwards from 1. Only the rows that change are written."""
         if batch < self.next_batch():
             return
-        readings = checkpoint(newest_readings(typed(updates), *_VALUES))
-        keys, strategy = readings.select(*LISTING_KEY), join_strategy(readings)
+        readings = sized(newest_readings(typed(updates), *_VALUES))
         # A small batch is sent to the stored rows, which are then scanned but not shuffled.
-        stored = self._rows.read().join(keys.hint(strategy), list(LISTING_KEY), "left_semi")
+        stored = self._rows.read().join(readings.hinted(*LISTING_KEY), list(LISTING_KEY), "left_semi")
         known = stored.select(*LISTING_KEY, recency().alias("stored_recency"), F.col("action").alias("stored_action"))
         in_archive = F.col("stored_action").isin("kept", "updated")
         changes = (
-            readings.join(known.hint(strategy), list(LISTING_KEY), "left")
+            readings.rows.join(known.hint(readings.strategy), list(LISTING_KEY), "left")
             .where(F.col("stored_recency.update_id").isNull() | (recency() > F.col("stored_recency")))
             .withColumn("action", F.when(in_archive, "updated").otherwise("inserted"))
         )

@@ -24,7 +24,8 @@ def predict_category(snapshots: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Dat
     terms = checkpoint(video_terms(snapshots, "title", "tags"))
     labels = present(videos.where("is_early"), "category").select("video_id", F.col("category").alias("label"))
     late = videos.where(~F.col("is_early")).drop("is_early")
-    return NaiveBayes.train(terms, labels).predict(late, terms, "predicted_category")
+    late_terms = terms.join(late.hint("merge"), "video_id", "left_semi")
+    return NaiveBayes.train(terms, labels).predict(late, late_terms, "predicted_category")
 
 
 def predict_sentiment(snapshots: DataFrame, hand_labels: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

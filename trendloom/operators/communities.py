@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.components import both_directions
-from trendloom.operators.joins import join_strategy
+from trendloom.operators.joins import sized
 from trendloom.workspace import checkpoint
 
 
@@ -25,7 +25,9 @@ def louvain(edges: DataFrame, sweeps: int = 5, min_gain: float = 0.01) -> DataFr
     assigned, reached, seeds = None, None, count()
     while True:
         inside = F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0)
-        nodes = checkpoint(links.groupBy("node").agg(F.sum("weight").alias("strength"), F.sum(inside).alias("inside")))
+        level = sized(links.groupBy("node").agg(F.sum("weight").alias("strength"), F.sum(inside).alias("inside")))
+        # Every table that is joined below has at most one row per node.
+        nodes, strategy = level.rows, level.strategy
         total_weight, modularity = _measure(nodes)
         alone = nodes.select("node", "strength", F.col("node").alias("community"))
         if assigned is None:
@@ -35,7 +37,6 @@ def louvain(edges: DataFrame, sweeps: int = 5, min_gain: float = 0.01) -> DataFr
         if not total_weight:
             return assigned
 
-        strategy = join_strategy(alone)
         outward = links.where(F.col("node") != F.col("neighbour"))
         outward = checkpoint(outward.join(nodes.select("node", "strength").hint(strategy), "node"))
         placed = alone

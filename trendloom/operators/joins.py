@@ -1,15 +1,14 @@
 """Joins whose strategy follows a measured size rather than a guess."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.session import shuffle_partitions
 from trendloom.sources.folders import Folder
-from trendloom.workspace import checkpoint
+from trendloom.workspace import checkpoint_with_totals
 
 MAX_BROADCAST_BYTES = 32 << 20
 # Files are compressed, so far fewer of their bytes are allowed.
@@ -18,11 +17,41 @@ MAX_BROADCAST_FILES = 1_000
 TILE_ROWS = 1_024
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on `keys` with null equal to null, as in grouping. The left side's keys are kept."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+@dataclass(frozen=True)
+class Sized:
+    """Checkpointed rows and how large they turned out to be."""
+
+    rows: DataFrame
+    count: int
+    size: int
+
+    @property
+    def strategy(self) -> str:
+        """The hint for joining these rows, or any table that is no larger: `broadcast` if small, else `merge`.
+
+        Estimates are useless after an explode or a checkpoint, so the hint is explicit either way.
+        Adaptive execution splits the hot keys of a merge join.
+        """
+        return "broadcast" if self.size <= MAX_BROADCAST_BYTES else "merge"
+
+    def hinted(self, *columns: str) -> DataFrame:
+        """The rows, or the named columns of them, marked with their strategy."""
+        return (self.rows.select(*columns) if columns else self.rows).hint(self.strategy)
+
+
+def sized(rows: DataFrame) -> Sized:
+    """Checkpoint a flat table, and measure it in the same pass."""
+    if nested := [name for name, kind in rows.dtypes if "<" in kind]:
+        raise TypeError(f"cannot measure the nested columns {nested}")
+    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *lengths])
+    rows, (count, size) = checkpoint_with_totals(rows, F.expr("count(*)"), F.expr(f"sum({row_bytes})"))
+    return Sized(rows, count, size or 0)
+
+
+def join_side(rows: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join once and mark it with the strategy that its size allows."""
+    return sized(rows).hinted()
 
 
 def broadcast_if_files_small(rows: DataFrame) -> DataFrame:
@@ -37,22 +66,11 @@ def broadcast_if_files_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_FILE_BYTES else rows
 
 
-def join_strategy(rows: DataFrame) -> str:
-    """Measure a flat table and return the hint for joining it: `broadcast` if it is small, else `merge`.
-
-    Estimates are useless after an explode or a checkpoint, so the hint is explicit either way.
-    Adaptive execution splits the hot keys of a merge join. Pass rows that are cheap to read twice.
-    """
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
-    row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 1)).cast("bigint"))
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return "broadcast" if size <= MAX_BROADCAST_BYTES else "merge"
-
-
-def join_side(rows: DataFrame) -> DataFrame:
-    """Compute the smaller side of a join once and mark it with the strategy that its size allows."""
-    rows = checkpoint(rows)
-    return rows.hint(join_strategy(rows))
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on `keys` with null equal to null, as in grouping. The left side's keys are kept."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -63,7 +81,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
     strips is a join key of its own. Both sides are read twice.
     """
     sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
-    crowded = checkpoint(
+    crowded = sized(
         sides.groupBy(key)
         .agg(
             F.ceil(F.count_if("_is_left") / tile_rows).alias("_rows"),
@@ -71,15 +89,17 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
         )
         .where(F.col("_rows") * F.col("_columns") > 1)
     )
-    keys = [key]
-    if not crowded.isEmpty():
-        crowded = crowded.hint(join_strategy(crowded))
-        left, right = _strips(left, crowded, key, "_row", "_column"), _strips(right, crowded, key, "_column", "_row")
-        keys += ["_row", "_column"]
-    # A fixed number of partitions is not merged again, which small inputs would invite.
+    if not crowded.count:
+        return spread_join(left, right, [key])
+    left = _strips(left, crowded.hinted(), key, "_row", "_column")
+    right = _strips(right, crowded.hinted(), key, "_column", "_row")
+    return spread_join(left, right, [key, "_row", "_column"]).drop("_row", "_column")
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join that keeps all its tasks, which adaptive execution would merge if only the output is large."""
     tasks = shuffle_partitions(left.sparkSession)
-    joined = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
-    return joined.drop("_row", "_column")
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), list(keys))
 
 
 def _strips(rows: DataFrame, crowded: DataFrame, key: str, own: str, other: str) -> DataFrame:

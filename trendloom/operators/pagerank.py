@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.components import both_directions
-from trendloom.operators.joins import join_strategy
+from trendloom.operators.joins import sized
 from trendloom.workspace import checkpoint
 
 # The steps between two checkpoints form one plan, in which the links are shuffled at most once.
@@ -14,10 +14,10 @@ STEPS_PER_CHECKPOINT = 5
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The `degree` and `score` of each `node` of the edges (a, b, weight), starting from equal scores."""
     links = both_directions(checkpoint(edges))
-    nodes = checkpoint(links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
-    equal_share = 1 / max(nodes.count(), 1)
+    graph = sized(links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
+    equal_share = 1 / max(graph.count, 1)
     # The scores have one row per node in every step, so one measurement settles all the joins.
-    strategy = join_strategy(nodes)
+    nodes, strategy = graph.rows, graph.strategy
     shares = links.join(nodes.hint(strategy), "node")
     shares = checkpoint(shares.select("node", "neighbour", (F.col("weight") / F.col("strength")).alias("share")))
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.sources.folders import escape_glob
+from trendloom.schemas import INPUT_TABLES
+from trendloom.sources.folders import Folder
+from trendloom.sources.tables import empty_table
 
 # A document is named by its country's two characters and this ending.
 DOCUMENT_SUFFIX = "_category_id.json"
@@ -12,27 +14,32 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_category_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that lie directly in `folder`, as (file_name, file_text)."""
-    files = spark.read.text(escape_glob(folder), wholetext=True, pathGlobFilter=f"??{DOCUMENT_SUFFIX}")
-    return files.select("_metadata.file_name", F.col("value").alias("file_text"))
+    """The documents that lie directly in `folder`, as (file_name, file_text). Its subfolders are not listed."""
+    place, names = Folder(spark, folder), f"??{DOCUMENT_SUFFIX}"
+    if not place.holds(names):
+        return empty_table(spark, INPUT_TABLES["category_files"])
+    return spark.read.text(place.pattern(names), wholetext=True).selectExpr("_metadata.file_name", "value AS file_text")
 
 
 def category_entries(files: DataFrame) -> DataFrame:
     """Per country and listed id, the number of `entries` with that id and the first one's name as `category`.
 
-    Stray files, items without an id and documents that are not valid JSON give no rows.
+    Stray files, items without an id and documents that are not valid JSON give no rows. A country has one
+    document, so repeated ids are settled within its row and nothing is shuffled.
     """
-    name, text = F.col("file_name"), F.col("file_text")
     # `from_json` alone would return the items that come before the damage in a truncated document.
-    is_one_json_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    items = files.where((F.substr(name, F.lit(3)) == DOCUMENT_SUFFIX) & is_one_json_value).select(
-        F.substring(name, 1, 2).alias("country"),
-        F.posexplode(F.from_json(text, DOCUMENT_SCHEMA, _STRICT_JSON)["items"]).alias("position", "item"),
-    )
+    is_one_json_value = "json_array_length('[' || file_text || ']') = 1"
     return (
-        items.where(F.col("item.id").isNotNull())
-        .groupBy("country", F.col("item.id").alias("category_id"))
-        .agg(F.min_by("item.snippet.title", "position").alias("category"), F.count("*").alias("entries"))
+        files.where(f"substr(file_name, 3) = '{DOCUMENT_SUFFIX}' AND {is_one_json_value}")
+        .select("file_name", F.from_json("file_text", DOCUMENT_SCHEMA, _STRICT_JSON).alias("document"))
+        .selectExpr("file_name", "document.items.id AS ids", "posexplode(document.items) AS (position, item)")
+        .where("array_position(ids, item.id) = position + 1")
+        .selectExpr(
+            "left(file_name, 2) AS country",
+            "item.id AS category_id",
+            "item.snippet.title AS category",
+            "bigint(size(ids) - size(array_remove(ids, item.id))) AS entries",
+        )
     )
 
 

@@ -1,5 +1,7 @@
-"""The two things done in Python on executors, because Spark's readers and writers cannot do them:
-writing a file under an exact name, and reading only the first line of one.
+"""The byte-level chores that run in Python on executors, because Spark's readers and writers cannot do them:
+writing a file under an exact name, reading only its first line, and reading a range of it.
+
+Each function maps Arrow batches to Arrow batches, and a repeated attempt writes the same bytes again.
 """
 
 import io
@@ -14,41 +16,102 @@ from pyspark import cloudpickle
 
 # Hadoop's names for file systems that Arrow knows by another one.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_QUOTE = b'"'
+
+
+class _Files:
+    """Opens qualified Hadoop paths, connecting once per host or bucket."""
+
+    def __init__(self):
+        self._connections = {}
+
+    def open(self, path: str) -> pa.NativeFile:
+        files, name = self._locate(path)
+        return files.open_input_file(name)
 
+    def create(self, path: str) -> pa.NativeFile:
+        files, name = self._locate(path)
+        files.create_dir(posixpath.dirname(name))
+        return files.open_output_stream(name, compression=None)
 
-def _locate(path: str, connections: dict) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop path, connecting once per host or bucket."""
-    scheme, _, rest = path.partition(":")
-    host, _, name = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])
-    if (scheme, host) not in connections:
-        connections[scheme, host] = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{quote(host, ':@')}/")
-    files, root = connections[scheme, host]
-    return files, posixpath.join(root, name)
+    def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        scheme, _, rest = path.partition(":")
+        host, _, name = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])
+        address = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{quote(host, ':@')}/"
+        if address not in self._connections:
+            self._connections[address] = fs.FileSystem.from_uri(address)
+        files, root = self._connections[address]
+        return files, posixpath.join(root, name)
 
 
 def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each (path, content) and pass the paths on. A repeated attempt writes the same bytes again."""
-    connections = {}
+    """Write each (path, content) and pass the paths on."""
+    files = _Files()
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            files, name = _locate(path, connections)
-            files.create_dir(posixpath.dirname(name))
-            with files.open_output_stream(name, compression=None) as stream:
-                stream.write(content.as_buffer())
+            with files.create(path) as file:
+                file.write(content.as_buffer())
         yield batch.select(["path"])
 
 
 def read_first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each path the file's first non-empty line, or null if it has none."""
-    connections = {}
+    """Add to each path the file's first non-empty line as `header`, or null if it has none."""
+    files = _Files()
+
+    def first_line(path: str) -> str | None:
+        with io.TextIOWrapper(files.open(path), "utf-8-sig", "replace") as text:
+            return next(filter(None, (line.rstrip("\n") for line in text)), None)
+
+    for batch in batches:
+        yield batch.append_column("header", pa.array(map(first_line, batch["path"].to_pylist()), pa.string()))
+
+
+def count_quotes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each byte range (path, start, stop) its number of double `quotes`."""
+    files = _Files()
+
+    def count(span: dict) -> int:
+        with files.open(span["path"]) as file:
+            return file.read_at(span["stop"] - span["start"], span["start"]).count(_QUOTE)
+
     for batch in batches:
-        lines = [_first_line(*_locate(path, connections)) for path in batch["path"].to_pylist()]
-        yield batch.append_column("header", pa.array(lines, pa.string()))
+        yield batch.append_column("quotes", pa.array(map(count, batch.to_pylist()), pa.int64()))
+
+
+def copy_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each byte range of a CSV file, under the file's header, to the path `part`, and pass both paths on.
+
+    Both ends of a range move forward to the end of their record; `starts_quoted` and `stops_quoted` tell whether
+    they lie within quotes. Neighbouring ranges therefore agree on the cut between them.
+    """
+    files = _Files()
+    for batch in batches:
+        for span in batch.to_pylist():
+            with io.BufferedReader(files.open(span["path"])) as file, files.create(span["part"]) as part:
+                header = _through_first_line(file)
+                start = max(len(header), _record_end(file, span["start"], span["starts_quoted"]))
+                end = max(start, _record_end(file, span["stop"], span["stops_quoted"]))
+                file.seek(start)
+                part.write(header)
+                part.write(file.read(end - start))
+        yield batch.select(["path", "part"])
+
+
+def _through_first_line(file: io.BufferedReader) -> bytes:
+    opening = b""
+    while not opening.strip(b"\r\n") and (line := file.readline()):
+        opening += line
+    return opening
 
 
-def _first_line(files: fs.FileSystem, name: str) -> str | None:
-    with io.TextIOWrapper(files.open_input_stream(name, compression=None), "utf-8-sig", "replace") as text:
-        return next(filter(None, (line.rstrip("\n") for line in text)), None)
+def _record_end(file: io.BufferedReader, position: int, quoted: bool) -> int:
+    """The place just after the first line end from `position` on that lies outside quotes."""
+    file.seek(position)
+    for line in file:
+        quoted ^= line.count(_QUOTE) % 2 == 1
+        if not quoted:
+            break
+    return file.tell()
 
 
 # These functions travel with their tasks, so executors need not have this package installed.

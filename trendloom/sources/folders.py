@@ -35,6 +35,14 @@ class Folder:
         """The bytes of a file, or of everything inside a folder."""
         return self._files.getContentSummary(self._at(name)).getLength()
 
+    def pattern(self, names: str) -> str:
+        """A path for Spark's readers in which only `names` is taken as a pattern."""
+        return f"{escape_glob(self.path)}/{names}"
+
+    def holds(self, names: str) -> bool:
+        """Whether anything in the folder matches the pattern."""
+        return len(self._files.globStatus(self._make_path(self.pattern(names))) or []) > 0
+
     def subfolders(self) -> list[str]:
         """The sorted names of the direct subfolders."""
         entries = self._files.listStatus(self._at(""))
@@ -42,7 +50,7 @@ class Folder:
 
     def subfolders_holding(self, file_name: str) -> list[str]:
         """The sorted names of the direct subfolders that hold a file of this name."""
-        matches = self._files.globStatus(self._make_path(f"{escape_glob(self.path)}/*/{file_name}")) or []
+        matches = self._files.globStatus(self._make_path(self.pattern(f"*/{file_name}"))) or []
         return sorted(match.getPath().getParent().getName() for match in matches)
 
     def make(self, name: str = "") -> None:

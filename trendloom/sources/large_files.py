@@ -1,0 +1,40 @@
+"""Large multi-line CSV files, cut into parts that Spark can read in parallel.
+
+Spark gives such a file to a single task, because a line end in the middle of it may lie within a quoted field.
+Whether it does follows from the number of quotes before it. So the quotes of all byte ranges are counted in
+parallel, a running sum tells each range how it starts, and the ranges are then copied out in parallel (the two-pass
+method in Ge et al., "Speculative distributed CSV data parsing for big data analytics", 2019).
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from trendloom.sources.file_tasks import copy_records, count_quotes
+
+
+def cut_at_records(files: DataFrame, folder: str, part_bytes: int) -> DataFrame:
+    """Cut each of the `files` (path, name, length) into parts `<folder>/<offset>/<name>`; return (path, part).
+
+    The parts are written when the result is computed. A file with an odd number of quotes is not well-formed,
+    has no safe place for a cut and gives no parts.
+    """
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    step = F.lit(part_bytes).cast("bigint")
+    spans = files.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, step)).alias("start"))
+    spans = spans.select("path", "name", "start", F.least(F.col("start") + step, "length").alias("stop"))
+    counted = spans.repartition(tasks).mapInArrow(
+        count_quotes, "path string, name string, start bigint, stop bigint, quotes bigint"
+    )
+
+    # A file has one row per part in these windows.
+    whole_file = Window.partitionBy("path")
+    through = F.sum("quotes").over(whole_file.orderBy("start"))
+    cuts = counted.withColumns(
+        {
+            "starts_quoted": (through - F.col("quotes")) % 2 == 1,
+            "stops_quoted": through % 2 == 1,
+            "is_balanced": F.sum("quotes").over(whole_file) % 2 == 0,
+            "part": F.concat_ws("/", F.lit(folder), F.col("start").cast("string"), "name"),
+        }
+    )
+    return cuts.where("is_balanced").repartition(tasks).mapInArrow(copy_records, "path string, part string")

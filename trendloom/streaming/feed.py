@@ -11,7 +11,7 @@ from trendloom.analytics.feed import recency
 from trendloom.analytics.snapshots import present, typed
 from trendloom.analytics.tags import explode_tags
 from trendloom.functions.parsing import utc_date
-from trendloom.operators.joins import join_strategy
+from trendloom.operators.joins import sized
 from trendloom.operators.ranking import largest_first, top_n
 from trendloom.operators.sessions import merge_sessions
 from trendloom.sources.folders import Folder
@@ -124,11 +124,11 @@ class TrendingSessions(KeyedStreamJob):
         return spans.dropDuplicates(["update_id"]).drop("update_id")
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        spans = checkpoint(batch)
-        videos = spans.select(*_VIDEO).distinct().hint(join_strategy(spans))
+        spans = sized(batch)
+        videos = spans.rows.select(*_VIDEO).distinct().hint(spans.strategy)
         stored = checkpoint(self.read().join(videos, _VIDEO, "left_semi"))
         totals = [F.sum("readings").alias("readings"), F.max("peak_views").alias("peak_views")]
-        sessions = merge_sessions(spans.unionByName(stored), _VIDEO, self._gap, totals)
+        sessions = merge_sessions(spans.rows.unionByName(stored), _VIDEO, self._gap, totals)
         # A stored session whose start is no longer one has been swallowed by another.
         with_old_starts = sessions.join(stored.select(*self.keys), list(self.keys), "full")
         return with_old_starts.withColumn(DELETED, F.col("readings").isNull())

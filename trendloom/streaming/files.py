@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from trendloom.analytics.snapshots import with_dates
 from trendloom.analytics.tags import tag_count
-from trendloom.operators.joins import join_null_safe, join_strategy
+from trendloom.operators.joins import join_null_safe, sized
+from trendloom.session import preferred_settings
 from trendloom.sources.folders import escape_glob
 from trendloom.sources.video_files import LISTING_SCHEMA, listing_options, listing_settings, read_listed_files
 from trendloom.streaming.job import FILES_PER_BATCH, KeyedStreamJob
-from trendloom.workspace import checkpoint
 
 
 class LiveTagCounts(KeyedStreamJob):
@@ -30,16 +30,16 @@ class LiveTagCounts(KeyedStreamJob):
         """The video files of the watched folder as a stream, however old their modification times are."""
         reader = self.spark.readStream.format("binaryFile").schema(LISTING_SCHEMA)
         reader = reader.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d", **listing_options())
-        return reader.load(escape_glob(self.folder))
+        with preferred_settings(self.spark, self.settings()):
+            return reader.load(escape_glob(self.folder))
 
     def settings(self) -> dict[str, str]:
         return listing_settings(self.spark)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.select("path")
+        return source.select("path", "length")
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        added = checkpoint(tag_count(with_dates(read_listed_files(batch, self.folder))))
-        touched = added.select(*self.keys).hint(join_strategy(added))
-        stored = join_null_safe(self.read(), touched, self.keys, "left_semi")
-        return added.unionByName(stored).groupBy(*self.keys).agg(F.sum("num_tags").alias("num_tags"))
+        added = sized(tag_count(with_dates(read_listed_files(batch, self.folder))))
+        stored = join_null_safe(self.read(), added.hinted(*self.keys), self.keys, "left_semi")
+        return added.rows.unionByName(stored).groupBy(*self.keys).agg(F.sum("num_tags").alias("num_tags"))

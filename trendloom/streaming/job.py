@@ -55,7 +55,13 @@ class StreamJob(ABC):
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.start(source).awaitTermination()
+        self.run(source)
+
+    def run(self, source: DataFrame, every: str | None = None) -> None:
+        """Start the job and wait for its end."""
+        # A file source reads its settings from this session for as long as it runs.
+        with preferred_settings(self.spark, self.settings()):
+            self.start(source, every).awaitTermination()
 
 
 class KeyedStreamJob(StreamJob):

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from trendloom.session import runs_on_one_machine
 from trendloom.sources.folders import Folder
@@ -34,3 +34,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def checkpoint_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """Like `checkpoint`, and also return the values of some aggregates, which ride along and cost no job."""
+    # An `Observation` object would leave the session unserializable in Spark 4.1, which breaks MLlib models.
+    observed = rows.observe("checkpoint_totals", *totals)
+    stored = checkpoint(observed)
+    values = observed._jdf.queryExecution().observedMetrics().apply("checkpoint_totals")
+    return stored, [values.get(position) for position in range(len(totals))]
