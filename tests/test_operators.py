@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import rows_of, table
 from trendloom.operators import joins
+from trendloom.operators.components import connected_components
 from trendloom.operators.cooccurrence import co_occurrences
 from trendloom.operators.ranking import largest_first, row_numbers, top_n
 from trendloom.operators.similarity import similar_sets
@@ -55,6 +56,13 @@ def test_a_side_is_measured_once_across_tasks_and_also_when_empty(spark):
     assert joins.sized(spark.range(10).where("id < 0").distinct()).count == 0
 
 
+def test_components_follow_a_long_chain_and_a_hub(spark):
+    chain = spark.range(50_000).selectExpr("id AS a", "id + 1 AS b")
+    hub = spark.range(2, 20_001).selectExpr("-1L AS a", "-id AS b")
+    found = connected_components(chain.union(hub)).groupBy("component", "size").count()
+    assert rows_of(found) == [(-20_000, 20_000, 20_000), (0, 50_001, 50_001)]
+
+
 def test_co_occurrences_count_oversize_sets_in_full(spark):
     sets = sample_sets()
     support = Counter(pair for items in sets.values() for pair in combinations(sorted(items), 2))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trendloom.operators.components import both_directions
 from trendloom.operators.joins import sized
-from trendloom.workspace import checkpoint
+from trendloom.workspace import checkpoint, materialize
 
 
 def louvain(edges: DataFrame, sweeps: int = 5, min_gain: float = 0.01) -> DataFrame:
@@ -41,13 +41,13 @@ def louvain(edges: DataFrame, sweeps: int = 5, min_gain: float = 0.01) -> DataFr
         outward = checkpoint(outward.join(nodes.select("node", "strength").hint(strategy), "node"))
         placed = alone
         for _ in range(sweeps):
-            placed = checkpoint(_sweep(outward, placed, total_weight, strategy, next(seeds)))
+            placed = materialize(_sweep(outward, placed, total_weight, strategy, next(seeds)))
 
         merged = placed.select("node", "community").hint(strategy)
         previous, reached = assigned, modularity
         assigned = _renamed(assigned, "community", merged)
         links = _renamed(_renamed(links, "node", merged), "neighbour", merged)
-        links = checkpoint(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        links = materialize(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
 
 
 def _measure(nodes: DataFrame) -> tuple[float, float]:

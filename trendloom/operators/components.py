@@ -9,8 +9,8 @@ total work stays within a small multiple of the first step's.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.operators.joins import Sized, join_side, sized
-from trendloom.workspace import checkpoint
+from trendloom.operators.joins import join_side
+from trendloom.workspace import checkpoint, materialize
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -22,13 +22,12 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` with an edge (a, b) to another: its `component`, named by the smallest node, and that one's `size`."""
     merges = []
-    remaining = _simplified(edges)
-    while not merges or remaining.count:
-        edges = remaining.rows
+    edges = _simplified(edges)
+    while not merges or not edges.isEmpty():
         merges.append(join_side(_merge_targets(edges, seed=len(merges))))
         for end in ("a", "b"):
             edges = edges.join(merges[-1].toDF(end, "target"), end).drop(end).withColumnRenamed("target", end)
-        remaining = _simplified(edges)
+        edges = _simplified(edges)
 
     roots = merges.pop()
     while merges:
@@ -39,9 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return roots.join(join_side(names), "target").select("node", "component", "size")
 
 
-def _simplified(edges: DataFrame) -> Sized:
+def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return sized(ordered.where(F.col("a") != F.col("b")).distinct())
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from trendloom.session import runs_on_one_machine
-from trendloom.sources.folders import Folder
+from trendloom.sources.folders import Folder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,6 +36,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write `rows` as a table in the shared folder and read them back. Use it in loops that join their own output.
+
+    A checkpoint hands on the planner's size estimate, and each join multiplies its sides' estimates. After a dozen
+    steps that number has millions of digits and planning stalls. A written table starts again from its true size.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
 def checkpoint_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
     """Like `checkpoint`, and also return the values of some aggregates, which ride along and cost no job."""
     # An `Observation` object would leave the session unserializable in Spark 4.1, which breaks MLlib models.
