@@ -16,6 +16,8 @@ MAX_BROADCAST_FILE_BYTES = 2 << 20
 MAX_BROADCAST_FILES = 1_000
 TILE_ROWS = 1_024
 
+_NUMBER_LISTS = ("array<int>", "array<bigint>")
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -40,10 +42,11 @@ class Sized:
 
 
 def sized(rows: DataFrame) -> Sized:
-    """Checkpoint a flat table, and measure it in the same pass."""
-    if nested := [name for name, kind in rows.dtypes if "<" in kind]:
+    """Checkpoint a table of plain values and lists of whole numbers, and measure it in the same pass."""
+    if nested := [name for name, kind in rows.dtypes if "<" in kind and kind not in _NUMBER_LISTS]:
         raise TypeError(f"cannot measure the nested columns {nested}")
     lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    lengths += [f"8L * coalesce(array_size(`{name}`) + 2, 0)" for name, kind in rows.dtypes if kind in _NUMBER_LISTS]
     row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *lengths])
     rows, (count, size) = checkpoint_with_totals(rows, F.expr("count(*)"), F.expr(f"sum({row_bytes})"))
     return Sized(rows, count, size or 0)
@@ -54,6 +57,20 @@ def join_side(rows: DataFrame) -> DataFrame:
     return sized(rows).hinted()
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join of a `lookup` with one row per key, where a single key may hold a large share of `rows`.
+
+    A small lookup is broadcast. Otherwise each key is salted by the column `spread_by`, and its lookup row is
+    copied only to the salts that occur. `rows` is then read twice.
+    """
+    side = sized(lookup)
+    if side.strategy == "broadcast":
+        return rows.join(side.hinted(), key, "left")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    copies = salted.select(key, "_salt").distinct().join(side.hinted(), key)
+    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+
+
 def broadcast_if_files_small(rows: DataFrame) -> DataFrame:
     """Ask for a broadcast if the files behind `rows` are small; otherwise leave the join to the planner.
 

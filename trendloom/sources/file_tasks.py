@@ -19,7 +19,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _QUOTE = b'"'
 
 
-class _Files:
+class Files:
     """Opens qualified Hadoop paths, connecting once per host or bucket."""
 
     def __init__(self):
@@ -32,7 +32,7 @@ class _Files:
     def create(self, path: str) -> pa.NativeFile:
         files, name = self._locate(path)
         files.create_dir(posixpath.dirname(name))
-        return files.open_output_stream(name, compression=None)
+        return files.open_output_stream(name, compression=None, buffer_size=1 << 16)
 
     def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
         scheme, _, rest = path.partition(":")
@@ -46,7 +46,7 @@ class _Files:
 
 def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each (path, content) and pass the paths on."""
-    files = _Files()
+    files = Files()
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             with files.create(path) as file:
@@ -56,7 +56,7 @@ def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add to each path the file's first non-empty line as `header`, or null if it has none."""
-    files = _Files()
+    files = Files()
 
     def first_line(path: str) -> str | None:
         with io.TextIOWrapper(files.open(path), "utf-8-sig", "replace") as text:
@@ -68,7 +68,7 @@ def read_first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def count_quotes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add to each byte range (path, start, stop) its number of double `quotes`."""
-    files = _Files()
+    files = Files()
 
     def count(span: dict) -> int:
         with files.open(span["path"]) as file:
@@ -84,7 +84,7 @@ def copy_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Both ends of a range move forward to the end of their record; `starts_quoted` and `stops_quoted` tell whether
     they lie within quotes. Neighbouring ranges therefore agree on the cut between them.
     """
-    files = _Files()
+    files = Files()
     for batch in batches:
         for span in batch.to_pylist():
             with io.BufferedReader(files.open(span["path"])) as file, files.create(span["part"]) as part:
