@@ -19,7 +19,7 @@ PLAIN_KINDS = {
 
 def plain_report(doc_id, text):
     spans = sorted(
-        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
         for order, (kind, (pattern, least)) in enumerate(PLAIN_KINDS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -46,18 +46,18 @@ def test_strong_findings_equal_a_plain_scan(spark, data_root, tmp_path, capsys):
 
 def test_weak_parts_count_only_beside_their_complement(spark):
     cases = {
-        "user=ann pwd=x1": ["user=ann", "pwd=x1"],
+        "user=ann pwd=x1": ["ann", "x1"],
         "pwd=x1 pin=22": [],
         "user=ann host=db.test": [],
         f"checksum {OPAQUE}": [],
         f"{ACCESS} {OPAQUE}": [ACCESS, OPAQUE],
-        f"host: db.test\ntoken: {OPAQUE}": ["host: db.test", f"token: {OPAQUE}"],
+        f"host: db.test\ntoken: {OPAQUE}": ["db.test", OPAQUE],
         "db://ann:x1@db.test:5432/main": ["ann", "x1", "db.test:5432"],
         "see https://db.test/page and ann@mail.test": [],
         "user=ann\n \npassword=x1": [],
         "[one]\nuser=ann\n[two]\npassword=x1": [],
-        f"user=ann{' ' * 200}password=x1": ["user=ann", "password=x1"],
-        f"password=x1{' ' * 201}user=ann": [],
+        f"user=ann{'password=':>200}x1": ["ann", "x1"],
+        f"password=x1{'user=':>201}ann": [],
     }
     texts = list(cases)
     findings = rows_of(find_secrets(documents(spark, enumerate(texts))), "doc_id", "start", "end")
@@ -69,13 +69,13 @@ def test_redaction_keeps_every_row_and_column(spark):
     cases = [
         (None, f"a {HEX}", "a #"),
         (None, f"{HEX} b", "# b"),
-        (1, f"﻿😀 token = '{HEX}'﻿ and user=ann.", "﻿😀 #'﻿ and #"),
+        (1, f"\ufeff😀 token = '{HEX}\ufeff' and user=ann", "\ufeff😀 token = '#\ufeff' and user=#"),
         (2, f"{ACCESS}{HEX}", "#"),
         (2, f"{ACCESS}{HEX}", "#"),
         (3, None, None),
         (4, "", ""),
         (5, clean, clean),
-        (6, "é user=ann pwd=x1;" * 10_000, "é # #;" * 10_000),
+        (6, "é user=ann pwd=x1;" * 10_000, "é user=# pwd=#;" * 10_000),
     ]
     clashing = ("start", "starts", "text_hash", "kind", "a.b")
     docs = with_clashing(documents(spark, [case[:2] for case in cases]), *clashing)
@@ -84,5 +84,10 @@ def test_redaction_keeps_every_row_and_column(spark):
     assert redacted.columns == docs.columns and rows_of(redacted) == rows_of(expected)
 
 
+def test_only_a_changed_text_gets_a_new_length(spark):
+    docs = documents(spark, [(1, f"a {HEX}"), (2, "clean")]).selectExpr("*", "-1 AS n")
+    assert rows_of(redact_secrets(docs, placeholder="#", length="n")) == [(1, "a #", 3), (2, "clean", -1)]
+
+
 def test_no_documents_leave_none(spark):
     assert rows_of(redact_secrets(documents(spark, []))) == []

@@ -23,8 +23,9 @@ PLACEHOLDER = "[REDACTED]"
 
 @dataclass(frozen=True)
 class Detector:
-    """Finds the leftmost, non-overlapping matches of `pattern` and keeps those in which `check` is found.
+    """Finds the leftmost, non-overlapping matches of `pattern`, and keeps the values in which `check` is found.
 
+    The value is the whole match or, if the detector is `named`, what follows the name in a `name = value`.
     Every match holds one of the `signs`, which are far cheaper to look for than the pattern.
     """
 
@@ -32,9 +33,13 @@ class Detector:
     role: str | None
     pattern: str
     signs: tuple[str, ...] = ("",)
+    named: bool = False
     check: str = ""
     strong: bool = False
 
+    def value_of(self, match: Column) -> Column:
+        return F.regexp_replace(match, rf"\A\w+{_IS}", "") if self.named else match
+
     def occurs_in(self, text: Column) -> Column:
         return reduce(or_, map(text.contains, self.signs)) & text.rlike(self.pattern)
 
@@ -45,6 +50,7 @@ _VALUE = r"""[^\s"',;&]+"""
 _KEY_NAME = "password|passwd|secret|token|api_?key"
 _KEY_LETTER = "[A-Za-z0-9+/_.=-]"
 _OTHER_KEY_NAME = "(?<![a-z])(?:pass|passphrase|pwd|pw|pin|auth|(?<!api_)key)"
+_WEAK_KEY_IS = f"(?:{_KEY_NAME}){_IS}(?!{_KEY_LETTER}{{6}})|{_OTHER_KEY_NAME}{_IS}"
 _USER_NAME = "(?<![a-z])(?:user(?:_?name|_?id)?|uid|login|account|(?:client|app|key)_?id)"
 _HOST_NAME = "(?<![a-z])(?:host(?:name)?|server|endpoint)"
 _AFTER_SCHEME_AND_LOGIN = r"(?:(?<=://)(?![^\s/@]*+@)|(?<=@)(?<=://[^\s/@]{0,256}@))"
@@ -52,27 +58,15 @@ _MIXED_LETTERS = r"\A(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"
 
 # What credentials and their parts look like. Spans that start together are listed in this order.
 DETECTORS = (
-    Detector(
-        "assign",
-        SECRET,
-        f"(?i)({_KEY_NAME}){_IS}({_KEY_LETTER}+)",
-        _IS_SIGNS,
-        check=rf"\A\w+{_IS}{_KEY_LETTER}{{6}}",
-        strong=True,
-    ),
+    Detector("assign", SECRET, f"(?i)({_KEY_NAME}){_IS}{_KEY_LETTER}+", _IS_SIGNS, True, check=".{6}", strong=True),
     Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", ("AKIA",), strong=True),
     Detector("hex", SECRET, "[0-9a-f]{24,}", strong=True),
-    Detector(
-        "password",
-        SECRET,
-        f"(?i)(?:(?:{_KEY_NAME}){_IS}(?!{_KEY_LETTER}{{6}})|{_OTHER_KEY_NAME}{_IS}){_VALUE}",
-        _IS_SIGNS,
-    ),
+    Detector("password", SECRET, f"(?i)(?:{_WEAK_KEY_IS}){_VALUE}", _IS_SIGNS, named=True),
     Detector("opaque", SECRET, "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}={0,2}", check=_MIXED_LETTERS),
     Detector("url_password", SECRET, r"(?<=:)(?<=://[^\s:/@]{0,128}:)[^\s/@]++(?=@)", ("://",)),
-    Detector("user", IDENTIFIER, f"(?i){_USER_NAME}{_IS}{_VALUE}", _IS_SIGNS),
+    Detector("user", IDENTIFIER, f"(?i){_USER_NAME}{_IS}{_VALUE}", _IS_SIGNS, named=True),
     Detector("url_user", IDENTIFIER, r"(?<=://)[^\s:/@]++(?=(?::[^\s/@]*+)?@)", ("://",)),
-    Detector("host", ENDPOINT, f"(?i){_HOST_NAME}{_IS}{_VALUE}", _IS_SIGNS),
+    Detector("host", ENDPOINT, f"(?i){_HOST_NAME}{_IS}{_VALUE}", _IS_SIGNS, named=True),
     Detector("url_host", ENDPOINT, rf"{_AFTER_SCHEME_AND_LOGIN}[\w.-]+(?::\d+)?", ("://",)),
 )
 SCOPE_END = Detector("scope_end", None, r"\n[\x20\t\r]*+(?:\n|\[[\w\x20.-]++\])", ("\n",))
@@ -83,9 +77,9 @@ _TEXT = ["doc_id", "text_hash"]
 def find_secrets(docs: DataFrame, link_distance: int = LINK_DISTANCE) -> DataFrame:
     """One row (doc_id, text_hash, kind, role, strong, start, end) per finding in the whole texts of (doc_id, text).
 
-    Spans are in code points, end exclusive, and cover the whole match. Linked parts do not overlap and have at most
-    `link_distance` code points between them. A weak match inside a strong one is not reported. The secrets
-    themselves are never shuffled or returned.
+    Spans are in code points, end exclusive, and cover a value without the name that it is assigned to. Linked parts
+    do not overlap and have at most `link_distance` code points between them. A weak span inside a strong one is not
+    reported. The secrets themselves are never shuffled or returned.
 
     Null and empty texts have no findings, and repeated rows count once. `text_hash` tells apart texts whose
     doc_id is shared or null. Other columns are ignored.
@@ -97,10 +91,13 @@ def find_secrets(docs: DataFrame, link_distance: int = LINK_DISTANCE) -> DataFra
     return findings.select(*_TEXT, "kind", "role", "strong", "start", "end")
 
 
-def redact_secrets(docs: DataFrame, link_distance: int = LINK_DISTANCE, placeholder: str = PLACEHOLDER) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, link_distance: int = LINK_DISTANCE, placeholder: str = PLACEHOLDER, length: str | None = None
+) -> DataFrame:
     """All rows with all their columns, and with each stretch of `find_secrets` in `text` replaced by `placeholder`.
 
-    Findings that overlap or touch are one stretch. A text without findings, also a null one, stays as it is.
+    Findings that overlap or touch are one stretch. The column named by `length`, if any, gets the new length of a
+    changed text. A row without findings, also one whose text is null, stays as it is.
     """
     earlier = Window.partitionBy(*_TEXT).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     findings = find_secrets(docs, link_distance).withColumn("covered", F.max("end").over(earlier))
@@ -114,9 +111,14 @@ def redact_secrets(docs: DataFrame, link_distance: int = LINK_DISTANCE, placehol
     )
     text, starts, ends = F.col("docs.text"), F.col("cuts.starts"), F.col("cuts.ends")
     same_text = F.col("docs.doc_id").eqNullSafe(F.col("cuts.doc_id")) & (F.xxhash64(text) == F.col("cuts.text_hash"))
-    redacted = F.when(starts.isNull(), text).otherwise(F.array_join(_between(text, starts, ends), placeholder))
-    columns = (redacted.alias(name) if name == "text" else f"docs.`{name.replace('`', '``')}`" for name in docs.columns)
-    return docs.alias("docs").join(join_side(cuts).alias("cuts"), same_text, "left").select(*columns)
+    redacted = F.array_join(_between(text, starts, ends), placeholder)
+    changed = {"text": redacted, length: F.length(redacted)}
+
+    def result(name: str) -> Column:
+        given = F.col(f"docs.`{name.replace('`', '``')}`")
+        return F.when(starts.isNull(), given).otherwise(changed[name]).alias(name) if name in changed else given
+
+    return docs.alias("docs").join(join_side(cuts).alias("cuts"), same_text, "left").select(*map(result, docs.columns))
 
 
 def _matches(docs: DataFrame) -> DataFrame:
@@ -135,7 +137,8 @@ def _matches(docs: DataFrame) -> DataFrame:
                 F.lit(detector.strong).alias("strong"),
                 F.length(gap).alias("gap"),
                 F.length(match).alias("length"),
-                match.rlike(detector.check).alias("passes"),
+                F.length(detector.value_of(match)).alias("value_length"),
+                detector.value_of(match).rlike(detector.check).alias("passes"),
             )
 
         gaps, matches = F.split(text, detector.pattern), F.regexp_extract_all(text, F.lit(detector.pattern), 0)
@@ -153,7 +156,7 @@ def _matches(docs: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy(*_TEXT, "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     placed = steps.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int")).where("passes")
-    return placed.select(*_TEXT, "kind", "role", "strong", (F.col("end") - F.col("length")).alias("start"), "end")
+    return placed.select(*_TEXT, "kind", "role", "strong", (F.col("end") - F.col("value_length")).alias("start"), "end")
 
 
 def _scoped(matches: DataFrame) -> DataFrame:
