@@ -76,6 +76,8 @@ def test_lists_of_ids_beside_other_columns(spark, vocabulary, library):
     tokens = docs.withColumn("tokens", bpe.encode("text", vocabulary))
     both = tokens.withColumn("text", bpe.decode("tokens", vocabulary).cast("string"))
     assert rows_of(both) == [(None, "Grüße, 世界", "extra", library.encode_ordinary("Grüße, 世界")), (2, "", "extra", [])]
+    packed = bpe.encode("text", vocabulary, packed=True)
+    assert rows_of(docs.select(bpe.decode(packed, vocabulary))) == [(b"",), ("Grüße, 世界".encode(),)]
     assert rows_of(documents(spark, []).select(bpe.encode("text", vocabulary))) == []
 
 

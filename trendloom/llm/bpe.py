@@ -28,7 +28,7 @@ _PADDING = -1
 _NO_RANK = np.iinfo(np.int32).max
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A piece is merged once per slice, so larger slices repeat less work.
-_ENCODE_SLICE_BYTES = 6 << 20
+_ENCODE_SLICE_BYTES = 4 << 20
 
 
 class PairRanks:
@@ -201,3 +201,14 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
         return vocabulary.decode(np.concatenate(rows), offsets_of([len(row) for row in rows]))
 
     return sliced_udf(decode_slice, "binary")(ids)
+
+
+def encode_and_decode(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's packed `ids` and the bytes `decoded` from them. One Python step does both, for audits."""
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids, offsets = vocabulary.encode(strings_of(texts))
+        fields = [packed_array(ids.astype("<u4"), offsets), vocabulary.decode(ids, offsets)]
+        return pa.StructArray.from_arrays(fields, ["ids", "decoded"])
+
+    return sliced_udf(round_trip, "struct<ids: binary, decoded: binary>", _ENCODE_SLICE_BYTES)(text)

@@ -64,13 +64,13 @@ def byte_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; give its number of tokens and the SHA-256 of the ids and the decoded bytes."""
-    vocabulary = byte_vocabulary(tokenizer_dir)
-    encoded = _documents(spark, data_dir).select("doc_id", bpe.encode("text", vocabulary, packed=True).alias("ids"))
-    return encoded.select(
+    both = bpe.encode_and_decode("text", byte_vocabulary(tokenizer_dir))
+    trips = _documents(spark, data_dir).select("doc_id", both.alias("trip"))
+    return trips.select(
         "doc_id",
-        F.expr("length(ids) DIV 4").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.expr("length(trip.ids) DIV 4").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
