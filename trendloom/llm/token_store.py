@@ -29,13 +29,13 @@ from trendloom.workspace import checkpoint
 
 SHARD_TOKENS = 1 << 27
 SHARD_DOCS = 1 << 20
-REMEMBERED_WORDS = 1_000_000
+# Beyond this many bytes of encoded words, a worker forgets all but those of its latest texts.
+REMEMBERED_BYTES = 48 << 20
 
 _MANIFEST = "manifest"
 _SHARD_COLUMNS = "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint"
 _ENCODE_SLICE_BYTES = 8 << 20
 _LIBRARY_CALL_BYTES = 1 << 14
-_LONGEST_REMEMBERED_WORD = 64
 _READ_TOKENS = 1 << 20
 
 
@@ -62,7 +62,7 @@ class _Encoder:
         self.id_type = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self._end = np.array([end_id], self.id_type).tobytes()
         self._by_word = by_word
-        self._remembered: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def frames(self, texts: pa.Array) -> list[bytes]:
         return [ids + self._end for ids in (self._encode_by_word(texts) if self._by_word else self._encode(texts))]
@@ -75,18 +75,23 @@ class _Encoder:
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._remembered) + len(new) > REMEMBERED_WORDS:
-            self._remembered = {word: ids for word, ids in zip(words, encoded) if ids is not None}
-        for place, ids in zip(new, self._encode(coded.dictionary.take(pa.array(new, pa.int64())))):
-            encoded[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                self._remembered[words[place]] = ids
-        per_word = pa.array(encoded, pa.binary()).take(coded.indices)
+        per_word = self._ids_of(coded.dictionary).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, per_word), b"").to_pylist()
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Only those that are not remembered go through the tokenizer."""
+        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        sources = np.full(len(words), -1)
+        sources[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new_words = words.filter(sources < 0)
+        sources[sources < 0] = len(self._known_words) + np.arange(len(new_words))
+        self._known_words = pa.concat_arrays([self._known_words, new_words])
+        self._known_ids = pa.concat_arrays([self._known_ids, pa.array(self._encode(new_words), pa.binary())])
+        ids = self._known_ids.take(sources)
+        if self._known_words.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
+            self._known_words, self._known_ids = words, ids
+        return ids
+
 
 def write_token_store(
     docs: DataFrame, folder: str, tokenizer: TokenizerSpec, shard_tokens: int = SHARD_TOKENS
