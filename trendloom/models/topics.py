@@ -1,66 +1,133 @@
-"""Themes that cut across the official categories, learned from tags and titles."""
+"""Themes that cut across the official categories, learned from tags and titles.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+The model is probabilistic latent semantic analysis with smoothing, fitted by expectation maximisation. It is a
+table with one row of topic weights per video and per term, so the vocabulary needs no cap, and every pass reads
+every term of every video. The first guess comes from anchor terms, whose company differs most (after Arora et al.,
+"A practical algorithm for topic modeling with provable guarantees", 2013); random ones often end in mixed themes.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.analytics.snapshots import present
 from trendloom.models.features import video_terms
-from trendloom.operators.joins import join_side
+from trendloom.operators.joins import MAX_BROADCAST_BYTES, sized
+from trendloom.operators.ranking import largest_first, top_n
 from trendloom.session import shuffle_partitions
 from trendloom.sources.tables import empty_table
-from trendloom.workspace import checkpoint
+from trendloom.workspace import checkpoint, materialize
 
 _SCHEMA = "country string, topic int, top_terms array<string>, videos bigint, share double"
 
-# The model is a dense matrix of topics by terms that every task receives, so its width is fixed.
-VOCABULARY_SIZE = 1 << 15
-# Online training takes this many steps and, over them, sees the videos about once, or more often if they are few.
-TRAINING_STEPS = 25
-LEAST_VIDEOS_PER_STEP = 2_000
 TOP_TERMS = 10
-_SEED = 7
+PASSES = 12
+# Anchors are sought among so many of the most used terms. This bounds the first guess only.
+ANCHOR_CANDIDATES = 512
+# What every video and every term is taken to have of each topic before any evidence.
+VIDEO_PRIOR, TERM_PRIOR = 0.1, 0.05
 
 
-def country_topics(snapshots: DataFrame, topics: int = 12, max_term_share: float = 0.25) -> DataFrame:
-    """Each country's mix of themes by latent Dirichlet allocation, with one video as one document.
+def country_topics(snapshots: DataFrame, topics: int = 12, passes: int = PASSES) -> DataFrame:
+    """Each country's mix of themes, with one video as one document.
 
-    A row holds a country and topic, the topic's leading terms, the number of the country's videos that are mainly
-    about it, and its share of all of them. Terms of one video, or of more than `max_term_share` of the videos,
-    tell no themes apart and are not learned; a video without any other term has no theme.
+    A row holds a country and topic, the terms most typical of the topic, the number of the country's videos that
+    are mainly about it, and its share of all of them. Every video that has a term counts.
     """
     spark = snapshots.sparkSession
     terms = checkpoint(video_terms(snapshots, "title", "tags"))
-    video_count = terms.select("video_id").distinct().count()
-    telling = terms.groupBy("term").count().where(F.col("count").between(2, max(2, max_term_share * video_count)))
-    vocabulary = join_side(telling.orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE).select("term"))
-    if vocabulary.isEmpty():
+    vocabulary = sized(terms.groupBy("term").agg(F.count("*").alias("videos")))
+    if not vocabulary.count:
         return empty_table(spark, _SCHEMA)
+    # A term counts as far as other videos have it too; a video's own terms would only confirm its first guess.
+    # Hashes keep the many joins narrow, and a collision would merely let two rows share their weights.
+    uses = terms.join(vocabulary.hinted(), "term").selectExpr(
+        "xxhash64(video_id) AS video", "xxhash64(term) AS term", "1 - 0.99D / videos AS weight"
+    )
+    uses = checkpoint(uses.repartition(shuffle_partitions(spark), "video", "term"))
+    model = _fit(uses, _first_guess(uses, topics), topics, passes)
 
-    # A document holds each term of the vocabulary at most once. Inference is slow per byte, so spread it widely.
-    documents = terms.join(vocabulary, "term").repartition(shuffle_partitions(spark), "video_id")
-    documents = checkpoint(documents.groupBy("video_id").agg(F.sort_array(F.collect_list("term")).alias("terms")))
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(documents)
-    vectors = counter.transform(documents)
-    step_share = min(1.0, max(1 / TRAINING_STEPS, LEAST_VIDEOS_PER_STEP / video_count))
-    model = LDA(k=topics, maxIter=TRAINING_STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=_SEED)
-    model = model.fit(vectors)
-
-    words = counter.vocabulary
-    leading = [[words[index] for index in row.termIndices] for row in model.describeTopics(TOP_TERMS).collect()]
-    mixes = model.transform(vectors).select("video_id", vector_to_array("topicDistribution").alias("mix"))
-    weights = (
+    weights = [f"topic_{topic}" for topic in range(topics)]
+    model = model.selectExpr("is_term", "key", f"array({', '.join(weights)}) AS mix", f"{' + '.join(weights)} AS total")
+    mixes = (
         present(snapshots, "video_id")
         .select("country", "video_id")
         .distinct()
-        .join(mixes.hint("merge"), "video_id")
+        .join(model.where("NOT is_term").hint("merge"), F.xxhash64("video_id") == F.col("key"))
         .withColumn("main_topic", F.array_position("mix", F.array_max("mix")) - 1)
-        .select("country", "main_topic", F.posexplode("mix").alias("topic", "weight"))
+        .select("country", "main_topic", "total", F.posexplode("mix").alias("topic", "weight"))
         .groupBy("country", "topic")
-        .agg(F.count_if(F.col("topic") == F.col("main_topic")).alias("videos"), F.sum("weight").alias("weight"))
+        .agg(F.expr("count_if(topic = main_topic) AS videos"), F.expr("sum(weight / total) AS weight"))
     )
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("country"))
-    top_terms = F.lit(leading)[F.col("topic")]
-    return weights.select("country", "topic", top_terms.alias("top_terms"), "videos", share.alias("share"))
+    named = mixes.join(_typical_terms(model, vocabulary.hinted()), "topic")
+    return named.select("country", "topic", "top_terms", "videos", share.alias("share"))
+
+
+def _first_guess(uses: DataFrame, topics: int) -> DataFrame:
+    """The `odds` of each topic for the most used terms, from how often these share a video."""
+    spark = uses.sparkSession
+    most_used = uses.groupBy("term").count().orderBy(F.desc("count"), "term").limit(ANCHOR_CANDIDATES).toArrow()["term"]
+    places = spark.createDataFrame(pa.table({"term": most_used, "place": np.arange(len(most_used))}))
+    lists = uses.join(F.broadcast(places), "term").groupBy("video").agg(F.collect_list("place").alias("places"))
+    pairs = lists.withColumn("a", F.explode("places")).withColumn("b", F.explode("places")).groupBy("a", "b").count()
+    a, b, videos = (column.to_numpy() for column in pairs.toArrow().columns)
+    together = np.zeros((len(most_used), len(most_used)))
+    together[a, b] = videos
+    odds = _anchor_odds(together, topics).tolist()
+    return F.broadcast(spark.createDataFrame(pa.table({"term": most_used, "odds": odds})))
+
+
+def _anchor_odds(together: np.ndarray, topics: int) -> np.ndarray:
+    """How like each anchor's a term's company is. Each anchor has the most company that the earlier ones lack."""
+    totals = together.sum(axis=1)
+    expected = np.outer(totals, totals) / totals.sum()
+    company = np.maximum(together - expected, 0) / np.sqrt(expected)
+    np.fill_diagonal(company, 0)
+    unexplained, anchors = company.copy(), []
+    for _ in range(topics):
+        anchors.append(np.linalg.norm(unexplained, axis=1).argmax())
+        direction = unexplained[anchors[-1]] / (np.linalg.norm(unexplained[anchors[-1]]) or 1)
+        unexplained -= np.outer(unexplained @ direction, direction)
+    directions = company / np.maximum(np.linalg.norm(company, axis=1, keepdims=True), 1e-12)
+    return (directions @ directions[anchors].T) ** 2
+
+
+def _fit(uses: DataFrame, guess: DataFrame, topics: int, passes: int) -> DataFrame:
+    """From (video, term, weight), the table (is_term, key, topic_0, topic_1, ...) of weight per topic."""
+    names = [f"topic_{topic}" for topic in range(topics)]
+
+    def summed(rows: DataFrame, odds: list[str]) -> DataFrame:
+        """Share out each use among the topics by its odds, and add the shares up per video and per term."""
+        ends = "inline(array(struct(false AS is_term, video AS key), struct(true AS is_term, term AS key)))"
+        rows = rows.selectExpr("video", "term", "weight", *(f"{value} AS {name}" for value, name in zip(odds, names)))
+        rows = rows.selectExpr(ends, f"weight / ({' + '.join(names)}) AS scale", *names)
+        return materialize(rows.groupBy("is_term", "key").agg(*(F.expr(f"sum(scale * {n}) AS {n}") for n in names)))
+
+    # A slight pseudo-random leaning tells apart the topics that the guess does not.
+    guessed = [f"coalesce(odds[{topic}], 0) + IF(pmod(term, {topics}) = {topic}, 0.012D, 0.01D)" for topic in range(topics)]
+    model = summed(uses.join(guess, "term", "left"), guessed)
+    for _ in range(passes):
+        sums = (f"sum(IF(is_term, {name} + {TERM_PRIOR}, 0))" for name in names)
+        rows, *totals = model.selectExpr("count(*)", *sums).first()
+        sides = model.hint("broadcast" if 8 * (topics + 2) * rows <= MAX_BROADCAST_BYTES else "merge")
+        of_videos = sides.where("NOT is_term").selectExpr("key AS video", *(f"{n} AS video_{n}" for n in names))
+        of_terms = sides.where("is_term").selectExpr(
+            "key AS term", *(f"({n} + {TERM_PRIOR}) / {total!r}D AS term_{n}" for n, total in zip(names, totals))
+        )
+        odds = [f"(video_{name} + {VIDEO_PRIOR}) * term_{name}" for name in names]
+        model = summed(uses.join(of_videos, "video").join(of_terms, "term"), odds)
+    return model
+
+
+def _typical_terms(model: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per topic, the `top_terms` by their weight in it times the share of their weight that this is."""
+    weights = (
+        model.where("is_term")
+        .join(vocabulary, F.xxhash64("term") == F.col("key"))
+        .select("term", "total", F.posexplode("mix").alias("topic", "weight"))
+        .withColumn("score", F.expr("round(weight * weight / total, 6)"))
+    )
+    leading = top_n(weights, ["topic"], largest_first("score", "term"), TOP_TERMS)
+    return leading.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("top_terms"))
