@@ -78,3 +78,10 @@ def test_similar_sets_finds_every_pair_also_among_unpacked_sets(spark):
         if 10 * len(sets[a] & sets[b]) >= 7 * len(sets[a] | sets[b])
     ]
     assert rows_of(similar_sets(members_of(spark, sets), 0.7, max_packed=8), "a", "b", "shared") == expected
+
+
+def test_a_salted_lookup_equals_a_plain_left_join(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("id", "IF(id % 3 = 0, 1, nullif(id % 7, 0)) AS key")
+    lookup = spark.range(1, 5).selectExpr("id AS key", "-id AS value")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert rows_of(joins.lookup_join(rows, lookup, "key", "id")) == rows_of(rows.join(lookup, "key", "left"))

@@ -12,7 +12,7 @@ from trendloom.analytics.tags import video_tags
 from trendloom.operators.communities import louvain
 from trendloom.operators.components import connected_components
 from trendloom.operators.cooccurrence import co_occurrences
-from trendloom.operators.joins import join_side
+from trendloom.operators.joins import join_side, lookup_join
 from trendloom.operators.pagerank import pagerank
 from trendloom.operators.similarity import similar_sets
 from trendloom.workspace import checkpoint
@@ -68,34 +68,17 @@ def similar_videos(snapshots: DataFrame, min_jaccard: float = 0.7, min_tags: int
     return similar_sets(members, min_jaccard, min_tags).toDF("video_a", "video_b", "shared_tags", "jaccard")
 
 
-def tag_communities(snapshots: DataFrame, min_videos: int = 2) -> DataFrame:
+def tag_communities(snapshots: DataFrame) -> DataFrame:
     """Every tag with its community, which is named by its most used tag, the community's size and the tag's videos.
 
-    The Louvain method divides the links that `min_videos` videos confirm. A tag without such a link joins the
-    community that its videos lean to most, so the far more numerous one-off pairs never have to be listed.
+    The Louvain method divides the whole network, in which a link's weight is the number of videos with both tags.
     """
-    network = TagNetwork.build(snapshots, min_videos)
+    members = checkpoint(video_tags(snapshots))
     # Hashes keep the many joins narrow. A collision would only put two tags into one community.
-    core = louvain(network.links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"), "weight"))
-    uses = checkpoint(network.members.join(join_side(core), F.xxhash64("tag") == F.col("node"), "left").drop("node"))
-    votes = (
-        uses.join(_leanings(uses).hint("merge"), "video_id", "left")
-        .groupBy("tag", F.coalesce("community", "leaning", F.xxhash64("video_id")).alias("choice"))
-        .agg(F.count("*").alias("videos"), F.sum("pull").alias("pull"))
-    )
-    tags = checkpoint(
-        votes.groupBy("tag").agg(
-            F.max_by("choice", F.struct("pull", "choice")).alias("choice"), F.sum("videos").alias("videos")
-        )
-    )
-    names = tags.groupBy("choice").agg(
+    found = louvain(members.select(F.xxhash64("video_id").alias("set_id"), F.xxhash64("tag").alias("item")))
+    tags = members.groupBy("tag").agg(F.count("*").alias("videos"))
+    tags = checkpoint(tags.join(join_side(found.toDF("item", "group")), F.xxhash64("tag") == F.col("item")))
+    names = tags.groupBy("group").agg(
         F.min_by("tag", F.struct(-F.col("videos"), "tag")).alias("community"), F.count("*").alias("community_size")
     )
-    return tags.join(join_side(names), "choice").select("tag", "community", "community_size", "videos")
-
-
-def _leanings(uses: DataFrame) -> DataFrame:
-    """Per video, the community that holds most of its placed tags, and how many: the weight of the links to it."""
-    shares = uses.where(F.col("community").isNotNull()).groupBy("video_id", "community").agg(F.count("*").alias("pull"))
-    best = F.max(F.struct("pull", F.col("community").alias("leaning")))
-    return shares.groupBy("video_id").agg(best.alias("best")).select("video_id", "best.*")
+    return lookup_join(tags, names, "group", "tag").select("tag", "community", "community_size", "videos")

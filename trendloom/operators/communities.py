@@ -1,81 +1,121 @@
-"""Communities of a weighted graph by the Louvain method, as joins and aggregations.
+"""Communities of items that share sets, by the Louvain method, as joins and aggregations.
 
-Nodes move to the neighbouring community that raises modularity most; the communities then become the nodes of a
-smaller graph, and so on (Blondel et al., "Fast unfolding of communities in large networks", 2008). Here all nodes
-move at once. So that two of them do not swap places for ever, each sweep puts the communities into a new
-pseudo-random order and allows moves in only one direction of it.
+Two items are linked with the weight of the sets that hold both. The links are never stored: a node's weight towards
+a community is the sum, over its sets, of its items there times the community's. So every link counts, however weak.
+
+Nodes move to the neighbouring community that raises modularity most; the communities then become the nodes of the
+next level (Blondel et al., "Fast unfolding of communities in large networks", 2008). Here many nodes move at once.
+So that two do not swap places for ever, each sweep allows moves in only one direction of a fresh pseudo-random
+order of the communities. A sweep that lowers the modularity is undone and tried again with fewer moves.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.operators.components import both_directions
-from trendloom.operators.joins import sized
-from trendloom.workspace import checkpoint, materialize
+from trendloom.operators.joins import TILE_ROWS, join_side, sized, spread_join, tiled_join
+from trendloom.workspace import materialize
+
+TOLERANCE = 0.002
+# After so many sweeps in a row without a gain, the remaining moves only get in each other's way.
+_PATIENCE = 4
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The (set_id, node, items) of one level, the weight of all links from both ends, and how to join its tables."""
+
+    members: DataFrame
+    total_weight: float
+    strategy: str
+    has_crowded_set: bool
+
+
+@dataclass(frozen=True)
+class _Division:
+    """Each (node, strength) with its `home` and `best` community.
+
+    `modularity` is exact up to a constant of the level, and `promise` is the sum of what each best move would add.
+    """
+
+    choices: DataFrame
+    modularity: float
+    promise: float
 
 
-def louvain(edges: DataFrame, sweeps: int = 5, min_gain: float = 0.01) -> DataFrame:
-    """The `community` of each `node` of the edges (a, b, weight). With whole weights the result is repeatable.
+def louvain(members: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """The `community` of each `item` of the distinct (set_id, item), both bigint. The result is repeatable.
 
-    It stops at the first level that adds less than `min_gain` to the modularity.
+    A level ends when all its remaining moves together promise less modularity than `tolerance`, and the method
+    ends with the first level at which nothing moves.
     """
-    links = checkpoint(both_directions(edges.select("a", "b", "weight")))
-    assigned, reached, seeds = None, None, count()
+    members = materialize(members.select("set_id", "item"))
+    # Items that are in just the same sets belong together, so they start as one node.
+    same_sets = F.xxhash64(F.bit_xor(F.xxhash64("set_id")), F.count("*"))
+    twins = sized(members.groupBy("item").agg(same_sets.alias("node")))
+    assigned, seeds = twins.rows, count()
+    members = members.join(twins.hinted(), "item").withColumn("items", F.lit(1))
     while True:
-        inside = F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0)
-        level = sized(links.groupBy("node").agg(F.sum("weight").alias("strength"), F.sum(inside).alias("inside")))
-        # Every table that is joined below has at most one row per node.
-        nodes, strategy = level.rows, level.strategy
-        total_weight, modularity = _measure(nodes)
-        alone = nodes.select("node", "strength", F.col("node").alias("community"))
-        if assigned is None:
-            assigned = previous = alone.drop("strength")
-        elif modularity - reached < min_gain:
-            return assigned if modularity > reached else previous
-        if not total_weight:
-            return assigned
-
-        outward = links.where(F.col("node") != F.col("neighbour"))
-        outward = checkpoint(outward.join(nodes.select("node", "strength").hint(strategy), "node"))
-        placed = alone
-        for _ in range(sweeps):
-            placed = materialize(_sweep(outward, placed, total_weight, strategy, next(seeds)))
-
-        merged = placed.select("node", "community").hint(strategy)
-        previous, reached = assigned, modularity
-        assigned = _renamed(assigned, "community", merged)
-        links = _renamed(_renamed(links, "node", merged), "neighbour", merged)
-        links = materialize(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-
-
-def _measure(nodes: DataFrame) -> tuple[float, float]:
-    """The graph's total weight, and its modularity if every node is a community."""
-    weight, inside, squares = nodes.agg(F.sum("strength"), F.sum("inside"), F.sum(F.col("strength") ** 2)).first()
-    return (weight, inside / weight - squares / weight**2) if weight else (0, 0)
-
-
-def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    return rows.join(merged.toDF(column, "_merged"), column).drop(column).withColumnRenamed("_merged", column)
-
-
-def _sweep(links: DataFrame, placed: DataFrame, total_weight: float, strategy: str, seed: int) -> DataFrame:
-    """Move each of the `placed` (node, strength, community) to its best community, if this sweep allows the move."""
+        members = materialize(members.groupBy("set_id", "node").agg(F.sum("items").alias("items")))
+        level, alone = _start_level(members)
+        settled = _settle(level, alone, tolerance, seeds) if level.total_weight else None
+        if settled is None:
+            return assigned.select("item", F.col("node").alias("community"))
+        homes = settled.select("node", "home").hint(level.strategy)
+        members, assigned = (
+            rows.join(homes, "node").drop("node").withColumnRenamed("home", "node") for rows in (members, assigned)
+        )
+
+
+def _start_level(members: DataFrame) -> tuple[_Level, DataFrame]:
+    """The level, and its (node, strength, community) with every node alone."""
+    sizes = members.groupBy("set_id").agg(F.sum("items").alias("size"), F.count("*").alias("nodes"))
+    nodes = members.join(join_side(sizes), "set_id").groupBy("node")
+    nodes = sized(nodes.agg(F.expr("sum(items * (size - 1D)) AS strength"), F.max("nodes").alias("most_nodes")))
+    total_weight, most_nodes = nodes.rows.agg(F.sum("strength"), F.max("most_nodes")).first()
+    level = _Level(members, total_weight or 0.0, nodes.strategy, (most_nodes or 0) > TILE_ROWS)
+    return level, nodes.rows.selectExpr("node", "strength", "node AS community")
+
+
+def _settle(level: _Level, alone: DataFrame, tolerance: float, seeds: Iterator[int]) -> DataFrame | None:
+    """Sweep until the level has converged. Returns each node's `home`, or None if no node has moved."""
+    best = first = _assess(level, alone)
+    share, failures = 1.0, 0
+    while best.promise >= tolerance and failures < _PATIENCE:
+        seed = next(seeds)
+        moves = f"xxhash64({seed}, best) < xxhash64({seed}, home) AND pmod(xxhash64(node, {seed}), 1024) < {1024 * share}"
+        tried = _assess(level, best.choices.selectExpr("node", "strength", f"IF({moves}, best, home) AS community"))
+        if tried.modularity > best.modularity:
+            best, share, failures = tried, min(1.0, 2 * share), 0
+        elif not best.choices.where(f"best != home AND {moves}").isEmpty():
+            share, failures = share / 2, failures + 1
+    return None if best is first else best.choices
+
+
+def _assess(level: _Level, placed: DataFrame) -> _Division:
+    """Weigh, for each of the `placed` (node, strength, community), every community that shares a set with it."""
     volumes = placed.groupBy("community").agg(F.sum("strength").alias("volume"))
-    homes = placed.join(volumes.hint(strategy), "community")
-    neighbours = homes.select(F.col("node").alias("neighbour"), "community", "volume")
-    ties = links.join(neighbours.hint(strategy), "neighbour").drop("neighbour").withColumn("is_home", F.lit(False))
-    options = (
-        ties.unionByName(homes.withColumns({"weight": F.lit(0), "is_home": F.lit(True)}))
-        .groupBy("node", "strength", "community", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or("is_home").alias("is_home"))
-    )
-    others = F.col("volume") - F.when(F.col("is_home"), F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") * (others / total_weight)
-    choices = options.groupBy("node", "strength").agg(
-        F.max(F.struct(gain, "is_home", "community"))["community"].alias("best"),
-        F.max(F.when(F.col("is_home"), F.col("community"))).alias("home"),
+    homes = placed.join(volumes.hint(level.strategy), "community")
+    members = level.members.join(homes.hint(level.strategy), "node")
+    askers = members.selectExpr("set_id", "node", "items", "strength", "community AS home")
+    offers = members.groupBy("set_id", "community", "volume").agg(F.sum("items").alias("offered"))
+    ties = tiled_join(askers, offers, "set_id") if level.has_crowded_set else spread_join(askers, offers, ["set_id"])
+
+    total = f"{level.total_weight!r}D"
+    choices = materialize(
+        ties.groupBy("node", "strength", "home", "community", "volume")
+        .agg(F.expr("sum(items * double(offered - IF(community = home, items, 0))) AS weight"))
+        .selectExpr("*", f"weight - strength * (volume - IF(community = home, strength, 0)) / {total} AS gain")
+        .groupBy("node", "strength", "home")
+        .agg(
+            F.expr("max(struct(gain, community = home AS stays, community)) AS top"),
+            F.expr("max(IF(community = home, gain, NULL)) AS home_gain"),
+        )
+        .selectExpr("node", "strength", "home", "home_gain", "top.community AS best", "top.gain AS best_gain")
     )
-    allowed = F.xxhash64(F.lit(seed), "best") < F.xxhash64(F.lit(seed), "home")
-    return choices.select("node", "strength", F.when(allowed, F.col("best")).otherwise(F.col("home")).alias("community"))
+    # Rounded, so that the order of summation cannot decide whether a sweep is kept.
+    figures = (f"round({value} / {total}, 10)" for value in ("sum(home_gain)", "2 * sum(best_gain - home_gain)"))
+    return _Division(choices, *choices.selectExpr(*figures).first())

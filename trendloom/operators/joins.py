@@ -57,18 +57,18 @@ def join_side(rows: DataFrame) -> DataFrame:
     return sized(rows).hinted()
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], spread_by: str) -> DataFrame:
     """Left join of a `lookup` with one row per key, where a single key may hold a large share of `rows`.
 
     A small lookup is broadcast. Otherwise each key is salted by the column `spread_by`, and its lookup row is
     copied only to the salts that occur. `rows` is then read twice.
     """
-    side = sized(lookup)
+    side, keys = sized(lookup), [key] if isinstance(key, str) else list(key)
     if side.strategy == "broadcast":
-        return rows.join(side.hinted(), key, "left")
+        return rows.join(side.hinted(), keys, "left")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
-    copies = salted.select(key, "_salt").distinct().join(side.hinted(), key)
-    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(side.hinted(), keys)
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
 def broadcast_if_files_small(rows: DataFrame) -> DataFrame:
