@@ -1,6 +1,8 @@
 """How many videos of each category will be listed per country and day."""
 
+import json
 from datetime import date, timedelta
+from math import exp, log
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -11,34 +13,42 @@ from trendloom.operators.joins import join_null_safe
 from trendloom.workspace import checkpoint
 
 DEFAULT_START = date(2024, 4, 17)
-HISTORY_DAYS = 112
+# A day counts half as much as one that is so many days later.
+HALF_LIFE_DAYS = 56.0
 # Videos stay listed for days, so this share of a series' deviation from its model lasts into the next day.
 PERSISTENCE = 0.8
 # How much evidence it takes for a series to leave the worldwide trend (videos times days squared)
 # and the worldwide weekday pattern (videos).
 TREND_SHRINKAGE = 8e6
 WEEKDAY_SHRINKAGE = 200.0
-# Growth is measured between equal weekdays that lie at least four weeks apart.
-_TREND_LAGS = range(28, HISTORY_DAYS, 7)
+# Growth is measured between equal weekdays that lie four to sixteen weeks apart.
+_TREND_LAGS = range(28, 113, 7)
+# However far a day lies from the others, a trend changes its volume by at most this power of e.
+_MOST_TREND = 3.0
 
 
-def forecast_volume(snapshots: DataFrame, start: date = DEFAULT_START, days: int = 14) -> DataFrame:
+def forecast_volume(
+    snapshots: DataFrame, start: date = DEFAULT_START, days: int = 14, half_life: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """The actual and the forecast number of videos per country and category for `days` days from `start`.
 
-    Only earlier rows shape the forecast. Each series follows the worldwide trend and weekday pattern at its own
-    level, departs from both as far as its volume warrants, and returns gradually from where it last stood.
+    All earlier days shape the forecast, the older ones less, and no later one does. Each series follows the worldwide
+    trend and weekday pattern at its own level, departs from both as far as its volume warrants, and returns gradually
+    from where it last stood.
     """
     series = ["country", "category"]
     volume = checkpoint(category_volume(snapshots))
-    day, first_day = F.col("trending_day"), start - timedelta(HISTORY_DAYS)
+    day = F.col("trending_day")
     history = volume.where(day < F.lit(start))
-    # At most one row per day of the history.
-    totals = dict(history.where(day >= F.lit(first_day)).groupBy(day).sum("videos").collect())
+    # One row per day, and two-digit years span no more than a century.
+    totals = dict(history.groupBy(day).sum("videos").collect())
     future = [start + timedelta(ahead) for ahead in range(days)]
     # A day without any row was not collected. It is left out instead of being learned as a day without videos.
     calendar = sorted(totals) + future
-    shape = F.arrays_zip(F.lit(calendar), F.lit(_worldwide_shape(totals, calendar)))
-    grid = history.select(*series).distinct().select(*series, F.inline(shape).alias("trending_day", "fit"))
+    expected = zip(calendar, _worldwide_shape(totals, calendar, half_life))
+    shape = json.dumps([{"trending_day": str(each), "fit": videos} for each, videos in expected])
+    shape = F.from_json(F.lit(shape), "array<struct<trending_day: date, fit: double>>")
+    grid = history.select(*series).distinct().select(*series, F.inline(shape))
     fitted = join_null_safe(grid, volume, [*series, "trending_day"], "left").fillna(0, ["videos"])
 
     whole, same_weekday = Window.partitionBy(*series), Window.partitionBy(*series, F.weekday(day))
@@ -46,15 +56,16 @@ def forecast_volume(snapshots: DataFrame, start: date = DEFAULT_START, days: int
     ahead = F.datediff(day, F.lit(max(totals, default=start)))
 
     def past(value, window=whole):
-        return F.sum(F.when(day < F.lit(start), value)).over(window)
+        return F.sum(F.when(day < F.lit(start), value * F.pow(F.lit(2.0), ahead / half_life))).over(window)
 
     slope = past((videos - fit) * offset) / (past(fit * offset * offset) + TREND_SHRINKAGE)
+    trend = F.coalesce(slope * offset, F.lit(0.0))
     weekday = (past(videos, same_weekday) + WEEKDAY_SHRINKAGE) / (past(fit, same_weekday) + WEEKDAY_SHRINKAGE)
     carried = past(F.when(ahead == 0, videos - fit)) * F.pow(F.lit(PERSISTENCE), ahead)
     return (
         fitted.withColumn("fit", fit * F.try_divide(past(videos), past(fit)))
         .withColumn("offset", ahead - F.try_divide(past(fit * ahead), past(fit)))
-        .withColumn("fit", fit * F.exp(slope * offset))
+        .withColumn("fit", fit * F.exp(F.greatest(F.least(trend, F.lit(_MOST_TREND)), F.lit(-_MOST_TREND))))
         .withColumn("fit", fit * weekday)
         .withColumn("forecast_videos", F.greatest(fit + carried, F.lit(0.0)))
         .where(day >= F.lit(start))
@@ -62,22 +73,26 @@ def forecast_volume(snapshots: DataFrame, start: date = DEFAULT_START, days: int
     )
 
 
-def _worldwide_shape(totals: dict[date, int], calendar: list[date]) -> list[float]:
+def _worldwide_shape(totals: dict[date, int], calendar: list[date], half_life: float) -> list[float]:
     """The worldwide volume that a steady growth rate and a weekday pattern give each day of the calendar.
 
-    Both are fitted by medians, so a day that was delivered in part or many times over does not bend them.
+    Both are fitted by weighted medians, so a day that was delivered in part or many times over does not bend them.
     """
     if not totals:
         return [0.0] * len(calendar)
-    seen = np.array([day.toordinal() for day in totals])
-    logs = np.log(np.array(list(totals.values()), dtype=float))
-    by_day = dict(zip(seen, logs))
-    slopes = [(by_day[day] - by_day[day - lag]) / lag for day in seen for lag in _TREND_LAGS if day - lag in by_day]
-    growth = np.median(slopes) if slopes else 0.0
-    levels = logs - growth * (seen - seen.max())
-
-    def expected(day: int) -> float:
-        same_weekday = levels[seen % 7 == day % 7]
-        return float(np.exp(np.median(same_weekday if len(same_weekday) else levels) + growth * (day - seen.max())))
-
-    return [expected(day.toordinal()) for day in calendar]
+    last = max(totals)
+    logs = {(last - day).days: log(videos) for day, videos in totals.items()}
+
+    def median(aged_values: list[tuple[int, float]]) -> float:
+        ages, values = np.array(aged_values).T
+        return float(np.quantile(values, 0.5, weights=0.5 ** ((ages - ages.min()) / half_life), method="inverted_cdf"))
+
+    slopes = [(age, (logs[age] - logs[age + lag]) / lag) for age in logs for lag in _TREND_LAGS if age + lag in logs]
+    growth = median(slopes) if slopes else 0.0
+
+    def trend(age: int) -> float:
+        return min(max(-growth * age, -_MOST_TREND), _MOST_TREND)
+
+    levels = [(age, value - trend(age)) for age, value in logs.items()]
+    by_weekday = [median([level for level in levels if level[0] % 7 == weekday] or levels) for weekday in range(7)]
+    return [exp(by_weekday[age % 7] + trend(age)) for age in ((last - day).days for day in calendar)]
