@@ -22,14 +22,16 @@ _PART_KEY = (*TITLE_GROUP, "video_id", "trending_day")
 class EngagementTable:
     """Rows and mean rate per title group, kept equal to a rebuild from the corrected archive.
 
-    A second table holds the part that each video and day contributes to its group. A reading replaces the parts
-    of its listing key, and the groups that lose or gain one are summed anew from their parts. Subtracting the
-    old values instead would let rounding errors pile up.
+    Beside it lies the part that each video and day contributes to its group. A reading replaces the parts of its
+    listing key, and the groups that lose or gain one are summed anew from their parts; subtracting the old values
+    would let rounding errors pile up. The parts are stored twice, divided by listing key and by title group, so
+    that both steps read only the buckets that a batch touches.
     """
 
     def __init__(self, spark: SparkSession, target: str, lookup: DataFrame):
         self._lookup = lookup
-        self._parts = KeyedTable(spark, f"{target}/parts", _PARTS_SCHEMA, _PART_KEY)
+        self._by_listing = KeyedTable(spark, f"{target}/parts_by_listing", _PARTS_SCHEMA, _PART_KEY, LISTING_KEY)
+        self._by_group = KeyedTable(spark, f"{target}/parts_by_group", _PARTS_SCHEMA, _PART_KEY, TITLE_GROUP)
         self._groups = KeyedTable(spark, f"{target}/engagement", _GROUPS_SCHEMA, TITLE_GROUP)
 
     def next_batch(self) -> int:
@@ -38,35 +40,47 @@ class EngagementTable:
 
     def load_archive(self, raw: DataFrame) -> None:
         """Store the table of the raw archive, unless that has been done."""
+        if self.next_batch() > 0:
+            return
         parts = with_category(typed(raw), self._lookup).groupBy(*_PART_KEY)
         parts = parts.agg(
             F.count("*").alias("row_count"), F.sum("rate").alias("rate_sum"), F.count("rate").alias("rated_rows")
         )
-        self._parts.commit(0, parts.withColumns({"fetched_at": F.lit(None), "update_id": F.lit(None)}))
-        self._groups.commit(0, _summed(self._parts.read(before=1)))
+        self._by_listing.commit(0, parts.withColumns({"fetched_at": F.lit(None), "update_id": F.lit(None)}))
+        stored = self._by_listing.read(before=1)
+        self._by_group.commit(0, stored)
+        self._groups.commit(0, _summed(stored))
 
     def apply(self, batch: int, updates: DataFrame) -> None:
         """Apply a batch of raw readings, numbered upwards from 1. Only the groups that it touches are written."""
         if batch < self.next_batch():
             return
-        # Judged against the state before this batch, a retry after a stop between the commits finds the same changes.
-        changes = sized(self._changed_parts(self._parts.read(before=batch), updates))
-        self._parts.commit(batch, changes.rows)
+        changes = sized(self._changed_parts(batch, updates))
+        self._by_listing.commit(batch, changes.rows)
+        self._by_group.commit(batch, changes.rows)
 
         touched = changes.rows.select(*TITLE_GROUP)
-        remaining = join_null_safe(self._parts.read(), changes.hinted(*TITLE_GROUP), TITLE_GROUP, "left_semi")
+        nearby = self._by_group.read(near=touched)
+        remaining = join_null_safe(nearby, changes.hinted(*TITLE_GROUP), TITLE_GROUP, "left_semi")
         groups = _summed(remaining.unionByName(touched, allowMissingColumns=True))
         self._groups.commit(batch, groups.withColumn(DELETED, F.col("video_count").isNull()))
 
     def read(self) -> DataFrame:
         return self._groups.read()
 
-    def _changed_parts(self, parts: DataFrame, updates: DataFrame) -> DataFrame:
+    def clean_up(self) -> None:
+        """Remove the files that this object wrote and that later batches have superseded."""
+        for table in (self._by_listing, self._by_group, self._groups):
+            table.clean_up()
+
+    def _changed_parts(self, batch: int, updates: DataFrame) -> DataFrame:
         """The parts that the readings add or overwrite, and, marked as deleted, those that they take back."""
         key = list(LISTING_KEY)
         values = [name for name in TITLE_GROUP if name not in key]
         newest = sized(newest_readings(with_category(typed(updates), self._lookup), *values, "rate"))
         readings, strategy = newest.rows, newest.strategy
+        # Judged against the state before this batch, a retry after a stop between the commits finds the same changes.
+        parts = self._by_listing.read(before=batch, near=readings)
         stored = checkpoint(parts.join(readings.select(*key).hint(strategy), key, "left_semi"))
 
         earlier = stored.where(F.col("update_id").isNotNull()).select(*key, recency().alias("stored_recency"))

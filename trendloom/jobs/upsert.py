@@ -46,8 +46,8 @@ class SnapshotTable:
         if batch < self.next_batch():
             return
         readings = sized(newest_readings(typed(updates), *_VALUES))
-        # A small batch is sent to the stored rows, which are then scanned but not shuffled.
-        stored = self._rows.read().join(readings.hinted(*LISTING_KEY), list(LISTING_KEY), "left_semi")
+        # A small batch is sent to the stored rows of its buckets, which are then scanned but not shuffled.
+        stored = self._rows.read(near=readings.rows).join(readings.hinted(*LISTING_KEY), list(LISTING_KEY), "left_semi")
         known = stored.select(*LISTING_KEY, recency().alias("stored_recency"), F.col("action").alias("stored_action"))
         in_archive = F.col("stored_action").isin("kept", "updated")
         changes = (
@@ -61,6 +61,10 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         return self._rows.read().drop("fetched_at")
 
+    def clean_up(self) -> None:
+        """Remove the files that this object wrote and that later batches have superseded."""
+        self._rows.clean_up()
+
     def rejects(self) -> DataFrame:
         """The raw rows that name no video or no day, with the `batch` that brought them."""
         return self._spark.read.option("mergeSchema", True).parquet(escape_glob(self._rejects))

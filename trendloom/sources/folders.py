@@ -68,6 +68,10 @@ class Folder:
         if not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot move {name} to {new_name} in {self.path}")
 
+    def remove(self, name: str) -> None:
+        """Delete a subfolder that the caller has made itself."""
+        self._files.delete(self._at(name), True)
+
     def write_note(self, name: str, line: str = "") -> None:
         """Write a marker file that holds one line of ASCII text."""
         stream = self._files.create(self._at(name), True)

@@ -1,103 +1,173 @@
 """A Parquet table with one row per key that takes numbered batches of changes."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendloom.operators.joins import join_null_safe
+from trendloom.session import shuffle_partitions
 from trendloom.sources.commits import CommittedParts
-from trendloom.sources.folders import escape_glob
+from trendloom.sources.folders import Folder
 from trendloom.sources.tables import empty_table
 
 DELETED = "_deleted"
-_BATCH = "_batch"
+_BATCH, _BUCKET = "_batch", "bucket"
+_LAYOUT_NOTE = "layout.json"
 
-# Changes are folded into a new snapshot once they amount to this share of the last one, or are this many.
+FIRST_BUCKETS = 8
+# Once the buckets are this large on average, the table is divided anew into buckets of half the size.
+BUCKET_BYTES = 256 << 20
+# A bucket's changes are folded into its base once they amount to this share of it, or are this many.
 # Each rewrite is thus paid for by the changes before it, and a read opens a bounded number of folders.
 COMPACT_AT_SHARE = 0.25
 MOST_PENDING_BATCHES = 200
 
 
+@dataclass
+class _Layout:
+    """The (folder, bytes) of the parts of each bucket: its base first, and then its changes."""
+
+    parts: list[list[tuple[str, int]]]
+
+    def folders(self) -> set[str]:
+        return {folder for bucket in self.parts for folder, _ in bucket}
+
+
 class KeyedTable:
-    """The latest snapshot plus the batches of changed rows written since.
+    """Rows in buckets by a hash of `bucket_by`, which are some or all of the keys. Keys may be null.
 
-    A batch writes only its own rows, however large the table is. Committing a batch number again changes
-    nothing, so a job may be replayed or restarted at any point. Keys may be null.
+    A batch writes only its own rows, and reads and compacts only the buckets that it touches. The buckets grow in
+    number rather than size, so its cost does not follow the size of the table. Committing a batch number again
+    changes nothing, and a job may be replayed or restarted at any point.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 10):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] | None = None,
+        compact_after: int = 10,
+    ):
         self.keys = list(keys)
+        self._bucket_by = list(bucket_by or keys)
+        if not set(self._bucket_by) <= set(keys):
+            raise ValueError(f"a table is divided by its keys, not by {self._bucket_by}")
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._stored_schema = f"{schema}, {DELETED} boolean, {_BATCH} bigint"
         self._compact_after = compact_after
-        self._snapshots = CommittedParts(spark, path, "snapshot")
-        self._changes = CommittedParts(spark, path, "changes")
+        self._folder = Folder(spark, path)
+        self._commits = CommittedParts(spark, path, "batch")
+        self._written: set[str] = set()
 
     def last_batch(self) -> int:
         """The greatest committed batch number, or -1 for a new table."""
-        return max([-1, *self._snapshots.numbers(), *self._changes.numbers()])
+        return max(self._commits.numbers(), default=-1)
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace `rows`, one per key; those with a true `_deleted` column remove their key instead."""
-        last = self.last_batch()
-        if batch <= last:
-            return
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        if last < 0:
-            self._write(self._snapshots, batch, rows.where(~deleted).select(*columns))
+        if batch <= self.last_batch():
             return
-        changes = rows.select(*columns, deleted.alias(DELETED), F.lit(batch).cast("bigint").alias(_BATCH))
-        self._write(self._changes, batch, changes)
-        if self._is_due_for_compaction():
-            self._write(self._snapshots, batch, self.read())
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before batch number `before`."""
-        snapshot, pending = self._parts(before)
-        if snapshot is None:
-            return empty_table(self._spark, self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(escape_glob(self._snapshots.path(snapshot)))
-        if not pending:
-            return rows
-        paths = [escape_glob(self._changes.path(batch)) for batch in pending]
-        values = [name for name in self._schema.names if name not in self.keys]
-        changes = self._spark.read.schema(self._stored_schema).parquet(*paths)
-        latest = (
-            changes.groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*values, DELETED), _BATCH).alias("row"))
-            .select(*self.keys, "row.*")
-        )
-        untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(latest.where(~F.col(DELETED)).drop(DELETED))
+        layout = self._layout()
+        self._append(layout, batch, rows)
+        size = sum(size for bucket in layout.parts for _, size in bucket)
+        if size > len(layout.parts) * BUCKET_BYTES:
+            everything, layout = self._rows(layout.parts), _Layout([[] for _ in range(ceil(2 * size / BUCKET_BYTES))])
+            self._append(layout, batch, everything)
+        elif due := [bucket for bucket in layout.parts if self._is_due_for_compaction(bucket)]:
+            current = self._rows(due)
+            for bucket in due:
+                bucket.clear()
+            self._append(layout, batch, current)
+        Folder(self._spark, self._commits.path(batch)).write_note(_LAYOUT_NOTE, json.dumps(asdict(layout)))
+        self._commits.commit(batch)
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before batch number `before`.
+
+        With `near`, a table that has the `bucket_by` columns, only the buckets that its rows fall in are read.
+        """
+        buckets = self._layout(before).parts
+        if near is not None and any(buckets):
+            touched = near.select(self._bucket(len(buckets))).distinct().collect()
+            buckets = [buckets[number] for (number,) in touched]
+        return self._rows(buckets)
 
     def superseded_paths(self) -> list[str]:
-        """The folders that neither a read nor a restart needs any more. Removing them is left to the owner."""
-        keep_from, _ = self._parts(before=self.last_batch())
-        if keep_from is None:
-            return []
-        snapshots = [self._snapshots.path(batch) for batch in self._snapshots.numbers() if batch < keep_from]
-        return snapshots + [self._changes.path(batch) for batch in self._changes.numbers() if batch <= keep_from]
-
-    def _parts(self, before: int | None = None) -> tuple[int | None, list[int]]:
-        limit = float("inf") if before is None else before
-        snapshot = max((batch for batch in self._snapshots.numbers() if batch < limit), default=None)
-        if snapshot is None:
-            return None, []
-        return snapshot, [batch for batch in self._changes.numbers() if snapshot < batch < limit]
-
-    def _is_due_for_compaction(self) -> bool:
-        snapshot, pending = self._parts()
-        if len(pending) < self._compact_after:
+        """The folders that neither a read nor a restart needs any more, including those of stopped runs."""
+        writes = [name for name in self._folder.subfolders() if name.startswith("rows-")] if self._folder.exists() else []
+        stored = {folder for write in writes for folder in self._bucket_folders(write).values()}
+        return [f"{self._folder.path}/{folder}" for folder in sorted(stored - self._needed())]
+
+    def clean_up(self) -> None:
+        """Remove the superseded folders that this object wrote. Call it when no reader still uses an older state.
+
+        Those of other runs are left to the table's owner, who gets them from `superseded_paths`.
+        """
+        for folder in self._written - self._needed():
+            self._folder.remove(folder)
+            self._written.remove(folder)
+
+    def _needed(self) -> set[str]:
+        return self._layout().folders() | self._layout(before=self.last_batch()).folders()
+
+    def _layout(self, before: int | None = None) -> _Layout:
+        batches = [batch for batch in self._commits.numbers() if before is None or batch < before]
+        if not batches:
+            return _Layout([[] for _ in range(FIRST_BUCKETS)])
+        return _Layout(**json.loads(Folder(self._spark, self._commits.path(batches[-1])).read_note(_LAYOUT_NOTE)))
+
+    def _bucket(self, buckets: int) -> Column:
+        columns = (F.col(name).cast(self._schema[name].dataType) for name in self._bucket_by)
+        return F.pmod(F.xxhash64(*columns), F.lit(buckets)).alias(_BUCKET)
+
+    def _append(self, layout: _Layout, batch: int, rows: DataFrame) -> None:
+        """Write rows to a new folder, and add a part to each bucket of the layout that gets any."""
+        write = f"rows-{batch:08d}-{uuid.uuid4().hex[:12]}"
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        stored = rows.select(
+            *(F.col(field.name).cast(field.dataType) for field in self._schema),
+            deleted.alias(DELETED),
+            F.lit(batch).cast("bigint").alias(_BATCH),
+            self._bucket(len(layout.parts)),
+        )
+        # Until the table is divided anew, a bucket may get far more rows than one task should write.
+        tasks_per_bucket = ceil(shuffle_partitions(self._spark) / len(layout.parts))
+        spread = stored.repartition(_BUCKET, F.pmod(F.hash(*self.keys), F.lit(tasks_per_bucket)))
+        spread.write.partitionBy(_BUCKET).parquet(f"{self._folder.path}/{write}")
+        for number, folder in self._bucket_folders(write).items():
+            layout.parts[number].append((folder, self._folder.size(folder)))
+            self._written.add(folder)
+
+    def _bucket_folders(self, write: str) -> dict[int, str]:
+        names = (name.partition("=") for name in Folder(self._spark, f"{self._folder.path}/{write}").subfolders())
+        return {int(number): f"{write}/{_BUCKET}={number}" for column, _, number in names if column == _BUCKET}
+
+    def _rows(self, buckets: Sequence[list[tuple[str, int]]]) -> DataFrame:
+        def scan(parts: Iterable[tuple[str, int]]) -> DataFrame:
+            reader = self._spark.read.schema(self._stored_schema).option("recursiveFileLookup", True)
+            return reader.parquet(*(self._folder.pattern(folder) for folder, _ in parts))
+
+        if not any(buckets):
+            return empty_table(self._spark, self._schema)
+        rows = scan(bucket[0] for bucket in buckets if bucket)
+        if pending := [part for bucket in buckets for part in bucket[1:]]:
+            changes, values = scan(pending), [name for name in rows.columns if name not in self.keys]
+            latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), _BATCH).alias("row"))
+            untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
+            rows = untouched.unionByName(latest.select(*self.keys, "row.*"))
+        return rows.where(~F.col(DELETED)).select(*self._schema.names)
+
+    def _is_due_for_compaction(self, bucket: list[tuple[str, int]]) -> bool:
+        pending = [size for _, size in bucket[1:]]
+        if not pending or len(pending) < self._compact_after:
             return False
-        if len(pending) >= MOST_PENDING_BATCHES:
-            return True
-        return sum(map(self._changes.size, pending)) >= COMPACT_AT_SHARE * self._snapshots.size(snapshot)
-
-    @staticmethod
-    def _write(parts: CommittedParts, batch: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(parts.path(batch))
-        parts.commit(batch)
+        return len(pending) >= MOST_PENDING_BATCHES or sum(pending) >= COMPACT_AT_SHARE * bucket[0][1]

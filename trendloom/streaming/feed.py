@@ -24,6 +24,7 @@ LATE_AFTER = timedelta(hours=1)
 SESSION_GAP = timedelta(hours=36)
 
 _VIDEO = ["country", "video_id"]
+_SALTS = 256
 
 
 class ReadingLog(StreamJob):
@@ -76,14 +77,17 @@ class DailyTopTags(KeyedStreamJob):
 
     schema = "country string, window_day date, rank int, tag string, videos bigint"
     keys = ("country", "window_day", "rank")
+    bucket_by = ("country", "window_day")
 
     def __init__(self, spark: SparkSession, target: str, n: int = DEFAULT_LIST_LENGTH):
         super().__init__(spark, target)
         self._n = n
 
     def transform(self, source: DataFrame) -> DataFrame:
-        lists = present(source, "video_id").select(*_VIDEO, utc_date(F.col("fetched_at")).alias("window_day"), "tags")
-        first_uses = explode_tags(lists).dropDuplicates()
+        day, salt = utc_date(F.col("fetched_at")), F.pmod(F.xxhash64("update_id"), F.lit(_SALTS))
+        lists = present(source, "video_id").select(*_VIDEO, day.alias("window_day"), "tags", salt.alias("salt"))
+        # A busy video repeats its tag list. Many tasks thin these repeats out before one gets a tag's rows.
+        first_uses = explode_tags(lists.dropDuplicates().drop("salt")).dropDuplicates()
         return first_uses.groupBy("country", "window_day", "tag").agg(F.count("*").alias("videos"))
 
     def changes(self, batch: DataFrame) -> DataFrame:
@@ -91,7 +95,7 @@ class DailyTopTags(KeyedStreamJob):
         day = ["country", "window_day"]
         order = largest_first("videos", "tag")
         challengers = checkpoint(top_n(batch, day, order, self._n))
-        holders = self.read().join(challengers.select(*day), day, "left_semi")
+        holders = self.table.read(near=challengers).join(challengers.select(*day), day, "left_semi")
         counts = challengers.unionByName(holders).groupBy(*day, "tag").agg(F.max("videos").alias("videos"))
         return top_n(counts, day, order, self._n)
 
@@ -107,6 +111,7 @@ class TrendingSessions(KeyedStreamJob):
         readings bigint, peak_views double
     """
     keys = (*_VIDEO, "session_start")
+    bucket_by = tuple(_VIDEO)
 
     def __init__(self, spark: SparkSession, target: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, target)
@@ -126,7 +131,7 @@ class TrendingSessions(KeyedStreamJob):
     def changes(self, batch: DataFrame) -> DataFrame:
         spans = sized(batch)
         videos = spans.rows.select(*_VIDEO).distinct().hint(spans.strategy)
-        stored = checkpoint(self.read().join(videos, _VIDEO, "left_semi"))
+        stored = checkpoint(self.table.read(near=spans.rows).join(videos, _VIDEO, "left_semi"))
         totals = [F.sum("readings").alias("readings"), F.max("peak_views").alias("peak_views")]
         sessions = merge_sessions(spans.rows.unionByName(stored), _VIDEO, self._gap, totals)
         # A stored session whose start is no longer one has been swallowed by another.

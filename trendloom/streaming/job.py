@@ -69,10 +69,11 @@ class KeyedStreamJob(StreamJob):
 
     schema: str
     keys: tuple[str, ...]
+    bucket_by: tuple[str, ...] | None = None
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.table = KeyedTable(spark, self.table_path, self.schema, self.keys)
+        self.table = KeyedTable(spark, self.table_path, self.schema, self.keys, self.bucket_by)
 
     @abstractmethod
     def transform(self, source: DataFrame) -> DataFrame:
