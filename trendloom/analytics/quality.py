@@ -1,17 +1,16 @@
 """Checks of delivered data: bad rows, drifting file headers and category ids without a name."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.analytics.snapshots import present, with_category, with_dates
+from trendloom.functions.csv import fields_of, records_of, value_of
 from trendloom.functions.parsing import parse_number
 from trendloom.schemas import RECORD_COLUMNS
 from trendloom.sources.video_files import country_of, is_video_file
 
 ACCEPTED = "ok"
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-
 
 def with_status(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Raw rows with their parsed dates, their category and a `status`: the first fault found, or `ok`.
@@ -36,41 +35,23 @@ def with_status(raw: DataFrame, lookup: DataFrame) -> DataFrame:
 def audit_headers(files: DataFrame) -> DataFrame:
     """Per video file in (file_path, file_text): missing and unknown columns, records, and records of the wrong width.
 
-    Spark's CSV reader pads and cuts such records silently, so the fields are counted in the text itself.
+    Loading pads and cuts such records silently; this counts them, by the same grammar.
     """
-    text = F.ltrim("file_text", F.lit("\ufeff"))
-    # With every quoted field shrunk to one letter, the remaining commas and line ends are all separators.
-    outline = F.regexp_replace(text, rf"(?<![^,\n]){_QUOTED}", "q")
-    lines = F.array_remove(F.split(outline, r"\r?\n"), "")
-    shapes = files.where(is_video_file(F.col("file_path"))).select(
+    records = files.where(is_video_file(F.col("file_path"))).withColumn("records", records_of(F.col("file_text")))
+    shapes = records.select(
         "file_path",
-        _header_names(text).alias("names"),
-        F.transform(lines, lambda line: F.length(line) - F.length(F.replace(line, F.lit(",")))).alias("commas"),
+        F.coalesce(F.transform(fields_of(F.get("records", 0)), value_of), F.array()).alias("names"),
+        F.transform("records", lambda record: F.size(fields_of(record))).alias("widths"),
     )
     expected = F.lit(list(RECORD_COLUMNS))
-    ragged = F.array_size(F.array_remove("commas", F.get("commas", 0)))
     return shapes.select(
         "file_path",
         country_of(F.col("file_path")).alias("country"),
         F.sort_array(F.array_except(expected, "names")).alias("missing_columns"),
         F.sort_array(F.array_except("names", expected)).alias("extra_columns"),
-        F.greatest(F.size("commas") - 1, F.lit(0)).cast("bigint").alias("record_count"),
-        F.coalesce(ragged, F.lit(0)).cast("bigint").alias("ragged_records"),
-    )
-
-
-def _header_names(text: Column) -> Column:
-    """The fields of the first non-empty line, with quoting undone."""
-    line = F.regexp_extract(text, r"\A(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)", 1)
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_QUOTED}|[^,]*),"))
-    unquoted = F.transform(
-        fields,
-        lambda field: F.when(
-            field.rlike(rf"\A{_QUOTED}\z"),
-            F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(field),
+        F.greatest(F.size("widths") - 1, F.lit(0)).cast("bigint").alias("record_count"),
+        F.size(F.array_remove("widths", F.size("names"))).cast("bigint").alias("ragged_records"),
     )
-    return F.when(line != "", unquoted).otherwise(F.array())
 
 
 def audit_categories(raw: DataFrame, entries: DataFrame) -> DataFrame:

@@ -11,11 +11,14 @@ from trendloom.sources.tables import empty_table, overwrite_by_country, read_par
 from trendloom.sources.video_files import (
     RECORD_SCHEMA,
     list_video_files,
-    read_listed_files,
+    read_named_files,
     read_video_files,
     relative_path,
 )
 
+# A scan needs the names of its files in the calling process, so a long backlog is taken in several loads.
+FILES_PER_LOAD = 20_000
+
 
 def read_delivery(spark: SparkSession, folder: str, country: str | None = None) -> DataFrame:
     """Typed snapshots with their category, from a folder of category documents and, at any depth, video files."""
@@ -45,22 +48,24 @@ class IncrementalIngest:
 
     def run(self) -> bool:
         """Load the new files; tell whether there were any."""
-        load = self.prepare()
-        if load is not None:
+        found_any = False
+        while (load := self.prepare()) is not None:
             self._loads.commit(load)
-        return load is not None
+            found_any = True
+        return found_any
 
     def prepare(self) -> int | None:
-        """Write the new files as the next load without committing it; return its number, or None if there are none."""
+        """Write new files as the next load without committing it; return its number, or None if there are none."""
         load = max(self._loads.numbers(), default=0) + 1
         listed = list_video_files(self._spark, self._folder.path)
         names = listed.select(relative_path(F.col("path"), self._folder).alias("file_path"), "length")
-        new_files = names.join(self.loaded_files(), "file_path", "left_anti")
-        if new_files.isEmpty():
+        new_files = names.join(self.loaded_files(), "file_path", "left_anti").orderBy("file_path")
+        taken = new_files.limit(FILES_PER_LOAD).toArrow()
+        if not taken.num_rows:
             return None
-        new_files.write.mode("overwrite").parquet(f"{self._loads.path(load)}/files")
-        listing = self._read("files", [load]).withColumn("path", F.concat(F.lit(f"{self._folder.path}/"), "file_path"))
-        records = read_listed_files(listing, self._folder.path).hint("rebalance", "country")
+        self._spark.createDataFrame(taken).write.mode("overwrite").parquet(f"{self._loads.path(load)}/files")
+        paths = [f"{self._folder.path}/{name}" for name in taken["file_path"].to_pylist()]
+        records = read_named_files(self._spark, self._folder.path, paths).hint("rebalance", "country")
         records.sortWithinPartitions("country").write.mode("overwrite").parquet(f"{self._loads.path(load)}/records")
         return load
 

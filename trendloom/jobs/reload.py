@@ -6,7 +6,7 @@ from trendloom.analytics.snapshots import with_dates
 from trendloom.analytics.tags import tag_count
 from trendloom.functions.tags import TagStyle
 from trendloom.sources.tables import ParquetStore
-from trendloom.sources.video_files import list_video_files, read_listed_files
+from trendloom.sources.video_files import read_video_files
 from trendloom.workspace import checkpoint
 
 
@@ -16,7 +16,7 @@ def reload_country_tags(store: ParquetStore, folder: str, country: str, style: T
     Other countries' files are not opened and their stored rows are not rewritten. A delivery without tags
     leaves the country empty.
     """
-    records = read_listed_files(list_video_files(store.spark, folder, country), folder)
+    records = read_video_files(store.spark, folder, country)
     # Counted before the old rows go, so that an unreadable delivery leaves them in place.
     counts = checkpoint(tag_count(with_dates(records), style))
     store.overwrite_country("tag_count", country, counts)

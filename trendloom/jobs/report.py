@@ -8,7 +8,7 @@ from trendloom.analytics.tags import tag_count
 from trendloom.functions.tags import TagStyle
 from trendloom.jobs.ingest import read_delivery
 from trendloom.schemas import TITLE_GROUP
-from trendloom.workspace import checkpoint
+from trendloom.workspace import checkpoint, materialize
 
 HEADINGS = {"engagement": "Most engaging titles", "tags": "Most common tags"}
 
@@ -16,10 +16,10 @@ HEADINGS = {"engagement": "Most engaging titles", "tags": "Most common tags"}
 def country_report(spark: SparkSession, folder: str, country: str, n: int = REPORT_LENGTH) -> dict[str, DataFrame]:
     """Print the country's `n` most engaging titles and most common tags, and return both lists by name.
 
-    Only that country's files are opened, and each is parsed once.
+    Only that country's files are opened, and each is parsed once. A country without files has empty lists.
     """
     used = [*TITLE_GROUP, "views", "likes", "comment_count", "rate", "tags"]
-    snapshots = checkpoint(read_delivery(spark, folder, country).select(*used))
+    snapshots = materialize(read_delivery(spark, folder, country).select(*used))
     reports = {
         "engagement": checkpoint(engagement_report(engagement_metrics(snapshots), country, n)),
         "tags": checkpoint(tag_report(tag_count(snapshots, TagStyle.FOLDED), country, n)),

@@ -5,20 +5,23 @@ from pyspark.sql import functions as F
 
 from trendloom.schemas import INPUT_TABLES
 from trendloom.sources.folders import Folder
+from trendloom.sources.packed import VISIBLE, original_path
 from trendloom.sources.tables import empty_table
 
 # A document is named by its country's two characters and this ending.
 DOCUMENT_SUFFIX = "_category_id.json"
-DOCUMENT_SCHEMA = "items array<struct<id: string, snippet: struct<title: string>>>"
+# Items are parsed one by one, so that a malformed one does not take the others with it.
+DOCUMENT_SCHEMA, ITEM_SCHEMA = "items array<string>", "id string, snippet struct<title: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_category_files(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that lie directly in `folder`, as (file_name, file_text). Its subfolders are not listed."""
-    place, names = Folder(spark, folder), f"??{DOCUMENT_SUFFIX}"
+    place, names = Folder(spark, folder), f"{{??,{VISIBLE}??}}{DOCUMENT_SUFFIX}"
     if not place.holds(names):
         return empty_table(spark, INPUT_TABLES["category_files"])
-    return spark.read.text(place.pattern(names), wholetext=True).selectExpr("_metadata.file_name", "value AS file_text")
+    files = spark.read.text(place.pattern(names), wholetext=True)
+    return files.select(original_path(F.col("_metadata.file_name")), "value").toDF("file_name", "file_text")
 
 
 def category_entries(files: DataFrame) -> DataFrame:
@@ -29,10 +32,11 @@ def category_entries(files: DataFrame) -> DataFrame:
     """
     # `from_json` alone would return the items that come before the damage in a truncated document.
     is_one_json_value = "json_array_length('[' || file_text || ']') = 1"
+    texts = F.from_json("file_text", DOCUMENT_SCHEMA, _STRICT_JSON)["items"]
     return (
         files.where(f"substr(file_name, 3) = '{DOCUMENT_SUFFIX}' AND {is_one_json_value}")
-        .select("file_name", F.from_json("file_text", DOCUMENT_SCHEMA, _STRICT_JSON).alias("document"))
-        .selectExpr("file_name", "document.items.id AS ids", "posexplode(document.items) AS (position, item)")
+        .select("file_name", F.transform(texts, lambda text: F.from_json(text, ITEM_SCHEMA)).alias("items"))
+        .selectExpr("file_name", "items.id AS ids", "posexplode(items) AS (position, item)")
         .where("array_position(ids, item.id) = position + 1")
         .selectExpr(
             "left(file_name, 2) AS country",

@@ -1,10 +1,5 @@
-"""The byte-level chores that run in Python on executors, because Spark's readers and writers cannot do them:
-writing a file under an exact name, reading only its first line, and reading a range of it.
+"""File access from Python on executors, for what Spark's writers cannot do, such as writing under an exact name."""
 
-Each function maps Arrow batches to Arrow batches, and a repeated attempt writes the same bytes again.
-"""
-
-import io
 import posixpath
 import sys
 from collections.abc import Iterable, Iterator
@@ -16,7 +11,6 @@ from pyspark import cloudpickle
 
 # Hadoop's names for file systems that Arrow knows by another one.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_QUOTE = b'"'
 
 
 class Files:
@@ -45,7 +39,7 @@ class Files:
 
 
 def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each (path, content) and pass the paths on."""
+    """Write each (path, content) and pass the paths on. A repeated attempt writes the same bytes again."""
     files = Files()
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
@@ -54,65 +48,5 @@ def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["path"])
 
 
-def read_first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each path the file's first non-empty line as `header`, or null if it has none."""
-    files = Files()
-
-    def first_line(path: str) -> str | None:
-        with io.TextIOWrapper(files.open(path), "utf-8-sig", "replace") as text:
-            return next(filter(None, (line.rstrip("\n") for line in text)), None)
-
-    for batch in batches:
-        yield batch.append_column("header", pa.array(map(first_line, batch["path"].to_pylist()), pa.string()))
-
-
-def count_quotes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each byte range (path, start, stop) its number of double `quotes`."""
-    files = Files()
-
-    def count(span: dict) -> int:
-        with files.open(span["path"]) as file:
-            return file.read_at(span["stop"] - span["start"], span["start"]).count(_QUOTE)
-
-    for batch in batches:
-        yield batch.append_column("quotes", pa.array(map(count, batch.to_pylist()), pa.int64()))
-
-
-def copy_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each byte range of a CSV file, under the file's header, to the path `part`, and pass both paths on.
-
-    Both ends of a range move forward to the end of their record; `starts_quoted` and `stops_quoted` tell whether
-    they lie within quotes. Neighbouring ranges therefore agree on the cut between them.
-    """
-    files = Files()
-    for batch in batches:
-        for span in batch.to_pylist():
-            with io.BufferedReader(files.open(span["path"])) as file, files.create(span["part"]) as part:
-                header = _through_first_line(file)
-                start = max(len(header), _record_end(file, span["start"], span["starts_quoted"]))
-                end = max(start, _record_end(file, span["stop"], span["stops_quoted"]))
-                file.seek(start)
-                part.write(header)
-                part.write(file.read(end - start))
-        yield batch.select(["path", "part"])
-
-
-def _through_first_line(file: io.BufferedReader) -> bytes:
-    opening = b""
-    while not opening.strip(b"\r\n") and (line := file.readline()):
-        opening += line
-    return opening
-
-
-def _record_end(file: io.BufferedReader, position: int, quoted: bool) -> int:
-    """The place just after the first line end from `position` on that lies outside quotes."""
-    file.seek(position)
-    for line in file:
-        quoted ^= line.count(_QUOTE) % 2 == 1
-        if not quoted:
-            break
-    return file.tell()
-
-
 # These functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,7 +8,7 @@ from trendloom.analytics.tags import tag_count
 from trendloom.operators.joins import join_null_safe, sized
 from trendloom.session import preferred_settings
 from trendloom.sources.folders import escape_glob
-from trendloom.sources.video_files import LISTING_SCHEMA, listing_options, listing_settings, read_listed_files
+from trendloom.sources.video_files import LISTING_SCHEMA, listing_options, listing_settings, read_named_files
 from trendloom.streaming.job import FILES_PER_BATCH, KeyedStreamJob
 
 
@@ -37,9 +37,11 @@ class LiveTagCounts(KeyedStreamJob):
         return listing_settings(self.spark)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.select("path", "length")
+        return source.select("path")
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        added = sized(tag_count(with_dates(read_listed_files(batch, self.folder))))
-        stored = join_null_safe(self.read(), added.hinted(*self.keys), self.keys, "left_semi")
+        # The source puts at most FILES_PER_BATCH names into a batch.
+        paths = batch.toArrow()["path"].to_pylist()
+        added = sized(tag_count(with_dates(read_named_files(self.spark, self.folder, paths))))
+        stored = join_null_safe(self.table.read(near=added.rows), added.hinted(*self.keys), self.keys, "left_semi")
         return added.rows.unionByName(stored).groupBy(*self.keys).agg(F.sum("num_tags").alias("num_tags"))
