@@ -7,9 +7,9 @@ like any other. Rates are means of the per-row ratio, not ratios of totals, unle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.analytics.snapshots import present
+from trendloom.analytics.snapshots import present, with_blank_row
 from trendloom.functions.measures import whole_mean
-from trendloom.operators.joins import join_null_safe, join_side
+from trendloom.operators.joins import join_null_safe, join_side, lookup_join
 from trendloom.operators.quantiles import exact_quantiles
 from trendloom.operators.ranking import running_totals
 from trendloom.schemas import TITLE_GROUP
@@ -60,41 +60,54 @@ def category_cube(snapshots: DataFrame) -> DataFrame:
         F.sum(F.when(rated, F.col("views"))).alias("views"),
     )
     levels = F.lit(["country_category", "country", "category", "all"])
-    cube = per_video.cube("country", "category").agg(
+    cube = with_blank_row(per_video).cube("country", "category").agg(
         levels[F.grouping_id().cast("int")].alias("level"),
         F.sum("row_count").alias("row_count"),
         F.count_distinct("video_id").alias("videos"),
         F.try_divide(F.sum("rate_sum"), F.sum("rated_rows")).alias("mean_rate"),
         F.try_divide(F.sum("reactions"), F.sum("views")).alias("pooled_rate"),
     )
+    cube = cube.where("row_count > 0 OR level = 'all'")
     return cube.select("level", "country", "category", "row_count", "videos", "mean_rate", "pooled_rate")
 
 
 def views_correlation(snapshots: DataFrame) -> DataFrame:
     """Per country, the Pearson and the exact Spearman correlation of views and rate."""
-    points = checkpoint(present(snapshots, "rate").select("country", "views", "rate"))
+    # Equal points become one with a weight, so that a common point is joined to its ranks only once.
+    points = checkpoint(present(snapshots, "rate").groupBy("country", "views", "rate").agg(F.count("*").alias("weight")))
     ranked = points
-    for variable in ("views", "rate"):
-        ranked = ranked.join(_mean_ranks(points, variable), ["country", variable])
+    for variable, other in (("views", "rate"), ("rate", "views")):
+        ranked = lookup_join(ranked, _mean_ranks(points, variable), ["country", variable], spread_by=other)
+    ranked = checkpoint(ranked)
+    variables = ("views", "rate", "views_rank", "rate_rank")
+    means = ranked.groupBy("country").agg(*(F.expr(f"sum(weight * {x}) / sum(weight) AS mean_{x}") for x in variables))
     varies = (F.min("views") < F.max("views")) & (F.min("rate") < F.max("rate"))
-    return ranked.groupBy("country").agg(
-        F.count("*").alias("rated_rows"),
-        F.when(varies, _correlation("views", "rate")).alias("pearson"),
-        F.when(varies, _correlation("views_rank", "rate_rank")).alias("spearman"),
+    return (
+        ranked.join(join_side(means), "country")
+        .groupBy("country")
+        .agg(
+            F.sum("weight").alias("rated_rows"),
+            F.when(varies, _correlation("views", "rate")).alias("pearson"),
+            F.when(varies, _correlation("views_rank", "rate_rank")).alias("spearman"),
+        )
     )
 
 
 def _mean_ranks(points: DataFrame, variable: str) -> DataFrame:
     """The rank of each distinct value within its country; ties share the mean of their ranks."""
-    ties = points.groupBy("country", variable).agg(F.count("*").alias("ties"))
+    ties = points.groupBy("country", variable).agg(F.sum("weight").alias("ties"))
     rank = F.col("running_total") - (F.col("ties") - 1) / 2
     totals = running_totals(ties, ["country"], [F.asc(variable)], "ties")
-    return totals.select("country", variable, rank.alias(f"{variable}_rank")).hint("merge")
+    return totals.select("country", variable, rank.alias(f"{variable}_rank"))
 
 
 def _correlation(x: str, y: str) -> Column:
-    """Like `corr`, which under ANSI rules raises on a constant variable, and held within -1 to 1."""
-    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    """Aggregate: the weighted correlation of two variables whose means are at hand, held within -1 to 1."""
+
+    def moment(a: str, b: str) -> Column:
+        return F.expr(f"sum(weight * ({a} - mean_{a}) * ({b} - mean_{b}))")
+
+    ratio = F.try_divide(moment(x, y), F.sqrt(moment(x, x)) * F.sqrt(moment(y, y)))
     return F.when(ratio > 1, 1.0).when(ratio < -1, -1.0).otherwise(ratio)
 
 

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.analytics.snapshots import with_blank_row
 from trendloom.analytics.tags import explode_tags
 from trendloom.functions.tags import TagStyle
 
@@ -33,12 +34,12 @@ def distinct_reach(snapshots: DataFrame) -> DataFrame:
         F.count_if(starts_row).alias("row_count"), *(_hll_sketch(value).alias(name) for name, value in counted.items())
     )
     level = F.when(F.grouping("country") == 1, "all").when(F.grouping("month_start") == 1, "country").otherwise("month")
-    totals = months.rollup("country", "month_start").agg(
+    totals = with_blank_row(months).rollup("country", "month_start").agg(
         level.alias("level"),
         F.sum("row_count").alias("row_count"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
     )
-    return totals.select("level", "country", "month_start", "row_count", *counted)
+    return totals.where("row_count > 0 OR level = 'all'").select("level", "country", "month_start", "row_count", *counted)
 
 
 def _hll_sketch(text: Column) -> Column:

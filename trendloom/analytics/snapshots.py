@@ -53,6 +53,11 @@ def listings(snapshots: DataFrame) -> DataFrame:
     return present(snapshots, "video_id", "trending_day")
 
 
+def with_blank_row(groups: DataFrame) -> DataFrame:
+    """Add a group whose `row_count` is 0 and that is otherwise null, so that even no rows have a grand total."""
+    return groups.unionByName(groups.sparkSession.sql("SELECT 0L AS row_count"), allowMissingColumns=True)
+
+
 def stack(tables: Mapping[str, DataFrame], marker: str) -> DataFrame:
     """Stack tables by column name, with their names in column `marker` and typed nulls for absent columns."""
     marked = (rows.select(F.lit(name).alias(marker), "*") for name, rows in tables.items())
