@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendloom.analytics.snapshots import stack
 from trendloom.functions.measures import display_rate, ranking_rate
 from trendloom.operators.ranking import largest_first, top_n
 
@@ -106,3 +107,22 @@ def country_summary(tables: Mapping[str, DataFrame], countries: DataFrame, n: in
         .join(top_list(TAGS, "top_tags"), "country")
         .withColumn("top_categories", F.coalesce("top_categories", F.array()))
     )
+
+
+def map_lists(tables: Mapping[str, DataFrame], countries: DataFrame, n: int = DEFAULT_LIST_LENGTH) -> DataFrame:
+    """The content of `country_summary` with one row per list entry, and the country's `stored_rows` in that table."""
+
+    def entries(board: Board) -> DataFrame:
+        label, metric = F.col(board.label).alias("label"), F.col(board.metric).cast("double").alias("metric")
+        return top_by_country(board, tables[board.table], n).select("country", "rank", label, metric)
+
+    ranked = [board.table for board in BOARDS.values()]
+    has = F.collect_set("table_name").over(Window.partitionBy("country"))
+    sizes = (
+        stack({name: tables[name].select("country") for name in ranked}, "table_name")
+        .groupBy("country", "table_name")
+        .agg(F.count("*").alias("stored_rows"))
+        .withColumn("on_map", F.array_contains(has, ENGAGEMENT.table) & F.array_contains(has, TAGS.table))
+    )
+    lists = stack({board.table: entries(board) for board in BOARDS.values()}, "table_name")
+    return countries.join(lists.join(sizes.where("on_map").drop("on_map"), ["country", "table_name"]), "country")

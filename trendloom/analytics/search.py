@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trendloom.analytics.boards import BOARDS, CATEGORIES, ENGAGEMENT, Board
 from trendloom.analytics.snapshots import stack
 from trendloom.functions.text import ascii_key, typed_query, unicode_key
-from trendloom.operators.joins import broadcast_if_files_small
+from trendloom.operators.joins import sized, tiled_join
 from trendloom.operators.ranking import largest_first, row_numbers
 
 
@@ -60,6 +60,17 @@ def search(
     return board.show(ranked.where(match.test(F.col(board.label), query)))
 
 
+def search_panel(tables: Mapping[str, DataFrame], queries: Mapping[str, str], country: str | None = None) -> DataFrame:
+    """The hits (table_name, country, rank, label, metric) of one query per table: titles by text, others by pattern."""
+    boards = {board.table: board for board in BOARDS.values()}
+
+    def hits(board: Board, query: str) -> DataFrame:
+        found = search(board, tables[board.table], query, country, None if board is ENGAGEMENT else Match.PATTERN)
+        return found.selectExpr("country", "rank", f"{board.label} AS label", f"double({board.metric}) AS metric")
+
+    return stack({name: hits(boards[name], query) for name, query in queries.items()}, "table_name")
+
+
 def answer_requests(tables: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:
     """The hits of many saved searches as (request_id, rank, label, metric).
 
@@ -68,19 +79,22 @@ def answer_requests(tables: Mapping[str, DataFrame], requests: DataFrame) -> Dat
     ranking = ["search_table", "country"]
     by_key = F.col("search_table") == ENGAGEMENT.name
     query = typed_query(F.col("search_text"))
-    asked = requests.where(query != "").select(
-        "request_id", *ranking, F.when(by_key, ascii_key(query)).otherwise(query).alias("wanted")
-    )
+    key = F.to_json(F.struct(*ranking)).alias("ranking")
+    wanted = F.when(by_key, ascii_key(query)).otherwise(query).alias("wanted")
+    asked = sized(requests.where(query != "").select("request_id", *ranking, key, wanted))
     entries = stack({name: _entries(board, tables[board.table]) for name, board in BOARDS.items()}, "search_table")
-    entries = entries.join(broadcast_if_files_small(asked.select(*ranking)), ranking, "left_semi")
+    is_few = asked.strategy == "broadcast"
+    if is_few:
+        entries = entries.join(asked.hinted(*ranking), ranking, "left_semi")
     # The other boards break ties by a subset of these columns, in the same sequence, and leave the rest null.
     ranked = row_numbers(entries, ranking, largest_first("score", "label", *ENGAGEMENT.tie_breakers))
-    return (
-        ranked.withColumn("searched", F.when(by_key, ascii_key(F.col("label"))).otherwise(F.lower("label")))
-        .join(broadcast_if_files_small(asked), ranking)
-        .where(F.col("searched").contains(F.col("wanted")))
-        .select("request_id", "rank", "label", "metric")
-    )
+    ranked = ranked.withColumn("searched", F.when(by_key, ascii_key(F.col("label"))).otherwise(F.lower("label")))
+    if is_few:
+        tests = ranked.join(asked.hinted(), ranking)
+    else:
+        # There are only a few rankings, so each is crowded on both sides.
+        tests = tiled_join(ranked.select("*", key).drop(*ranking), asked.rows.drop(*ranking), "ranking")
+    return tests.where(F.col("searched").contains(F.col("wanted"))).select("request_id", "rank", "label", "metric")
 
 
 def _entries(board: Board, table: DataFrame) -> DataFrame:

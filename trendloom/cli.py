@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.analytics.adhoc import run_sql
-from trendloom.analytics.boards import BOARDS, DEFAULT_LIST_LENGTH, top_by_country
+from trendloom.analytics.boards import BOARDS, DEFAULT_LIST_LENGTH, map_lists, top_by_country
 from trendloom.analytics.search import Match, search
 from trendloom.functions.tags import TagStyle
 from trendloom.jobs import ingest, publish, report
 from trendloom.plans.catalog import QUERIES
+from trendloom.schemas import INPUT_TABLES
 from trendloom.session import create_session
 from trendloom.sources.database import DatabaseStore
-from trendloom.sources.tables import ParquetStore
+from trendloom.sources.tables import ParquetStore, read_parquet
 from trendloom.streaming.files import LiveTagCounts
 
 PASSWORD_VARIABLE = "TRENDLOOM_DB_PASSWORD"
@@ -33,16 +34,22 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _averages(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish engagement averages, category counts and raw tag counts to a folder or a JDBC address."""
-    publish.publish_averages(spark, args.folder, _database(spark, args) or ParquetStore(spark, args.target))
+    store = _database(spark, args) or ParquetStore(spark, args.target)
+    publish.publish_delivery(spark, args.folder, store, publish.AVERAGE_TABLES)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the serving tables, which `top`, `search` and `sql` read, to a folder or a JDBC address."""
-    snapshots, style = ingest.read_delivery(spark, args.folder), TagStyle(args.tags)
+    """Publish the serving tables, which `top`, `search`, `summary` and `sql` read, to a folder or a JDBC address."""
     if database := _database(spark, args):
-        publish.publish(publish.serving_tables(snapshots, style), database)
+        publish.publish_delivery(spark, args.folder, database, publish.ALL_TABLES, TagStyle(args.tags))
     else:
-        publish.build_serving_tables(snapshots, args.target, style)
+        publish.build_serving_tables(ingest.read_delivery(spark, args.folder), args.target, TagStyle(args.tags))
+
+
+def _summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the top lists of every country in a Parquet table of countries, as a map would."""
+    countries = read_parquet(spark, args.countries, INPUT_TABLES["countries"])
+    return map_lists(_serving_tables(spark, args), countries, args.n).orderBy("country", "table_name", "rank")
 
 
 def _top(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -83,7 +90,7 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> DatabaseStore |
 
 def _serving_tables(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
     if database := _database(spark, args):
-        return {name: database.read(name) for name in publish.SERVING_TABLES}
+        return publish.stored_serving_tables(database)
     return publish.open_serving_tables(spark, args.target)
 
 
@@ -110,6 +117,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     build = command("build", _build, "folder", "target")
     build.add_argument("--tags", choices=[style.value for style in TagStyle], default=TagStyle.CLEAN.value)
     command("top", _top, "target", "board").add_argument("-n", type=int, default=DEFAULT_LIST_LENGTH)
+    command("summary", _summary, "target", "countries").add_argument("-n", type=int, default=DEFAULT_LIST_LENGTH)
     finder = command("search", _search, "target", "board", "text")
     finder.add_argument("--country", help="by default all countries are searched")
     finder.add_argument("--match", choices=[match.value for match in Match])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from trendloom.functions.parsing import parse_digits
+from trendloom.workspace import checkpoint
 
 _CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -22,6 +23,7 @@ def count_in_zipcode(spark: SparkSession, path: str, zipcode: int) -> DataFrame:
     # Zip codes stay text: read as numbers, `+78727` and `78727.0` would pass for the real thing.
     fields = [StructField(field.name, StringType()) if field.name == "zipcode" else field for field in inferred.schema]
     people = reader.schema(StructType(fields)).csv(path)
-    residents = people.where(parse_digits(F.col("zipcode")) == zipcode).agg(F.count("*").alias("num_people"))
+    residents = people.where(parse_digits(F.col("zipcode")) == zipcode)
+    residents = checkpoint(residents.agg(F.count("*").alias("num_people")))
     print(f"People in zip code {zipcode}: {residents.first().num_people}")
     return residents

@@ -8,20 +8,27 @@ from trendloom.analytics.snapshots import with_numbers
 from trendloom.sources.tables import read_parquet
 
 
-def validate(raw: DataFrame, lookup: DataFrame, target: str) -> DataFrame:
-    """Write the tables `accepted` and `quarantine` below `target`; return their row counts per country and status.
+def validate(raw: DataFrame, lookup: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Store the tables `accepted` and `quarantine` as the two parts of `<target>/checked`, and return them by name.
 
     Accepted rows have typed dates and numbers and a category. The others stay as they came, with their status.
-    Neither write shuffles.
+    One pass writes both, and nothing is shuffled.
     """
-    checked = with_status(raw, lookup)
     is_good = F.col("status") == ACCEPTED
-    tables = {
-        "accepted": with_numbers(checked.where(is_good)).drop("trending_date", "publish_time"),
-        "quarantine": checked.where(~is_good).select(*raw.columns, "status"),
-    }
-    stored = []
-    for name, rows in tables.items():
-        rows.write.mode("overwrite").parquet(f"{target}/{name}")
-        stored.append(read_parquet(raw.sparkSession, f"{target}/{name}", rows.select("country", "status").schema))
-    return DataFrame.union(*stored).groupBy("country", "status").agg(F.count("*").alias("row_count"))
+    checked = with_status(raw, lookup).withColumn("as_given", F.struct(*raw.columns, "status"))
+    checked = with_numbers(checked).drop("trending_date", "publish_time")
+    rows = checked.select(
+        F.when(is_good, F.struct(*(name for name in checked.columns if name != "as_given"))).alias("accepted"),
+        F.when(~is_good, F.col("as_given")).alias("quarantine"),
+        F.when(is_good, "accepted").otherwise("quarantine").alias("part"),
+    )
+    path = f"{target}/checked"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(path)
+    stored = read_parquet(raw.sparkSession, path, rows.schema)
+    return {name: stored.where(F.col("part") == name).select(f"{name}.*") for name in ("accepted", "quarantine")}
+
+
+def status_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of both tables, counted per country and status."""
+    statuses = DataFrame.union(*(rows.select("country", "status") for rows in tables.values()))
+    return statuses.groupBy("country", "status").agg(F.count("*").alias("row_count"))

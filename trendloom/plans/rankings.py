@@ -1,15 +1,20 @@
 """Top lists, searches and ad-hoc SQL on the engagement, category and tag tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.analytics import adhoc, boards, search, tags
-from trendloom.analytics.boards import CATEGORIES, DEFAULT_LIST_LENGTH, ENGAGEMENT, TAGS
+from trendloom.analytics.boards import CATEGORIES, DEFAULT_LIST_LENGTH, ENGAGEMENT, TAGS, Board
 from trendloom.analytics.search import Match
 from trendloom.functions.tags import TagStyle
-from trendloom.jobs.publish import serving_tables
+from trendloom.jobs.publish import build_serving_tables, open_serving_tables, serving_tables
 from trendloom.plans import inputs, tables
 from trendloom.plans.inputs import DEFAULT_COUNTRY
 from trendloom.sources.tables import read_input
+from trendloom.workspace import scratch_folder
+
+DEFAULT_PANEL = {ENGAGEMENT.table: "Live Session", CATEGORIES.table: "show|song", TAGS.table: "^funny|comedy"}
 
 
 def top_engagement_by_country(spark: SparkSession, data_dir: str, n: int = DEFAULT_LIST_LENGTH) -> DataFrame:
@@ -55,24 +60,50 @@ def country_summary(spark: SparkSession, data_dir: str, n: int = DEFAULT_LIST_LE
 
 
 def search_engagement(
-    spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY, query: str = "Live Session"
+    spark: SparkSession,
+    data_dir: str,
+    country: str | None = DEFAULT_COUNTRY,
+    query: str = "Live Session",
+    match: Match = Match.ASCII_KEY,
 ) -> DataFrame:
-    """One country's titles that contain the query, whatever their case, spacing and punctuation."""
-    return search.search(ENGAGEMENT, tables.engagement_metrics(spark, data_dir), query, country).drop("country")
+    """The titles of one country, or with None of all, that contain the query, whatever their case and punctuation."""
+    return _hits(ENGAGEMENT, tables.engagement_metrics(spark, data_dir), query, country, match)
 
 
 def search_categories(
-    spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY, query: str = " Show "
+    spark: SparkSession,
+    data_dir: str,
+    country: str | None = DEFAULT_COUNTRY,
+    query: str = " Show ",
+    match: Match = Match.TEXT,
 ) -> DataFrame:
-    """One country's categories whose name contains the query."""
-    return search.search(CATEGORIES, tables.category_count(spark, data_dir), query, country).drop("country")
+    """The categories of one country, or with None of all, whose name contains the query."""
+    return _hits(CATEGORIES, tables.category_count(spark, data_dir), query, country, match)
 
 
 def search_tags(
-    spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY, query: str = "funny|comedy"
+    spark: SparkSession,
+    data_dir: str,
+    country: str | None = DEFAULT_COUNTRY,
+    query: str = "funny|comedy",
+    match: Match = Match.PATTERN,
 ) -> DataFrame:
-    """One country's tags that match a regular expression."""
-    return search.search(TAGS, tables.tag_count_raw(spark, data_dir), query, country, Match.PATTERN).drop("country")
+    """The tags of one country, or with None of all, that match a regular expression."""
+    return _hits(TAGS, tables.tag_count_raw(spark, data_dir), query, country, match)
+
+
+def search_stored_tables(
+    spark: SparkSession,
+    data_dir: str,
+    stored: str | None = None,
+    queries: Mapping[str, str] = DEFAULT_PANEL,
+    country: str | None = None,
+) -> DataFrame:
+    """Search the serving tables in the folder `stored`, with one query per table name; without it, store them first."""
+    if stored is None:
+        stored = scratch_folder(spark, "serving")
+        build_serving_tables(inputs.categorized(spark, data_dir), stored)
+    return search.search_panel(open_serving_tables(spark, stored), queries, country)
 
 
 def search_titles_all_countries(spark: SparkSession, data_dir: str, query: str = "КОНЦЕРТ") -> DataFrame:
@@ -102,3 +133,8 @@ def sql_tags_us(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNT
     """One country's twenty most frequent tag rows, by SQL on the view tag_count."""
     views = {"tag_count": tables.tag_count_raw(spark, data_dir)}
     return adhoc.run_sql(spark, views, adhoc.MOST_FREQUENT_TAGS, country=country)
+
+
+def _hits(board: Board, table: DataFrame, query: str, country: str | None, match: Match) -> DataFrame:
+    hits = search.search(board, table, query, country, match)
+    return hits if country is None else hits.drop("country")
