@@ -101,6 +101,12 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
         assert _close(row, wanted), f"{row} is not {wanted}"
 
 
+def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
+    """Equal rows, in any order and with floats equal to nine digits."""
+    found, wanted = rows_of(actual), sorted(expected, key=_sort_key)
+    assert _close(found, wanted), f"{found} is not {wanted}"
+
+
 def _kind(kind: pa.DataType):
     if pa.types.is_list(kind):
         return [_kind(kind.value_type)]

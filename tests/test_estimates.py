@@ -1,15 +1,22 @@
 """Sketches against exact answers, and models against held-out rows."""
 
 import math
+import random
+from collections import Counter
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import input_table, listing, rows_of, run_duckdb
+from tests.support import assert_rows, input_table, listing, rows_of, run_duckdb, table
 from trendloom.analytics.tag_network import tag_communities
+from trendloom.models import classifiers, engagement, forecast, long_stay, recommender
 from trendloom.models.topics import country_topics
-from trendloom.plans import insights, predictions
+from trendloom.plans import inputs, insights, networks, predictions
 from trendloom.plans.sql import with_shared_terms
+from trendloom.sources.tables import read_input
+from trendloom.workspace import materialize
 
 EARLY_VIDEOS = """
     SELECT min(category) AS category, avg(rate) AS rate FROM snapshots
@@ -35,11 +42,19 @@ def exact(data_dir: str, query: str):
     return run_duckdb(data_dir, with_shared_terms(query)).to_pandas()
 
 
-def test_distinct_reach_is_within_five_percent(spark, data_dir):
-    found = insights.approx_distinct_reach(spark, data_dir).where("level = 'country'").orderBy("country").toPandas()
-    counts = "count(DISTINCT video_id), count(DISTINCT channel_title), len(list_distinct(flatten(list(clean_tags))))"
-    truth = exact(data_dir, f"SELECT country, {counts} FROM snapshots GROUP BY 1").set_index("country").sort_index()
-    np.testing.assert_allclose(found[["videos", "channels", "distinct_tags"]], truth, rtol=0.05)
+def test_distinct_reach_is_within_five_percent_at_every_level(spark, data_dir):
+    query = """
+        SELECT ['month', 'country', NULL, 'all'][grouping(country, month_start) + 1], country, month_start, count(*),
+               count(DISTINCT video_id), count(DISTINCT channel_title), len(list_distinct(flatten(list(clean_tags))))
+        FROM (SELECT *, date_trunc('month', trending_day)::DATE AS month_start FROM snapshots)
+        GROUP BY ROLLUP (country, month_start)
+    """
+    truth = {row[:3]: row[3:] for row in zip(*run_duckdb(data_dir, with_shared_terms(query)).to_pydict().values())}
+    found = {row[:3]: row[3:] for row in rows_of(insights.approx_distinct_reach(spark, data_dir))}
+    assert found.keys() == truth.keys()
+    for group, (rows, *estimates) in found.items():
+        assert rows == truth[group][0]
+        np.testing.assert_allclose(estimates, truth[group][1:], rtol=0.05)
 
 
 def test_estimated_quantiles_lie_near_their_rank(spark, data_dir):
@@ -58,7 +73,10 @@ def test_estimated_quantiles_lie_near_their_rank(spark, data_dir):
 def test_frequent_tags_miss_no_frequent_tag_and_hold_no_rare_one(spark, data_dir):
     share = "count(*) / sum(count(*)) OVER (PARTITION BY country)"
     truth = exact(data_dir, f"SELECT country, tag, {share} FROM mentions GROUP BY 1, 2").to_numpy()
-    found = set(rows_of(insights.approx_frequent_tags(spark, data_dir), "country", "tag"))
+    mentions = Counter(map(tuple, exact(data_dir, "SELECT country, tag FROM mentions").to_numpy()))
+    estimates = rows_of(insights.approx_frequent_tags(spark, data_dir))
+    assert all(abs(estimate - mentions[c, t]) <= 0.001 * total for c, t, estimate, total in estimates)
+    found = {row[:2] for row in estimates}
     assert {(c, t) for c, t, s in truth if s >= 0.005} <= found <= {(c, t) for c, t, s in truth if s >= 0.004}
 
 
@@ -96,6 +114,9 @@ def test_segments_explain_half_of_the_variance(spark, data_dir):
     within = points - points.groupby(channels.segment).transform("mean")
     assert set(channels.segment) == set(range(6))
     assert (within**2).sum().sum() <= (points**2).sum().sum() / 2
+    centres = points.groupby(channels.segment).mean().to_numpy()
+    nearest = ((points.to_numpy()[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == channels.segment).mean() >= 0.95
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, data_root):
@@ -133,7 +154,101 @@ def test_communities_recover_separate_scenes(two_scenes):
 
 
 def test_topics_recover_separate_scenes(two_scenes):
-    mixes = country_topics(two_scenes, topics=2, max_term_share=1.0)
+    mixes = country_topics(two_scenes, topics=2, passes=8)
     main = dict(rows_of(mixes.where("share > 0.7"), "country", "top_terms"))
     assert set(main["US"][:4]) == {"goal", "match", "league", "coach"}
     assert set(main["FR"][:4]) == {"oven", "flour", "butter", "sugar"}
+
+
+def test_links_of_weight_one_decide_a_community(spark):
+    # `shared` has one link of weight 2 into the first scene, and six of weight 1 into the second.
+    lists = ["a1|a2|a3|a4|a5|a6"] * 2 + ["shared|a1"] * 2 + ["shared|b1|b2|b3|b4|b5|b6", "c1|c2|c3", "c3|b1", "lonely"]
+    rows = [listing(video_id=f"v{number}", tags=tags) for number, tags in enumerate(lists)]
+    community = dict(rows_of(tag_communities(input_table(spark, "trending_videos", rows)), "tag", "community"))
+    assert community["shared"] == community["b6"] != community["a1"] == community["a6"]
+    assert community["lonely"] == "lonely" and len(community) == 17
+
+
+def test_communities_are_a_local_optimum_of_the_modularity_of_the_whole_network(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    links = exact(data_dir, "SELECT a, b, weight FROM tag_links")
+    community = dict(rows_of(networks.tag_communities(spark, data_dir), "tag", "community"))
+    between = links.groupby([links.a.map(community), links.b.map(community)]).weight.sum().unstack(fill_value=0)
+    shares = between.to_numpy() / links.weight.sum()
+    excess = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
+    assert np.trace(excess) > 0.5
+    assert 2 * (excess - np.diag(np.diag(excess))).max() < 0.002
+
+
+def test_topics_count_every_video_of_a_large_vocabulary(spark):
+    def own_tags(video: int) -> str:
+        return "|".join(f"t{video // 2}x{number}" for number in range(60))
+
+    rows = [listing(country=["US", "FR"][n % 3 == 0], video_id=f"v{n}", title=None, tags=own_tags(n)) for n in range(1_200)]
+    rows.append(listing(video_id="one term", title="unique", tags=None))
+    mixes = country_topics(input_table(spark, "trending_videos", rows), topics=3, passes=1)
+    assert_rows(mixes.groupBy("country").sum("videos", "share"), [("FR", 400, 1.0), ("US", 801, 1.0)])
+
+
+def test_topics_tell_overlapping_themes_apart(spark):
+    draw = random.Random(0)
+    themes = {country: [f"{country.lower()}{number}" for number in range(15)] for country in ("US", "FR", "JP")}
+    rows = [
+        listing(country=country, video_id=f"{country}{n}", title="new video", tags="|".join(tags))
+        for country, own in themes.items()
+        for n in range(60)
+        for tags in [draw.sample(own, 6) + [draw.choice(sum(themes.values(), []))]]
+    ]
+    mixes = country_topics(input_table(spark, "trending_videos", rows), topics=3)
+    main = rows_of(mixes.where("videos >= 55"), "country", "top_terms")
+    assert len(main) == 3 and all(len({*terms} & {*themes[country]}) >= 8 for country, terms in main)
+
+
+def test_days_long_past_still_shape_the_forecast(spark):
+    days = [date(2024, 4, 16) - timedelta(age) for age in range(200)]
+    rows = [("US", "Steady", "v", day) for day in days] + [("US", "Bygone", "w", day) for day in days[150:]]
+    snapshots = table(spark, "country string, category string, video_id string, trending_day date", rows)
+    totals = dict(rows_of(forecast.forecast_volume(snapshots).groupBy("category").sum("forecast_videos")))
+    assert 0 < totals["Bygone"] < 2 and totals["Steady"] == pytest.approx(14, rel=0.05)
+
+
+LATE_VIDEO = "min(trending_day) OVER (PARTITION BY video_id) >= '2024-03-01'"
+FIRST_DAY = "min(trending_day) OVER (PARTITION BY country, video_id)"
+OTHER_NUMBERS = {"views": "views * 2", "likes": "likes * 9", "comment_count": "comment_count * 9", "rate": "rate * 4.5"}
+
+
+@pytest.mark.parametrize(
+    "model, columns, hidden, changes",
+    [
+        (classifiers.predict_category, "video_id predicted_category", LATE_VIDEO, {"category": "'Other'"}),
+        (engagement.predict_engagement, "video_id predicted_rate", LATE_VIDEO, OTHER_NUMBERS),
+        (
+            long_stay.predict_long_stay,
+            "country video_id round(probability,5)",
+            f"{FIRST_DAY} >= '2024-03-01' AND trending_day > {FIRST_DAY}",
+            OTHER_NUMBERS | {"category": "'Other'"},
+        ),
+        (recommender.recommend_channels, "country rank score", "trending_day >= '2024-03-01'", {"channel_title": "'X'"}),
+        (
+            forecast.forecast_volume,
+            "country category trending_day forecast_videos",
+            "trending_day >= '2024-04-17'",
+            {"video_id": "NULL"},
+        ),
+    ],
+)
+def test_what_a_model_must_not_know_does_not_change_its_predictions(spark, data_root, model, columns, hidden, changes):
+    snapshots = materialize(inputs.categorized(spark, str(data_root / "sf0.001")).withColumn("hidden", F.expr(hidden)))
+    changed = snapshots.withColumns({name: F.expr(f"IF(hidden, {value}, {name})") for name, value in changes.items()})
+    expected = rows_of(model(snapshots).selectExpr(*columns.split()))
+    assert expected
+    assert_rows(model(changed).selectExpr(*columns.split()), expected)
+
+
+def test_labels_of_late_videos_do_not_change_the_predicted_sentiment(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    snapshots, labels = inputs.snapshots(spark, data_dir), read_input(spark, data_dir, "sentiment_labels")
+    scored = materialize(classifiers.predict_sentiment(snapshots, labels))
+    training_labels = labels.join(scored.where("is_training"), "video_id", "left_semi")
+    columns = ("video_id", "predicted_sentiment")
+    assert rows_of(classifiers.predict_sentiment(snapshots, training_labels), *columns) == rows_of(scored, *columns)

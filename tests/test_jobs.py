@@ -2,11 +2,14 @@
 
 import pytest
 
-from tests.support import category_document, rows_of, write_files
+from tests.support import category_document, input_table, listing, rows_of, table, write_files
 from trendloom import cli
-from trendloom.jobs import publish
+from trendloom.jobs import ingest, publish
 from trendloom.jobs.ingest import IncrementalIngest, read_delivery
+from trendloom.jobs.reload import reload_country_tags
+from trendloom.jobs.validate import validate
 from trendloom.schemas import SchemaMismatchError
+from trendloom.sources.database import embedded_database
 from trendloom.sources.tables import ParquetStore
 
 
@@ -17,7 +20,8 @@ def delivery(tmp_path) -> str:
     return write_files(tmp_path / "delivery", {"USvideos.csv": videos, document["file_name"]: document["file_text"]})
 
 
-def test_a_stopped_ingest_stores_each_file_once(spark, delivery, tmp_path):
+def test_a_stopped_ingest_stores_each_file_once(spark, delivery, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "FILES_PER_LOAD", 1)
     job = IncrementalIngest(spark, delivery, str(tmp_path / "staged"))
     job.prepare()
     assert job.records().isEmpty()
@@ -50,3 +54,51 @@ def test_a_stopped_build_stays_closed_until_the_command_line_completes_it(spark,
     cli.run(spark, cli.parse_arguments(["build", delivery, target]))
     cli.run(spark, cli.parse_arguments(["--output", hits, "search", target, "engagement", "LIVE"]))
     assert rows_of(spark.read.parquet(hits)) == [("US", 2, "Live!", 0.1)]
+
+
+def test_raw_files_reach_top_lists_search_and_summary_through_a_database(spark, delivery, tmp_path):
+    database, countries = embedded_database(spark), str(tmp_path / "countries")
+    input_table(spark, "countries", [{"country": "US", "display_name": "States"}, {"country": "AU"}]).write.parquet(countries)
+
+    def answer(*arguments):
+        args = cli.parse_arguments(arguments)
+        return args.action(spark, args)
+
+    answer("build", delivery, database.url)
+    assert rows_of(database.read("engagement_rate"), "title", "avg_likes_plus_comments") == [("Live!", 10), ("Other", 5)]
+    assert rows_of(answer("top", database.url, "tags", "-n", "1")) == [("US", 1, "a", None, 2)]
+    assert rows_of(answer("search", database.url, "engagement", "LIVE", "--country", "US")) == [("US", 2, "Live!", 0.1)]
+    assert rows_of(answer("sql", database.url, "SELECT num_tags FROM tag_count WHERE tag = 'b'")) == [(1,)]
+    assert rows_of(answer("summary", database.url, countries, "-n", "1"), "display_name", "label", "metric", "stored_rows") == [
+        ("States", "Music", 2, 1),
+        ("States", "Other", 0.5, 2),
+        ("States", "a", 2, 2),
+    ]
+
+
+def test_the_report_prints_both_lists_in_rank_order(spark, delivery, capsys):
+    cli.run(spark, cli.parse_arguments(["report", delivery, "US"]))
+    printed = capsys.readouterr().out
+    places = [printed.index(text) for text in ("Most engaging titles in US", "Other", "Live!", "Most common tags", "|a ", "|b ")]
+    assert places == sorted(places)
+
+
+def test_a_reload_replaces_one_country_and_leaves_the_files_of_the_others(spark, delivery, tmp_path):
+    store = ParquetStore(spark, str(tmp_path / "tables"))
+    old = [("US", 2020, "old", 1), ("GB", 2020, "tea", 1)]
+    store.overwrite("tag_count", table(spark, "country string, upload_year int, tag string, num_tags bigint", old))
+
+    def british_files():
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "tables/tag_count/country=GB").iterdir()}
+
+    before = british_files()
+    assert rows_of(reload_country_tags(store, delivery, "US")) == [old[1], ("US", None, "a", 2), ("US", None, "b", 1)]
+    assert british_files() == before
+
+
+def test_good_rows_are_stored_typed_and_bad_ones_as_they_came(spark, tmp_path):
+    raw = input_table(spark, "trending_videos", [listing(views=" 100 "), listing(views="12K")])
+    lookup = table(spark, "country string, category_id string, category string", [("US", "1", "Music")])
+    stored = validate(raw, lookup, str(tmp_path))
+    assert rows_of(stored["accepted"], "views", "trending_year", "category", "rate") == [(100.0, 2024, "Music", 0.1)]
+    assert rows_of(stored["quarantine"]) == [(*row, "bad_number") for row in rows_of(raw.where("views = '12K'"))]

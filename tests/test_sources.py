@@ -2,14 +2,23 @@
 
 import csv
 import io
+import random
+from pathlib import Path
 
 import pytest
 
 from tests.support import rows_of, table, write_files
+from trendloom.analytics.quality import audit_headers
+from trendloom.session import preferred_settings
+from trendloom.sources import keyed_table, video_files
 from trendloom.sources.categories import category_entries, read_category_files
-from trendloom.sources.database import embedded_database
+from trendloom.sources.database import DatabaseStore, embedded_database
 from trendloom.sources.keyed_table import KeyedTable
-from trendloom.sources.video_files import list_video_files, read_listed_files, read_video_files
+from trendloom.sources.packed import unpack_files
+from trendloom.sources.video_files import read_video_files
+
+FILES = "file_path string, file_text string"
+CHANGES = "k string, v int, _deleted boolean"
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -32,38 +41,85 @@ def test_a_folder_without_video_files_is_an_error(spark, tmp_path):
         read_video_files(spark, write_files(tmp_path, {"notes.txt": "x"}))
 
 
-def test_large_files_are_cut_between_records(spark, tmp_path):
-    titles = ["plain", 'a "quote"', "two\nlines", '"\n"\n' * 40, "日本語,\n"]
-    records = [(f"v{n}", titles[n % 5]) for n in range(30)]
-    texts = {}
-    for name, line_end in {"7/USvideos.csv": "\n", "GBvideos.csv": "\r\n"}.items():
-        text = io.StringIO()
-        csv.writer(text, lineterminator=line_end).writerows([("video_id", "title"), *records])
-        texts[name] = text.getvalue().removesuffix(line_end)
-    folder = write_files(tmp_path, texts | {"FRvideos.csv": "video_id,title\n" + "v,t\n" * 80 + 'v,5" disk\n'})
-
-    found = read_listed_files(list_video_files(spark, folder), folder, part_bytes=97)
-    expected = [(name, *record) for name in texts for record in records]
-    expected += [("FRvideos.csv", "v", "t")] * 80 + [("FRvideos.csv", "v", '5" disk')]
-    assert len(found.inputFiles()) > 20
-    assert rows_of(found, "file_path", "video_id", "title") == sorted(expected)
+def test_line_ends_may_be_mixed_and_folder_names_may_look_hidden(spark, tmp_path):
+    texts = {
+        "_d/DEvideos.csv": "video_id,views\r\nv1,10\nv2,20\nv3,30\r\n",
+        ".e/visible-_f/CAvideos.csv": "\ufeffvideo_id,views\nv1,10\r\n\r\nv2,20\r\n\nv3,30",
+        "_Xvideos.csv": '\n"views",video_id\n10,v1\n"20",v2\n30,"v3"\r\n',
+    }
+    records = read_video_files(spark, unpack_files(table(spark, FILES, texts.items()), str(tmp_path)))
+    assert rows_of(records, "file_path", "country", "video_id", "views") == sorted(
+        (name, Path(name).name[:2], f"v{number}", f"{number}0") for name in texts for number in (1, 2, 3)
+    )
+
+
+def test_whole_and_split_reads_agree_with_each_other_and_the_audit_on_random_files(spark, tmp_path, monkeypatch):
+    draw = random.Random(0)
+    fields = ["", "plain", '5" disk', '""', '"a ""b"", c"', '"two\r\nlines"', '"\n\n"', '"""\n,""\n"', '"x"y', "日本語\\"]
+
+    def text(lines: int) -> str:
+        rows = (",".join(draw.choices(fields, k=draw.randrange(5))) + draw.choice(["\n", "\r\n"]) for _ in range(lines))
+        return "video_id,title,tags\n" + "".join(rows) + draw.choice(["", "last", '"never\nclosed'])
+
+    texts = {f"{number}/USvideos.csv": text(lines) for number, lines in enumerate([0, 2, 60, 61, 62, 63, 150])}
+    expected = [
+        (name, *(value or None for value in (record + ["", ""])[:3]))
+        for name in texts
+        for record in list(csv.reader(io.StringIO(texts[name].replace("\r\n", "\n"))))[1:]
+        if record
+    ]
+    folder, columns = write_files(tmp_path, texts), ("file_path", "video_id", "title", "tags")
+    whole = rows_of(read_video_files(spark, folder), *columns)
+    monkeypatch.setattr(video_files, "WHOLE_FILE_BYTES", 150)
+    with preferred_settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
+        assert rows_of(read_video_files(spark, folder), *columns) == whole
+    assert sorted(whole, key=repr) == sorted(expected, key=repr)
+    audit = audit_headers(table(spark, FILES, texts.items()))
+    assert rows_of(audit, "file_path", "record_count") == [(name, sum(row[0] == name for row in whole)) for name in texts]
+
+
+@pytest.mark.parametrize("headers", [1, 200])
+def test_one_scan_serves_any_number_of_headers(spark, tmp_path, capsys, headers):
+    texts = {f"{number}/USvideos.csv": f"extra{number % headers},video_id\nx,v{number}\n" for number in range(200)}
+    records = read_video_files(spark, write_files(tmp_path, texts))
+    records.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    assert rows_of(records, "video_id") == sorted((f"v{number}",) for number in range(200))
 
 
 def test_the_first_entry_of_a_valid_document_names_a_category(spark, tmp_path):
-    items = '[{"id": "1", "snippet": {"title": "A"}}, {"id": "1", "snippet": {"title": "B"}}, {"id": "2"}, {}]'
+    items = '[{"id": "1", "snippet": {"title": "A"}}, {"id": "1", "snippet": {"title": "B"}}, 7, [], {"id": "2"}, {}]'
     assert read_category_files(spark, str(tmp_path)).isEmpty()
     texts = {"US_category_id.json": f'{{"items": {items}}}', "GB_category_id.json": f'{{"items": {items}'}
     entries = category_entries(read_category_files(spark, write_files(tmp_path, texts)))
     assert rows_of(entries) == [("US", "1", "A", 2), ("US", "2", None, 1)]
 
 
-def test_a_keyed_table_ignores_replays_and_keeps_its_rows_through_compaction(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), "k string, v int", ["k"], compact_after=1)
-    changes = "k string, v int, _deleted boolean"
-    stored.commit(0, table(spark, changes, [("a", 1, False), (None, 1, False), ("b", 1, False)]))
-    stored.commit(1, table(spark, changes, [("a", None, True), (None, 2, False)]))
-    stored.commit(1, table(spark, changes, [("b", 9, False)]))
-    assert rows_of(stored.read()) == [(None, 2), ("b", 1)]
+def test_a_keyed_table_ignores_replays_and_keeps_its_rows_through_compaction_and_clean_up(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), "k string, v int", ["k"], compact_after=1)
+
+    opened().commit(0, table(spark, CHANGES, [("a", 1, False), (None, 1, False), ("b", 1, False)]))
+    stored = opened()
+    stored.commit(1, table(spark, CHANGES, [("a", None, True), (None, 2, False)]))
+    stored.commit(1, table(spark, CHANGES, [("b", 9, False)]))
+    stored.commit(2, table(spark, CHANGES, [(None, 3, False)]))
+    superseded = stored.superseded_paths()
+    stored.clean_up()
+    of_the_earlier_run = [path for path in superseded if "rows-00000000" in path]
+    assert [] != stored.superseded_paths() == of_the_earlier_run != superseded
+    assert rows_of(stored.read(before=2)) == [(None, 2), ("b", 1)]
+    assert rows_of(stored.read()) == [(None, 3), ("b", 1)]
+
+
+def test_a_keyed_table_gains_buckets_as_it_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 8_000)
+    stored = KeyedTable(spark, str(tmp_path), "k string, v int", ["k"])
+    stored.commit(0, spark.range(3_000).selectExpr("md5(string(id)) AS k", "id AS v"))
+    nearby = rows_of(stored.read(near=spark.sql("SELECT md5('7') AS k")), "v")
+    assert (7,) in nearby and len(nearby) < 3_000 / keyed_table.FIRST_BUCKETS / 2
+    assert stored.read().count() == 3_000
 
 
 def test_overwriting_a_database_table_twice_leaves_one_copy(spark):
@@ -72,3 +128,18 @@ def test_overwriting_a_database_table_twice_leaves_one_copy(spark):
     for _ in range(2):
         store.overwrite("category_count", table(spark, "country string, category string, num_categories bigint", rows))
     assert rows_of(store.read("category_count")) == rows
+
+
+def test_a_database_table_is_written_anew_if_a_task_inserted_twice(spark, monkeypatch):
+    store, count, counted = embedded_database(spark), DatabaseStore.count, []
+
+    def insert_again_once(self, name):
+        if not counted:
+            stored = spark.createDataFrame(spark.read.jdbc(self.url, name).toArrow())
+            stored.write.jdbc(self.url, name, "append")
+        counted.append(count(self, name))
+        return counted[-1]
+
+    monkeypatch.setattr(DatabaseStore, "count", insert_again_once)
+    store.overwrite("category_count", table(spark, "country string, category string, num_categories bigint", [("US", "A", 1)]))
+    assert counted == [2, 1]
