@@ -96,6 +96,11 @@ INSTRUCTION_TEMPLATE = ChatTemplate(
 )
 
 
+def part_of(position: Column, part_positions: int = PART_POSITIONS) -> Column:
+    """The number of the part of its conversation that a position belongs to."""
+    return F.floor(position / part_positions).alias("part")
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, part_positions: int = PART_POSITIONS
 ) -> DataFrame:
@@ -109,7 +114,7 @@ def format_conversations(
     text is empty, a null conv_id is a conversation of its own, and other columns are ignored.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.floor(F.col("position") / part_positions).alias("part")
+    part = part_of(F.col("position"), part_positions)
     marked = turns.select("conv_id", part, "position", "index", role, text).withColumns(
         {
             "opener": template.opener(F.col("role")),

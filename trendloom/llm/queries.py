@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.llm import bpe, warc
-from trendloom.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate, format_conversations
+from trendloom.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate, format_conversations, part_of
 from trendloom.llm.chat_layouts import canonical_turns
 from trendloom.llm.decontamination import find_leaks
 from trendloom.llm.neighbours import nearest_neighbours
@@ -33,8 +33,10 @@ def chat_digests(records: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLA
 
     `turns_sha256` covers role, line end, text and line end of every turn; `loss_sha256` and `loss_chars` cover the
     unescaped text under the loss mask. A SHA-256 cannot be put together from parts, so this audit, unlike the
-    formatting, needs each conversation to fit in one row.
+    formatting, gathers the text of a conversation that has several. All others are hashed where they lie.
     """
+    divided = records.select("conv_id", part_of(F.col("position"))).distinct().groupBy("conv_id").count()
+    is_whole = F.col("conv_id").isNotNull() & F.col("count").isNull()
     turns = template.read_turns(F.col("formatted"))
     parts = format_conversations(canonical_turns(records), template).select(
         "conv_id",
@@ -45,10 +47,12 @@ def chat_digests(records: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLA
     )
 
     def digest(text: Column) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", text.alias("text"))))
-        return F.sha2(F.array_join(in_order["text"], ""), 256)
+        numbered = F.when(~is_whole, F.struct(F.isnull("part"), "part", text.alias("text")))
+        gathered = F.array_join(F.sort_array(F.collect_list(numbered))["text"], "")
+        return F.coalesce(F.max(F.when(is_whole, F.sha2(text, 256))), F.sha2(gathered, 256))
 
-    return parts.groupBy("conv_id").agg(
+    conversations = parts.join(join_side(divided.where("count > 1")), "conv_id", "left").groupBy("conv_id")
+    return conversations.agg(
         F.sum(F.size("turns")).alias("n_turns"),
         digest(F.array_join("turns", "")).alias("turns_sha256"),
         F.sum(F.length("trained")).alias("loss_chars"),
