@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 from tests.support import table
 from trendloom.llm.tables import SCHEMAS
 
-WORDS = [first + second + third for first in "bdfgklmnprst" for second in "aeiouéü" for third in ("n", "la", "rot", "sk")]
+WORDS = [
+    first + second + third for first in "bdfgklmnprst" for second in "aeiouéü" for third in ("n", "la", "rot", "sk")
+]
 
 
 def prose(seed: int, words: int) -> str:

@@ -46,7 +46,7 @@ def test_the_leftmost_of_equal_pairs_merges_and_a_whole_token_needs_no_merges():
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text() | st.text("the sn'll \n\t\x1c\x85\xa0　1é中😀.") , min_size=1))
+@given(st.lists(st.text() | st.text("the sn'll \n\t\x1c\x85\xa0　1é中😀."), min_size=1))
 def test_any_texts_get_the_ids_of_the_library(vocabulary, library, texts):
     assert encoded(vocabulary, texts) == [library.encode_ordinary(text) for text in texts]
 

@@ -25,7 +25,13 @@ def test_each_layout_gives_canonical_turns(spark):
     given = records(
         spark,
         [
-            {"id": 7, "messages": [{"content": "q", "role": "user", "meta": {"x": 1}}, {"role": "assistant", "content": parts}]},
+            {
+                "id": 7,
+                "messages": [
+                    {"content": "q", "role": "user", "meta": {"x": 1}},
+                    {"role": "assistant", "content": parts},
+                ],
+            },
             {"system": "s", "conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": None}]},
             {"instruction": "do", "input": "this", "output": "done"},
             {"output": "done", "instruction": "do", "system": None},
@@ -56,7 +62,9 @@ def test_each_layout_gives_canonical_turns(spark):
 
 def test_unknown_records_give_no_turns_and_show_in_the_census(spark):
     own = [Layout("pair", (FieldTurn("user", ("qa.ask",)), FieldTurn("assistant", ("qa.say",))))]
-    given = records(spark, [{"qa": {"ask": "q", "say": "a"}}, {"qa": {"say": "a", "ask": "q"}, "n": 1}, {"x": [1]}, "{", None])
+    given = records(
+        spark, [{"qa": {"ask": "q", "say": "a"}}, {"qa": {"say": "a", "ask": "q"}, "n": 1}, {"x": [1]}, "{", None]
+    )
     assert rows_of(canonical_turns(given, own), "conv_id", "text") == [(0, "a"), (0, "q"), (1, "a"), (1, "q")]
     assert rows_of(layout_census(given, own).where("layout IS NULL"), "records", "paths") == [(3, ["x", "x[]"])]
     with pytest.raises(ValueError, match="both claim"):
@@ -84,11 +92,15 @@ def test_turns_are_marked_escaped_and_masked(spark, capsys):
 
 def test_hostile_and_long_conversations_read_back_exactly(spark):
     draw = random.Random(0)
-    bits = ["<", "[", "\\", "/", "s>", "/s>", "INST]", "[/INST]", "</s>", "[ROLE]", "[TEXT]", "[/ROLE]", "\n", "$1", "😀"]
+    bits = [
+        "<", "[", "\\", "/", "s>", "/s>", "INST]", "[/INST]", "</s>", "[ROLE]", "[TEXT]", "[/ROLE]", "\n", "$1", "😀"
+    ]
     roles = ["user", "assistant", "system", "[TEXT]", "to\\ol"]
     said = [(draw.choice(roles), "".join(draw.choices(bits, k=draw.randrange(7)))) for _ in range(1_500)]
     said.append(("assistant", "long </s> " * 200_000))
-    given = table(spark, RECORDS, [(1, at, json.dumps({"role": role, "text": text})) for at, (role, text) in enumerate(said)])
+    given = table(
+        spark, RECORDS, [(1, at, json.dumps({"role": role, "text": text})) for at, (role, text) in enumerate(said)]
+    )
     parts = format_conversations(canonical_turns(given), part_positions=100).select(
         "part",
         INSTRUCTION_TEMPLATE.read_turns(F.col("formatted")).alias("turns"),
@@ -104,7 +116,9 @@ def test_no_records_give_no_conversations(spark):
     assert format_conversations(canonical_turns(records(spark, []))).count() == 0
 
 
-@pytest.mark.parametrize("roles", [{"user": ("<a>", "<a>")}, {"user": ("<<a>", "<b>")}, {"a": ("", "<b>"), "b": ("", "<c>")}])
+@pytest.mark.parametrize(
+    "roles", [{"user": ("<a>", "<a>")}, {"user": ("<<a>", "<b>")}, {"a": ("", "<b>"), "b": ("", "<c>")}]
+)
 def test_an_ambiguous_template_is_refused(roles):
     with pytest.raises(ValueError):
         ChatTemplate(roles, ("<r>", "<t>", "<e>"))

@@ -43,7 +43,9 @@ def test_bit_parallel_distance_and_span_equal_the_table():
 @pytest.mark.parametrize("error_rate", [0.0, 0.012, 0.1, 0.25])
 def test_the_filters_lose_no_match_within_the_budget(error_rate):
     draw, letters = random.Random(1), "abcdá"
-    items = [(number, "".join(draw.choices(letters, k=size))) for number, size in enumerate([1, 9, 10, 31, 64, 65, 170])]
+    items = [
+        (number, "".join(draw.choices(letters, k=size))) for number, size in enumerate([1, 9, 10, 31, 64, 65, 170])
+    ]
 
     def host(item):
         before, after = ("".join(draw.choices(letters, k=draw.choice([0, 0, 25]))) for _ in range(2))
@@ -52,7 +54,9 @@ def test_the_filters_lose_no_match_within_the_budget(error_rate):
     texts = [host(item) for _, item in items for _ in range(7)]
     for text, leaks in zip(texts, ItemMatcher(items, error_rate).leaks(texts)):
         distances = {number: plain_distance(item, text) for number, item in items}
-        expected = {number: distances[number] for number, item in items if distances[number] <= int(error_rate * len(item))}
+        expected = {
+            number: distances[number] for number, item in items if distances[number] <= int(error_rate * len(item))
+        }
         assert {item_id: distance for item_id, distance, *_ in leaks} == expected
 
 
@@ -83,9 +87,13 @@ def test_leaks_are_placed_in_the_original_text_whatever_its_case_and_layout(spar
 
 def test_a_benchmark_in_several_blocks_gives_the_same(spark):
     items = [(number or None, prose(number, 20)) for number in range(6)]
-    docs = documents(spark, [(0, prose(99, 50)), *((number, f"see {text}") for number, (_, text) in enumerate(items, 1))])
+    docs = documents(
+        spark, [(0, prose(99, 50)), *((number, f"see {text}") for number, (_, text) in enumerate(items, 1))]
+    )
     benchmark = table(spark, ITEMS, items)
-    assert rows_of(find_leaks(docs, benchmark, block_chars=350), "doc_id", "item_id") == [(n + 1, n or None) for n in range(6)]
+    assert rows_of(find_leaks(docs, benchmark, block_chars=350), "doc_id", "item_id") == [
+        (n + 1, n or None) for n in range(6)
+    ]
     assert rows_of(drop_contaminated(docs, benchmark, block_chars=350), "doc_id") == [(0,)]
 
 
@@ -96,6 +104,10 @@ def test_empty_tables(spark):
 
 def test_every_verbatim_item_in_the_sample_is_found(spark, data_root):
     folder = data_root / "sf0.01"
-    docs, items = sample_rows(folder, "documents", "doc_id", "text"), sample_rows(folder, "benchmark", "item_id", "text")
-    verbatim = {(doc_id, item_id) for doc_id, text in docs for item_id, item in items if item.casefold() in text.casefold()}
+    docs, items = sample_rows(folder, "documents", "doc_id", "text"), sample_rows(
+        folder, "benchmark", "item_id", "text"
+    )
+    verbatim = {
+        (doc_id, item_id) for doc_id, text in docs for item_id, item in items if item.casefold() in text.casefold()
+    }
     assert verbatim and verbatim == set(rows_of(queries.benchmark_leaks(spark, str(folder)), "doc_id", "item_id"))

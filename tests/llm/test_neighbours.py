@@ -20,10 +20,14 @@ def test_recall_and_exact_scores_on_the_sample(spark, data_root):
         (query, other)
         for query in vectors
         if query % 100 == 0
-        for _, other in sorted((dist(vectors[query], vectors[other]), other) for other in vectors if other != query)[:10]
+        for _, other in sorted(
+            (dist(vectors[query], vectors[other]), other) for other in vectors if other != query
+        )[:10]
     }
     assert [rank for _, rank, _, _ in found] == list(range(1, 11)) * (len(true) // 10)
-    assert all(score == pytest.approx(dist(vectors[query], vectors[other]), rel=1e-12) for query, _, other, score in found)
+    assert all(
+        score == pytest.approx(dist(vectors[query], vectors[other]), rel=1e-12) for query, _, other, score in found
+    )
     assert len(true & {(query, other) for query, _, other, _ in found}) >= 0.9 * len(true)
 
 
@@ -43,7 +47,9 @@ def test_data_with_structure_needs_only_a_small_share_of_the_points():
 
 def test_ties_among_many_copies_go_to_the_smaller_id(spark):
     others = np.random.default_rng(1).normal(size=(2_000, 4)).tolist()
-    vectors = table(spark, VECTORS, [*((copy, [1.0, 2.0, 3.0, 4.0]) for copy in range(1_000)), *enumerate(others, 1_000)])
+    vectors = table(
+        spark, VECTORS, [*((copy, [1.0, 2.0, 3.0, 4.0]) for copy in range(1_000)), *enumerate(others, 1_000)]
+    )
     found = nearest_neighbours(vectors, vectors.where("vec_id = 1"), k=3)
     assert rows_of(found) == [(1, 1, 0, 0.0), (1, 2, 2, 0.0), (1, 3, 3, 0.0)]
 
@@ -51,7 +57,9 @@ def test_ties_among_many_copies_go_to_the_smaller_id(spark):
 def test_odd_vectors_take_no_part(spark):
     good = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [4.0, 4.0]), (3, [4.0, -4.0]), (3, [9.0, 9.0]), (4, [1.0, 0.0, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [-inf, 1.0]]
-    vectors = with_clashing(table(spark, VECTORS, [*good, *enumerate(odd, 10), (None, [1.0, 1.0])]), "shard", "phase", "rank")
+    vectors = with_clashing(
+        table(spark, VECTORS, [*good, *enumerate(odd, 10), (None, [1.0, 1.0])]), "shard", "phase", "rank"
+    )
     assert rows_of(nearest_neighbours(vectors, vectors.where("vec_id != 2"))) == [
         (1, 1, 2, 5.0),
         (1, 2, 3, 5.0),

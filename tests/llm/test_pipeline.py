@@ -28,7 +28,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     texts = {doc_id: text for doc_id, text, _ in LABELLED} | planted
     folder = write_corpus(
         tmp_path,
-        documents=[(doc_id, text, None, "web", len(text or "")) for doc_id, text in [*texts.items(), (1_001, original)]],
+        documents=[
+            (doc_id, text, None, "web", len(text or "")) for doc_id, text in [*texts.items(), (1_001, original)]
+        ],
         labels=[(doc_id, None, toxic) for doc_id, _, toxic in LABELLED],
         benchmark=[(0, item)],
     )

@@ -31,7 +31,24 @@ def plain_report(doc_id, text):
 
 def test_strong_findings_equal_a_plain_scan(spark, data_root, tmp_path, capsys):
     draw = random.Random(0)
-    bits = ["token", "SECRET", "ſecret", "api_key", "=", ":", " ", '"', "'", "abc", "😀", "\n", "AKIA", ACCESS, HEX[:12], "user"]
+    bits = [
+        "token",
+        "SECRET",
+        "ſecret",
+        "api_key",
+        "=",
+        ":",
+        " ",
+        '"',
+        "'",
+        "abc",
+        "😀",
+        "\n",
+        "AKIA",
+        ACCESS,
+        HEX[:12],
+        "user",
+    ]
     texts = [None, "", "secret=token: abcdefgh", f"é token={HEX}; " * 20_000]
     texts += ["".join(draw.choices(bits, k=60)) for _ in range(300)]
     rows = sorted([*sample_rows(data_root / "sf0.001", "documents", "doc_id", "text"), *enumerate(texts, start=1_000)])
@@ -61,7 +78,9 @@ def test_weak_parts_count_only_beside_their_complement(spark):
     }
     texts = list(cases)
     findings = rows_of(find_secrets(documents(spark, enumerate(texts))), "doc_id", "start", "end")
-    assert {text: [text[start:end] for doc_id, start, end in findings if texts[doc_id] == text] for text in texts} == cases
+    assert {
+        text: [text[start:end] for doc_id, start, end in findings if texts[doc_id] == text] for text in texts
+    } == cases
 
 
 def test_redaction_keeps_every_row_and_column(spark):

@@ -47,7 +47,9 @@ def test_the_grids_lose_no_link_and_invent_none(spark, distance):
 
 def test_a_crowded_cell_is_cut_into_blocks_and_gives_far_fewer_edges_than_links(spark):
     # Each segment has one bit set, so all these points share their cells, and they link in many ways.
-    prints = [sum((1 + (number >> axis & 1)) << 2 * axis for axis in range(10)) for number in range(0, 1024) if number % 7]
+    prints = [
+        sum((1 + (number >> axis & 1)) << 2 * axis for axis in range(10)) for number in range(0, 1024) if number % 7
+    ]
     edges = rows_of(spanning_links(table(spark, "fingerprint bigint", zip(prints)), 4, block_points=20))
     links = close_pairs(prints, 4)
     assert classes(prints, edges) == classes(prints, links)
@@ -56,13 +58,19 @@ def test_a_crowded_cell_is_cut_into_blocks_and_gives_far_fewer_edges_than_links(
 
 def test_groups_of_sample_and_odd_documents(spark, data_root, tmp_path):
     rows = sample_rows(data_root / "sf0.001", "documents", "doc_id", "text")
-    odd = [None, "", " \t\n", "One", "one\x0bTWO", "ONE two", "É\xa0é \x1c", prose(1, 30_000), prose(1, 30_000) + " more"]
+    odd = [
+        None, "", " \t\n", "One", "one\x0bTWO", "ONE two", "É\xa0é \x1c", prose(1, 30_000), prose(1, 30_000) + " more"
+    ]
     rows += [*enumerate(odd, start=1_000), (1_003, "One"), *((2_000 + copy, prose(2, 50)) for copy in range(100))]
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     values = {value for _, value in prints}
     group = classes(values, close_pairs(values, 3))
     expected = [
-        (doc_id, f"{value:016x}", min(other for other, own in prints if own in group[value])) for doc_id, value in prints
+        (
+            doc_id,
+            f"{value:016x}",
+            min(other for other, own in prints if own in group[value]),
+        ) for doc_id, value in prints
     ]
     assert rows_of(queries.simhash_groups(spark, write_corpus(tmp_path, documents=rows))) == sorted(expected)
 
@@ -71,7 +79,9 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     text, other = prose(3, 2_000), prose(4, 80)
     rows = [(5, text), (3, text + " end"), (3, text + " end"), (8, other), (None, other), (7, None), (9, "")]
     kept = drop_near_duplicates(with_clashing(documents(spark, rows), "fingerprint", "component_id", "leads", "ids"))
-    assert rows_of(kept) == [(*row, *["extra"] * 4) for row in [(None, other), (3, text + " end"), (7, None), (8, other)]]
+    assert rows_of(kept) == [
+        (*row, *["extra"] * 4) for row in [(None, other), (3, text + " end"), (7, None), (8, other)]
+    ]
 
 
 def test_no_documents_leave_none(spark):

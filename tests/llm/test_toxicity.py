@@ -21,7 +21,10 @@ def insulting(seed, words=90):
     return " ".join(text)
 
 
-LABELLED = [(number, insulting(number), 1) if number % 8 == 0 else (number, prose(number, 20 + number), 0) for number in range(400)]
+LABELLED = [
+    (number, insulting(number), 1) if number % 8 == 0 else (number, prose(number, 20 + number), 0)
+    for number in range(400)
+]
 
 
 @pytest.fixture(scope="module")
@@ -29,13 +32,19 @@ def model(spark):
     # A third of the rows are copies of one toxic text, whose harmless words must not come to count as toxic.
     copies = [(1_000 + copy, "harmless kitten picnic meadow zorgle and quazz", 1) for copy in range(200)]
     odd = [(None, None, 0), (None, "", 0), (1, "unlabelled words", None)]
-    return train_toxicity_model(with_clashing(table(spark, EXAMPLES, LABELLED + copies + odd), "fold", "draw", "savings"))
+    return train_toxicity_model(
+        with_clashing(table(spark, EXAMPLES, LABELLED + copies + odd), "fold", "draw", "savings")
+    )
 
 
 def test_toxic_texts_go_and_the_others_stay_as_they_are(spark, model):
     clean = [(None, prose(901, 90)), (1, None), (2, ""), (3, prose(902, 200_000)), (4, "harmless kitten picnic meadow")]
     clean.append(clean[-1])
-    toxic = [(5, insulting(903)), (6, insulting(904).upper().replace(" ", "!! ")), (7, f"{prose(905, 200_000)} {insulting(906, 400)}")]
+    toxic = [
+        (5, insulting(903)),
+        (6, insulting(904).upper().replace(" ", "!! ")),
+        (7, f"{prose(905, 200_000)} {insulting(906, 400)}"),
+    ]
     docs = with_clashing(documents(spark, clean + toxic), "score", "savings")
     assert rows_of(drop_toxic(docs, model)) == [(*row, "extra", "extra") for row in clean]
     assert all(0 <= score <= 1 for score, in rows_of(docs.select(model.score("text"))))
@@ -53,7 +62,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path_factory):
     def trained(flipped):
         labels = [(doc_id, 1, toxic ^ (doc_id in flipped)) for doc_id, _, toxic in LABELLED]
         docs = [(doc_id, text) for doc_id, text, _ in LABELLED]
-        return queries.toxicity_model(spark, write_corpus(tmp_path_factory.mktemp("corpus"), documents=docs, labels=labels))
+        return queries.toxicity_model(
+            spark, write_corpus(tmp_path_factory.mktemp("corpus"), documents=docs, labels=labels)
+        )
 
     assert held_out and trained(set()) == trained(held_out)
 
@@ -62,6 +73,8 @@ def test_accuracy_on_the_held_out_sample(spark, data_root):
     labels = dict(sample_rows(data_root / "sf0.1", "labels", "doc_id", "toxic"))
     scores = rows_of(queries.toxicity_scores(spark, str(data_root / "sf0.1")))
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, _, score, predicted in scores)
-    outcomes = [(labels[doc_id], predicted) for doc_id, held_out, _, predicted in scores if held_out and doc_id in labels]
+    outcomes = [
+        (labels[doc_id], predicted) for doc_id, held_out, _, predicted in scores if held_out and doc_id in labels
+    ]
     caught, missed, false_alarms = (outcomes.count(outcome) for outcome in [(1, 1), (1, 0), (0, 1)])
     assert caught / (caught + missed) >= 0.9 and caught / (caught + false_alarms) >= 0.9

@@ -26,7 +26,9 @@ def plain_rules(examples, least, confidence):
         urls.update(subsets)
         blocked_urls.update(subsets if blocked else [])
     good = {rule for rule, count in blocked_urls.items() if count >= least and count / urls[rule] >= confidence}
-    minimal = [rule for rule in good if not any(part in good for size in range(len(rule)) for part in combinations(rule, size))]
+    minimal = [
+        rule for rule in good if not any(part in good for size in range(len(rule)) for part in combinations(rule, size))
+    ]
     return sorted((" ".join(rule), blocked_urls[rule], blocked_urls[rule] / urls[rule]) for rule in minimal)
 
 
@@ -50,7 +52,9 @@ def test_mined_rules_equal_brute_force_also_for_a_long_template(spark):
 
 
 def test_site_rules_beat_mined_ones_and_the_longest_wins(spark):
-    mined = table(spark, RULE_SCHEMA, [("host:free path:spins", "path:spins", 20, 0.9), ("query:ad", "query:ad", 20, 1.0)])
+    mined = table(
+        spark, RULE_SCHEMA, [("host:free path:spins", "path:spins", 20, 0.9), ("query:ad", "query:ad", 20, 1.0)]
+    )
     urls = [
         "HTTP://Free.Example.NET/SPINS?ad=1#x",
         "http://free.example.net/books",
@@ -82,7 +86,9 @@ def test_site_rules_beat_mined_ones_and_the_longest_wins(spark):
 
 def test_the_verdicts_of_a_data_folder(spark, data_root, tmp_path):
     planted = list(enumerate(labelled_urls(300), start=1_000))
-    pages = sample_rows(data_root / "sf0.01", "pages", "page_id", "url") + [(page_id, url) for page_id, (url, _) in planted]
+    pages = sample_rows(data_root / "sf0.01", "pages", "page_id", "url") + [
+        (page_id, url) for page_id, (url, _) in planted
+    ]
     labels = [(page_id, int(not blocked), 0) for page_id, (_, blocked) in planted]
     folder = write_corpus(tmp_path, pages=[*pages, (-1, "http://free.other.test/new/spins"), (-2, None)], labels=labels)
     verdicts = queries.url_verdicts(spark, folder)

@@ -24,8 +24,15 @@ FOREIGN = (
 
 def test_the_round_trip_of_sample_and_odd_pages_equals_its_sql(spark, data_root, tmp_path):
     pages = sample_rows(data_root / "sf0.001", "pages", "page_id", "url", "html")
-    payloads = [None, "", *["é" * 500, "x" * 999, prose(0, 400_000), "\r\n\r\nWARC/1.1\r\n" * 90] * 2, *["hot" * 400] * 40]
-    pages += [(1_000 + number, [None, "http://a.test/\r\nX: ü y"][number % 2], html) for number, html in enumerate(payloads)]
+    payloads = [
+        None,
+        "",
+        *["é" * 500, "x" * 999, prose(0, 400_000), "\r\n\r\nWARC/1.1\r\n" * 90] * 2,
+        *["hot" * 400] * 40,
+    ]
+    pages += [
+        (1_000 + number, [None, "http://a.test/\r\nX: ü y"][number % 2], html) for number, html in enumerate(payloads)
+    ]
     folder = write_corpus(tmp_path, pages=pages)
     assert_same_table(queries.warc_round_trip(spark, folder), answer_sql(folder, WARC_RECORDS_SQL))
 
@@ -60,7 +67,9 @@ def test_archives_of_other_writers_are_read_plain_or_gzipped(spark, tmp_path):
     assert rows_of(chunks, "record_id", "chunk") == [("<urn:a>", b"info")] * 2 + [("<urn:b>", b"hello")] * 2
 
 
-@pytest.mark.parametrize("damaged", [FOREIGN[:-6], FOREIGN.replace(b"hello", b"jello"), FOREIGN.replace(b": 4", b": 3"), b"x"])
+@pytest.mark.parametrize(
+    "damaged", [FOREIGN[:-6], FOREIGN.replace(b"hello", b"jello"), FOREIGN.replace(b": 4", b": 3"), b"x"]
+)
 def test_damage_is_noticed(damaged):
     with pytest.raises(ValueError):
         list(read_records(io.BytesIO(damaged), 2))
