@@ -58,7 +58,11 @@ def listing(**fields) -> dict:
 
 def reading(update_id: int, fetched: str, received: str | None = None, **fields) -> dict:
     """A raw reading of the feed. Times are ISO text in UTC."""
-    return listing(**fields) | {"update_id": update_id, "fetched_at": utc(fetched), "received_at": utc(received or fetched)}
+    return listing(**fields) | {
+        "update_id": update_id,
+        "fetched_at": utc(fetched),
+        "received_at": utc(received or fetched),
+    }
 
 
 def utc(text: str) -> datetime:

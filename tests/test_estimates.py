@@ -184,7 +184,9 @@ def test_topics_count_every_video_of_a_large_vocabulary(spark):
     def own_tags(video: int) -> str:
         return "|".join(f"t{video // 2}x{number}" for number in range(60))
 
-    rows = [listing(country=["US", "FR"][n % 3 == 0], video_id=f"v{n}", title=None, tags=own_tags(n)) for n in range(1_200)]
+    rows = [
+        listing(country=["US", "FR"][n % 3 == 0], video_id=f"v{n}", title=None, tags=own_tags(n)) for n in range(1_200)
+    ]
     rows.append(listing(video_id="one term", title="unique", tags=None))
     mixes = country_topics(input_table(spark, "trending_videos", rows), topics=3, passes=1)
     assert_rows(mixes.groupBy("country").sum("videos", "share"), [("FR", 400, 1.0), ("US", 801, 1.0)])
@@ -228,7 +230,12 @@ OTHER_NUMBERS = {"views": "views * 2", "likes": "likes * 9", "comment_count": "c
             f"{FIRST_DAY} >= '2024-03-01' AND trending_day > {FIRST_DAY}",
             OTHER_NUMBERS | {"category": "'Other'"},
         ),
-        (recommender.recommend_channels, "country rank score", "trending_day >= '2024-03-01'", {"channel_title": "'X'"}),
+        (
+            recommender.recommend_channels,
+            "country rank score",
+            "trending_day >= '2024-03-01'",
+            {"channel_title": "'X'"},
+        ),
         (
             forecast.forecast_volume,
             "country category trending_day forecast_videos",

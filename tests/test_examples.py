@@ -12,7 +12,10 @@ from trendloom.plans.catalog import QUERIES
 
 LIVE, LOOSE, CYRILLIC = "Live Session", "live-session!", "Концерт"
 D10, D11, D12, D13 = (date(2024, 1, day) for day in range(10, 14))
-DOCUMENTS = [category_document("US", {"1": "Music", "2": "Shows", "3": "Idle"}), category_document("GB", {"1": "Songs"})]
+DOCUMENTS = [
+    category_document("US", {"1": "Music", "2": "Shows", "3": "Idle"}),
+    category_document("GB", {"1": "Songs"}),
+]
 
 FIELDS = "country video_id trending_date title channel_title category_id tags views likes comment_count publish_time"
 # A tie in rate, zero views, views beyond an int, an unlisted category, a repeated row and a row without video or day.
@@ -27,7 +30,12 @@ ARCHIVE = [
     ("GB", "v1", "24.12.01", LIVE, "A", "1", "live", "250", "100", "25"),
     ("BR", None, "unknown", "x", None, None, "a", "10", "1", "0", None),
 ]
-REQUESTS = [(1, " LIVE ", "tags", "US"), (2, "ЯЯ", "engagement", "GB"), (3, "(", "categories", "US"), (4, "m", "tags", "us")]
+REQUESTS = [
+    (1, " LIVE ", "tags", "US"),
+    (2, "ЯЯ", "engagement", "GB"),
+    (3, "(", "categories", "US"),
+    (4, "m", "tags", "us"),
+]
 
 US_TITLES = [(1, LIVE, 0.4), (2, LIVE, 0.2), (3, LOOSE, 0.2), (4, CYRILLIC, None), (5, None, None)]
 US_CATEGORIES = [(1, "Music", 2), (2, "Shows", 2), (3, None, 1)]
@@ -89,11 +97,21 @@ MIXED_RESULTS = {
     "top_tags_report": ("rank tag num_tags", US_FOLDED_TAGS),
     "tag_ranking_global": (
         "rank country tag",
-        [(1, "US", "funny"), (2, "GB", "live"), (3, "US", "live"), (4, "BR", "a"), (5, "US", "none"), (6, "US", "концерт")],
+        [
+            (1, "US", "funny"),
+            (2, "GB", "live"),
+            (3, "US", "live"),
+            (4, "BR", "a"),
+            (5, "US", "none"),
+            (6, "US", "концерт"),
+        ],
     ),
     "country_summary": (
         "country top_titles top_categories top_tags",
-        [("GB", [(LIVE, 0.5)], [("Songs", 1)], [("live", 2)]), ("US", *map(unranked, (US_TITLES, US_CATEGORIES, US_TAGS)))],
+        [
+            ("GB", [(LIVE, 0.5)], [("Songs", 1)], [("live", 2)]),
+            ("US", *map(unranked, (US_TITLES, US_CATEGORIES, US_TAGS))),
+        ],
     ),
     "search_engagement": ("rank title engagement_rate", US_TITLES[:3]),
     "search_categories": ("rank category num_categories", [(2, "Shows", 2)]),
@@ -137,7 +155,10 @@ MIXED_RESULTS = {
         "channel_title rank row_count videos countries total_views engagement_rate",
         [("A", 2, 7, 2, 2, 700, 1 / 3), ("B", 1, 1, 1, 1, 3e9, None)],
     ),
-    "title_collisions": ("country title videos channels row_count min_rate max_rate", [("US", LIVE, 2, 1, 3, 0.2, 0.4)]),
+    "title_collisions": (
+        "country title videos channels row_count min_rate max_rate",
+        [("US", LIVE, 2, 1, 3, 0.2, 0.4)],
+    ),
     "tag_script_share": (
         "script mentions distinct_tags share",
         [("latin", 1, 1, 1.0), ("latin", 2, 1, 1.0), ("latin", 5, 2, 5 / 6), ("cyrillic", 1, 1, 1 / 6)],
@@ -157,7 +178,11 @@ MIXED_RESULTS = {
     ),
     "trending_runs": (
         "video_id run_number first_day days_listed peak_views",
-        [*each("v1", [(1, D12, 1, 250), (1, D10, 2, 200), (2, D13, 1, 400)]), ("v2", 1, D10, 2, 300), ("v3", 1, D11, 1, 3e9)],
+        [
+            *each("v1", [(1, D12, 1, 250), (1, D10, 2, 200), (2, D13, 1, 400)]),
+            ("v2", 1, D10, 2, 300),
+            ("v3", 1, D11, 1, 3e9),
+        ],
     ),
     "daily_view_growth": (
         "previous_day views_gained gain_per_day",
@@ -188,7 +213,10 @@ MIXED_RESULTS = {
     ),
     "category_lookup": ("category_id category", [("1", "Music"), ("1", "Songs"), ("2", "Shows"), ("3", "Idle")]),
     "zipcode_count": ("num_people", [(2,)]),
-    "audit_file_headers": ("file_path extra_columns record_count ragged_records", [("_d/GBvideos.csv", ["note"], 3, 2)]),
+    "audit_file_headers": (
+        "file_path extra_columns record_count ragged_records",
+        [("_d/GBvideos.csv", ["note"], 3, 2)],
+    ),
     "country_report_job": ("report", []),
     "publish_tables_job": (
         "table_name label n avg_views",
@@ -209,7 +237,10 @@ MIXED_RESULTS = {
 }
 
 SCENE_RESULTS = {
-    "tag_pairs": ("tag_a tag_b videos lift", [(a, b, 5, 1.0 if a == "a" else 1.2) for a, b in combinations("abcde", 2)]),
+    "tag_pairs": (
+        "tag_a tag_b videos lift",
+        [(a, b, 5, 1.0 if a == "a" else 1.2) for a, b in combinations("abcde", 2)],
+    ),
     "tag_pagerank": ("tag degree score", [(tag, 4, 0.2) for tag in "abcde"]),
     "tag_families": ("tag family family_size", [(tag, "a", 5) for tag in "abcde"]),
     "similar_videos": ("video_a video_b shared_tags", [(a, b, 5) for a, b in combinations("01234", 2)]),
@@ -222,7 +253,8 @@ SCENE_RESULTS = {
 
 @pytest.fixture(scope="module")
 def mixed(tmp_path_factory) -> str:
-    text = 'title,category_id,tags,views,likes,comment_count,note\r\nTea 🎉,1,Tea| tea,10,1,0,\nTea 🎉,1,Tea,20,6,2\n"a\r\nb"'
+    text = "title,category_id,tags,views,likes,comment_count,note\r\n"
+    text += 'Tea 🎉,1,Tea| tea,10,1,0,\nTea 🎉,1,Tea,20,6,2\n"a\r\nb"'
     return write_data_folder(
         tmp_path_factory.mktemp("mixed"),
         trending_videos=[listing(**dict(zip(FIELDS.split(), row))) for row in ARCHIVE],

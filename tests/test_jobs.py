@@ -58,18 +58,25 @@ def test_a_stopped_build_stays_closed_until_the_command_line_completes_it(spark,
 
 def test_raw_files_reach_top_lists_search_and_summary_through_a_database(spark, delivery, tmp_path):
     database, countries = embedded_database(spark), str(tmp_path / "countries")
-    input_table(spark, "countries", [{"country": "US", "display_name": "States"}, {"country": "AU"}]).write.parquet(countries)
+    input_table(
+        spark, "countries", [{"country": "US", "display_name": "States"}, {"country": "AU"}]
+    ).write.parquet(countries)
 
     def answer(*arguments):
         args = cli.parse_arguments(arguments)
         return args.action(spark, args)
 
     answer("build", delivery, database.url)
-    assert rows_of(database.read("engagement_rate"), "title", "avg_likes_plus_comments") == [("Live!", 10), ("Other", 5)]
+    assert rows_of(database.read("engagement_rate"), "title", "avg_likes_plus_comments") == [
+        ("Live!", 10),
+        ("Other", 5),
+    ]
     assert rows_of(answer("top", database.url, "tags", "-n", "1")) == [("US", 1, "a", None, 2)]
     assert rows_of(answer("search", database.url, "engagement", "LIVE", "--country", "US")) == [("US", 2, "Live!", 0.1)]
     assert rows_of(answer("sql", database.url, "SELECT num_tags FROM tag_count WHERE tag = 'b'")) == [(1,)]
-    assert rows_of(answer("summary", database.url, countries, "-n", "1"), "display_name", "label", "metric", "stored_rows") == [
+    assert rows_of(
+        answer("summary", database.url, countries, "-n", "1"), "display_name", "label", "metric", "stored_rows"
+    ) == [
         ("States", "Music", 2, 1),
         ("States", "Other", 0.5, 2),
         ("States", "a", 2, 2),
@@ -79,7 +86,10 @@ def test_raw_files_reach_top_lists_search_and_summary_through_a_database(spark,
 def test_the_report_prints_both_lists_in_rank_order(spark, delivery, capsys):
     cli.run(spark, cli.parse_arguments(["report", delivery, "US"]))
     printed = capsys.readouterr().out
-    places = [printed.index(text) for text in ("Most engaging titles in US", "Other", "Live!", "Most common tags", "|a ", "|b ")]
+    places = [
+        printed.index(text)
+        for text in ("Most engaging titles in US", "Other", "Live!", "Most common tags", "|a ", "|b ")
+    ]
     assert places == sorted(places)
 
 

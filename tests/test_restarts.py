@@ -106,7 +106,9 @@ def test_a_late_reading_joins_two_stored_sessions_and_opens_only_their_bucket(sp
 )
 def test_a_stop_between_the_commits_of_table_and_stream(spark, tmp_path, deliver, lookup, job_class, columns, expected):
     job = job_class(spark, str(tmp_path), *([lookup] if job_class is LiveEngagement else []))
-    newer, older = reading(2, "2024-01-08T12:00", title="New", tags="b|c"), reading(1, MONDAY, title="Old", tags="a|b", views="500")
+    newer, older = reading(2, "2024-01-08T12:00", title="New", tags="b|c"), reading(
+        1, MONDAY, title="Old", tags="a|b", views="500"
+    )
     with stop_after_commits(1, StreamingQueryException):
         deliver(job, [newer])
     deliver(job, [older, newer])
@@ -130,9 +132,15 @@ def test_an_upsert_keeps_the_newest_reading_sets_keyless_rows_aside_and_opens_on
     with opened_buckets() as opened:
         stored.apply(1, input_table(spark, "video_updates", [reading(2, TUESDAY, video_id="v2", views="7")]))
     assert list(map(len, opened.values())) == [1]
-    late = [reading(9, MONDAY, video_id="v2"), reading(3, MONDAY, video_id="new"), reading(4, MONDAY, trending_date="?")]
+    late = [
+        reading(9, MONDAY, video_id="v2"),
+        reading(3, MONDAY, video_id="new"),
+        reading(4, MONDAY, trending_date="?"),
+    ]
     stored.apply(2, input_table(spark, "video_updates", late))
-    assert rows_of(stored.read().where("video_id IN ('v1', 'v2', 'new')"), "video_id", "views", "update_id", "action") == [
+    assert rows_of(
+        stored.read().where("video_id IN ('v1', 'v2', 'new')"), "video_id", "views", "update_id", "action"
+    ) == [
         ("new", 100, 3, "inserted"),
         ("v1", 150, None, "kept"),
         ("v2", 7, 2, "updated"),
@@ -143,7 +151,9 @@ def test_an_upsert_keeps_the_newest_reading_sets_keyless_rows_aside_and_opens_on
 @pytest.mark.parametrize("commits", [1, 2])
 def test_a_refresh_survives_a_stop_between_its_commits_and_opens_only_what_it_touches(spark, tmp_path, lookup, commits):
     stored = EngagementTable(spark, str(tmp_path), lookup)
-    stored.load_archive(input_table(spark, "trending_videos", [listing(video_id=f"v{n}", title=f"T{n}") for n in range(40)]))
+    stored.load_archive(
+        input_table(spark, "trending_videos", [listing(video_id=f"v{n}", title=f"T{n}") for n in range(40)])
+    )
     renamed = input_table(spark, "video_updates", [reading(1, MONDAY, video_id="v1", title="T2", likes="28")])
     with opened_buckets() as opened:
         with stop_after_commits(commits):

@@ -75,7 +75,9 @@ def test_whole_and_split_reads_agree_with_each_other_and_the_audit_on_random_fil
         assert rows_of(read_video_files(spark, folder), *columns) == whole
     assert sorted(whole, key=repr) == sorted(expected, key=repr)
     audit = audit_headers(table(spark, FILES, texts.items()))
-    assert rows_of(audit, "file_path", "record_count") == [(name, sum(row[0] == name for row in whole)) for name in texts]
+    assert rows_of(audit, "file_path", "record_count") == [
+        (name, sum(row[0] == name for row in whole)) for name in texts
+    ]
 
 
 @pytest.mark.parametrize("headers", [1, 200])
@@ -141,5 +143,7 @@ def test_a_database_table_is_written_anew_if_a_task_inserted_twice(spark, monkey
         return counted[-1]
 
     monkeypatch.setattr(DatabaseStore, "count", insert_again_once)
-    store.overwrite("category_count", table(spark, "country string, category string, num_categories bigint", [("US", "A", 1)]))
+    store.overwrite(
+        "category_count", table(spark, "country string, category string, num_categories bigint", [("US", "A", 1)])
+    )
     assert counted == [2, 1]

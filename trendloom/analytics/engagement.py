@@ -74,8 +74,8 @@ def category_cube(snapshots: DataFrame) -> DataFrame:
 def views_correlation(snapshots: DataFrame) -> DataFrame:
     """Per country, the Pearson and the exact Spearman correlation of views and rate."""
     # Equal points become one with a weight, so that a common point is joined to its ranks only once.
-    points = checkpoint(present(snapshots, "rate").groupBy("country", "views", "rate").agg(F.count("*").alias("weight")))
-    ranked = points
+    equal_points = present(snapshots, "rate").groupBy("country", "views", "rate")
+    ranked = points = checkpoint(equal_points.agg(F.count("*").alias("weight")))
     for variable, other in (("views", "rate"), ("rate", "views")):
         ranked = lookup_join(ranked, _mean_ranks(points, variable), ["country", variable], spread_by=other)
     ranked = checkpoint(ranked)

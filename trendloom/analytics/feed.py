@@ -21,7 +21,7 @@ def newest_readings(readings: DataFrame, *values: str) -> DataFrame:
 
 
 def arrival_period(updates: DataFrame, periods: int) -> Column:
-    """The number, from 0, of the period in which a reading was received, when the feed's span is cut into equal ones."""
+    """The number, from 0, of the period in which a reading was received, of equal periods over the feed's span."""
     if periods < 1:
         raise ValueError(f"the feed needs at least one period, not {periods}")
     received = F.unix_seconds("received_at")

@@ -39,7 +39,8 @@ def distinct_reach(snapshots: DataFrame) -> DataFrame:
         F.sum("row_count").alias("row_count"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
     )
-    return totals.where("row_count > 0 OR level = 'all'").select("level", "country", "month_start", "row_count", *counted)
+    totals = totals.where("row_count > 0 OR level = 'all'")
+    return totals.select("level", "country", "month_start", "row_count", *counted)
 
 
 def _hll_sketch(text: Column) -> Column:

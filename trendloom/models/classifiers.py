@@ -39,7 +39,9 @@ def predict_sentiment(snapshots: DataFrame, hand_labels: DataFrame, cutoff: date
         .groupBy("video_id")
         .agg(is_early(cutoff).alias("is_early"))
         .join(hand_labels.groupBy("video_id").agg(agreed.alias("label")), "video_id", "left")
-        .select("video_id", "label", (F.col("is_early").eqNullSafe(True) & F.col("label").isNotNull()).alias("is_training"))
+        .select(
+            "video_id", "label", (F.col("is_early").eqNullSafe(True) & F.col("label").isNotNull()).alias("is_training")
+        )
     )
     terms = checkpoint(video_terms(snapshots, "title", "description"))
     model = NaiveBayes.train(terms, videos.where("is_training").select("video_id", "label"))

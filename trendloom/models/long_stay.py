@@ -20,7 +20,7 @@ _LOG_LIMIT = 30.0
 
 
 def predict_long_stay(snapshots: DataFrame, cutoff: date = DEFAULT_CUTOFF, days: int = LONG_STAY_DAYS) -> DataFrame:
-    """Each country and video first listed from `cutoff` on: whether it reached `days` days, and the chance it was given.
+    """Each country and video first listed from `cutoff` on: whether it reached `days` days, and its predicted chance.
 
     A logistic regression on the earlier cases sees the country and the first day's category, views and rate.
     """

@@ -34,7 +34,9 @@ class NaiveBayes:
         # Every window here holds at most one row per label.
         everything, same_term = Window.partitionBy(), Window.partitionBy("term")
         videos, prior = F.col("count"), F.col("prior")
-        shares = labels.groupBy("label").count().select("label", (videos / F.sum(videos).over(everything)).alias("prior"))
+        shares = labels.groupBy("label").count().select(
+            "label", (videos / F.sum(videos).over(everything)).alias("prior")
+        )
         priors = join_side(shares)
         counts = terms.join(labels.hint("merge"), "video_id").groupBy("term", "label").count().join(priors, "label")
         weights = (

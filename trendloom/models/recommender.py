@@ -47,7 +47,9 @@ def _crossover(appearances: DataFrame) -> DataFrame:
 
     The lists and windows hold one entry per country or pair of countries.
     """
-    spreads = appearances.groupBy("channel_title", "video_id").agg(F.sort_array(F.collect_list("source")).alias("spread"))
+    spreads = appearances.groupBy("channel_title", "video_id").agg(
+        F.sort_array(F.collect_list("source")).alias("spread")
+    )
     shared = (
         spreads.groupBy("spread")
         .count()

@@ -106,7 +106,9 @@ def _fit(uses: DataFrame, guess: DataFrame, topics: int, passes: int) -> DataFra
         return materialize(rows.groupBy("is_term", "key").agg(*(F.expr(f"sum(scale * {n}) AS {n}") for n in names)))
 
     # A slight pseudo-random leaning tells apart the topics that the guess does not.
-    guessed = [f"coalesce(odds[{topic}], 0) + IF(pmod(term, {topics}) = {topic}, 0.012D, 0.01D)" for topic in range(topics)]
+    guessed = [
+        f"coalesce(odds[{topic}], 0) + IF(pmod(term, {topics}) = {topic}, 0.012D, 0.01D)" for topic in range(topics)
+    ]
     model = summed(uses.join(guess, "term", "left"), guessed)
     for _ in range(passes):
         sums = (f"sum(IF(is_term, {name} + {TERM_PRIOR}, 0))" for name in names)
@@ -130,4 +132,5 @@ def _typical_terms(model: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .withColumn("score", F.expr("round(weight * weight / total, 6)"))
     )
     leading = top_n(weights, ["topic"], largest_first("score", "term"), TOP_TERMS)
-    return leading.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("top_terms"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))
+    return leading.groupBy("topic").agg(in_order["term"].alias("top_terms"))

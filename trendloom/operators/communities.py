@@ -86,7 +86,8 @@ def _settle(level: _Level, alone: DataFrame, tolerance: float, seeds: Iterator[i
     share, failures = 1.0, 0
     while best.promise >= tolerance and failures < _PATIENCE:
         seed = next(seeds)
-        moves = f"xxhash64({seed}, best) < xxhash64({seed}, home) AND pmod(xxhash64(node, {seed}), 1024) < {1024 * share}"
+        is_drawn = f"pmod(xxhash64(node, {seed}), 1024) < {1024 * share}"
+        moves = f"xxhash64({seed}, best) < xxhash64({seed}, home) AND {is_drawn}"
         tried = _assess(level, best.choices.selectExpr("node", "strength", f"IF({moves}, best, home) AS community"))
         if tried.modularity > best.modularity:
             best, share, failures = tried, min(1.0, 2 * share), 0

@@ -20,7 +20,7 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` with an edge (a, b) to another: its `component`, named by the smallest node, and that one's `size`."""
+    """For each `node` with an edge (a, b) to another: its `component`, named by the smallest node, and its `size`."""
     merges = []
     edges = _simplified(edges)
     while not merges or not edges.isEmpty():

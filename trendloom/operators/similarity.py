@@ -16,7 +16,9 @@ from trendloom.workspace import checkpoint
 MAX_PACKED_ITEMS = 4_096
 
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, max_packed: int = MAX_PACKED_ITEMS) -> DataFrame:
+def similar_sets(
+    members: DataFrame, threshold: float, min_size: int = 1, max_packed: int = MAX_PACKED_ITEMS
+) -> DataFrame:
     """The pairs (a, b, shared, jaccard), a before b, of sets with `min_size` items and an index of `threshold` or more.
 
     `members` holds distinct (set_id, item). Sets of up to `max_packed` items are compared as arrays; larger ones

@@ -103,7 +103,8 @@ class KeyedTable:
 
     def superseded_paths(self) -> list[str]:
         """The folders that neither a read nor a restart needs any more, including those of stopped runs."""
-        writes = [name for name in self._folder.subfolders() if name.startswith("rows-")] if self._folder.exists() else []
+        names = self._folder.subfolders() if self._folder.exists() else []
+        writes = [name for name in names if name.startswith("rows-")]
         stored = {folder for write in writes for folder in self._bucket_folders(write).values()}
         return [f"{self._folder.path}/{folder}" for folder in sorted(stored - self._needed())]
 
