@@ -126,8 +126,8 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 def _train_dictionaries(labelled: DataFrame, window_words: int, telling_words: int) -> list[DictionaryPair]:
     """A pair of dictionaries trained without each fold in turn, and last one trained on all of them."""
     buckets = FOLDS * max(1, ceil(labelled.count() / (FOLDS * _BUCKET_DOCS)))
-    bucketed = labelled.repartitionById(buckets, F.pmod("draw", F.lit(buckets)).cast("int"))
-    uses = bucketed.mapInArrow(_count_uses, "word bigint, uses bigint, toxic boolean, fold bigint")
+    bucketed = labelled.withColumn("bucket", F.pmod("draw", F.lit(buckets))).groupBy("bucket")
+    uses = bucketed.applyInArrow(_count_uses, "word bigint, uses bigint, toxic boolean, fold bigint")
 
     def total(of_class: Column) -> Column:
         folds = range(FOLDS + 1)
@@ -160,22 +160,20 @@ def _train_dictionaries(labelled: DataFrame, window_words: int, telling_words: i
     return [DictionaryPair(content(out, False), content(out, True), window_words) for out in range(FOLDS + 1)]
 
 
-def _count_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_uses(bucket: pa.Table) -> pa.Table:
     """Per class and word of one bucket, in how many distinct surroundings it stands.
 
-    Near copies and repeated passages thus count once per bucket, and cannot make common words look telling.
+    A bucket is a random couple of thousand documents of one fold. Near copies and repeated passages count once in
+    it, and so cannot make common words look telling.
     """
-    seen = {}
-    for batch in batches:
-        for toxic in (False, True):
-            texts = batch["text"].filter(pc.equal(batch["toxic"], toxic))
-            for part in slices(texts):
-                seen.setdefault((toxic, batch["fold"][0].as_py()), []).append(_words_in_context(texts[part]))
-    for (toxic, fold), parts in seen.items():
-        words, contexts = np.concatenate(parts, axis=1)
+    counted = []
+    for toxic in pc.unique(bucket["toxic"]).to_pylist():
+        chunks = bucket["text"].filter(pc.equal(bucket["toxic"], toxic)).chunks
+        words, contexts = np.hstack([_words_in_context(texts[part]) for texts in chunks for part in slices(texts)])
         words, uses = np.unique(words[np.unique(contexts, return_index=True)[1]], return_counts=True)
-        labels = {"toxic": np.full(len(words), toxic), "fold": np.full(len(words), fold)}
-        yield pa.record_batch({"word": words.view(np.int64), "uses": uses} | labels)
+        labels = {"toxic": np.full(len(words), toxic), "fold": np.full(len(words), bucket["fold"][0].as_py())}
+        counted.append(pa.table({"word": words.view(np.int64), "uses": uses} | labels))
+    return pa.concat_tables(counted)
 
 
 def _words_in_context(texts: pa.Array) -> np.ndarray:
