@@ -43,7 +43,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         assert set(rows_of(docs, "doc_id")) == set(zip(texts))
 
     decoded = docs.select("doc_id", bpe.decode("ids", queries.byte_vocabulary()).cast("string"))
-    assert rows_of(decoded) == sorted((texts | {1_005: f"{before_secret} [REDACTED]", 1_006: ""}).items())
+    texts |= {1_005: f"{before_secret} password = [REDACTED]", 1_006: ""}
+    assert rows_of(decoded) == sorted(texts.items())
 
 
 def test_empty_tables_give_no_documents(spark, tmp_path):
