@@ -51,6 +51,12 @@ def test_toxic_texts_go_and_the_others_stay_as_they_are(spark, model):
     assert rows_of(drop_toxic(documents(spark, []), model)) == []
 
 
+def test_unseen_forms_of_known_insults_count(spark, model):
+    inflected = " ".join(word + "ish" if word in INSULTS else word for word in insulting(907).split())
+    harmless = " ".join(word + "ish" for word in prose(908, 90).split())
+    assert rows_of(drop_toxic(documents(spark, [(1, inflected), (2, harmless)]), model)) == [(2, harmless)]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untrained = train_toxicity_model(table(spark, EXAMPLES, []))
     assert drop_toxic(documents(spark, [(1, insulting(1)), (2, None)]), untrained).count() == 2

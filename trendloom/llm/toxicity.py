@@ -1,8 +1,9 @@
 """Toxicity by compression distance: does a text compress better with a toxic or with an ordinary dictionary?
 
-Texts are compressed as sequences of 8-byte word hashes, so that only whole words match. Toxic documents are
-mostly ordinary words, and dictionaries trained on them as they are hardly differ. Each zstandard dictionary is
-therefore made of the words that are telling of its class, followed by the most common words of all.
+Each word is compressed as two terms, the 8-byte hashes of its stem and of itself, so that chance runs of letters do
+not match while an unseen form of a known word does. Toxic documents are mostly ordinary words, and dictionaries
+trained on them as they are hardly differ. Each zstandard dictionary is therefore made of the terms that are telling
+of its class, followed by the most common terms of all.
 
 A window's saving is its compressed length under the ordinary dictionary minus that under the toxic one. A text's
 evidence is the greatest total by which consecutive windows exceed a threshold, so one toxic passage counts however
@@ -29,10 +30,10 @@ from trendloom.operators.joins import lookup_join
 from trendloom.workspace import checkpoint_with_totals, materialize
 
 WINDOW_WORDS = 64
-TELLING_WORDS = 8_192
-COMMON_WORDS = 128
+TELLING_TERMS = 8_192
+COMMON_TERMS = 128
 FOLDS = 4
-# A word is telling of a class if it is this many times as frequent there, in more uses than chance would explain.
+# A term is telling of a class if it is this many times as frequent there, in more uses than chance would explain.
 TELLING_RATIO = 20
 TELLING_CHANCE = 0.005
 # The savings, in bytes per window, among which calibration chooses the threshold.
@@ -40,10 +41,10 @@ WINDOW_THRESHOLDS = (1.0, 1.5, 2.0, 3.0, 5.0, 8.0, 13.0, 21.0)
 REJECT_SCORE = 0.3
 
 _LEVEL = 5
-_WORD_BYTES = 8
+_WORD_BYTES = 16
 # zstandard finds no match at either end of a dictionary, and stores a window as it is unless it saves some bytes.
 _DICTIONARY_MARGIN, _WINDOW_FILLER = b"\x01" * 8, bytes(48)
-_BUCKET_DOCS = 2_000
+_BUCKET_BYTES = 8 << 20
 _MOST_EVIDENCE = 255.0
 # Without labelled rows the curve stays at these weights, which call nothing toxic.
 _PRIOR_WEIGHTS, _PRIOR_STRENGTH = (-3.0, 0.0), 0.1
@@ -94,17 +95,17 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    examples: DataFrame, window_words: int = WINDOW_WORDS, telling_words: int = TELLING_WORDS
+    examples: DataFrame, window_words: int = WINDOW_WORDS, telling_terms: int = TELLING_TERMS
 ) -> ToxicityModel:
     """Train and calibrate on all rows (doc_id, text, toxic), where `toxic` is 0 or 1.
 
     doc_id only deals the rows into folds, and may be null or repeated. Copies of a text under other ids count once
     per label. Rows without a label are skipped, null texts are empty, and other columns are ignored. Only the
-    `telling_words` most used telling words and a small histogram are collected. With no rows the model calls
+    `telling_terms` most used telling terms and a small histogram are collected. With no rows the model calls
     nothing toxic, and with one class it predicts that class.
     """
     labelled = _without_copies(examples).withColumn("fold", F.pmod("draw", F.lit(FOLDS)))
-    *without_fold, of_all = _train_dictionaries(labelled, window_words, telling_words)
+    *without_fold, of_all = _train_dictionaries(labelled, window_words, telling_terms)
     return ToxicityModel(of_all, *_calibrate(labelled, without_fold))
 
 
@@ -114,32 +115,33 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_score: float = REJE
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """The labelled (text, toxic) with a pseudo-random `draw`. Only hashes are grouped to find the copies."""
+    """The labelled (text, bytes, toxic) with a pseudo-random `draw`. Only hashes are grouped to find the copies."""
     toxic = F.col("toxic").cast("boolean")
     hashes = [F.xxhash64("doc_id", "text").alias("draw"), F.xxhash64(toxic, "text").alias("content")]
-    labelled = materialize(examples.where(toxic.isNotNull()).select("text", toxic, *hashes))
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + _WORD_BYTES).alias("bytes")
+    labelled = materialize(examples.where(toxic.isNotNull()).select("text", size, toxic, *hashes))
     copied = labelled.groupBy("content").agg(F.min("draw").alias("kept"), F.count("*").alias("copies"))
     marked = lookup_join(labelled, copied.where("copies > 1"), "content", "draw")
-    return marked.where("kept IS NULL OR draw = kept").select("text", "toxic", "draw")
+    return marked.where("kept IS NULL OR draw = kept").select("text", "bytes", "toxic", "draw")
 
 
-def _train_dictionaries(labelled: DataFrame, window_words: int, telling_words: int) -> list[DictionaryPair]:
+def _train_dictionaries(labelled: DataFrame, window_words: int, telling_terms: int) -> list[DictionaryPair]:
     """A pair of dictionaries trained without each fold in turn, and last one trained on all of them."""
-    buckets = FOLDS * max(1, ceil(labelled.count() / (FOLDS * _BUCKET_DOCS)))
+    buckets = FOLDS * ceil((labelled.agg(F.sum("bytes")).first()[0] or 1) / (FOLDS * _BUCKET_BYTES))
     bucketed = labelled.withColumn("bucket", F.pmod("draw", F.lit(buckets))).groupBy("bucket")
-    uses = bucketed.applyInArrow(_count_uses, "word bigint, uses bigint, toxic boolean, fold bigint")
+    uses = bucketed.applyInArrow(_count_uses, "term bigint, uses bigint, toxic boolean, fold bigint")
 
     def total(of_class: Column) -> Column:
         folds = range(FOLDS + 1)
         return F.array(*(F.sum(F.when(of_class & (F.col("fold") != out), F.col("uses")).otherwise(0)) for out in folds))
 
-    words = uses.groupBy("word").agg(
+    terms = uses.groupBy("term").agg(
         F.sum("uses").alias("uses"),
         total(F.col("toxic")).alias("in_toxic"),
         total(~F.col("toxic")).alias("in_ordinary"),
     )
-    words, (all_uses, toxic_uses) = checkpoint_with_totals(
-        words.where("uses > 1"), F.sum("uses"), F.sum(F.col("in_toxic")[FOLDS])
+    terms, (all_uses, toxic_uses) = checkpoint_with_totals(
+        terms.where("uses > 1"), F.sum("uses"), F.sum(F.col("in_toxic")[FOLDS])
     )
     toxic_share = ((toxic_uses or 0) + 1) / ((all_uses or 0) + 2)
 
@@ -147,42 +149,43 @@ def _train_dictionaries(labelled: DataFrame, window_words: int, telling_words: i
         is_toxic = _is_telling(in_toxic, in_ordinary, toxic_share)
         return F.when(is_toxic, True).when(_is_telling(in_ordinary, in_toxic, 1 - toxic_share), False)
 
-    judged = words.select("word", "uses", F.zip_with("in_toxic", "in_ordinary", verdict).alias("verdicts"))
+    judged = terms.select("term", "uses", F.zip_with("in_toxic", "in_ordinary", verdict).alias("verdicts"))
     ever_telling = F.exists("verdicts", lambda value: value.isNotNull())
-    telling = judged.where(ever_telling).orderBy(F.desc("uses"), "word").limit(telling_words).collect()
-    common = judged.where(~ever_telling).orderBy(F.desc("uses"), "word").limit(COMMON_WORDS).collect()
+    telling = judged.where(ever_telling).orderBy(F.desc("uses"), "term").limit(telling_terms).collect()
+    common = judged.where(~ever_telling).orderBy(F.desc("uses"), "term").limit(COMMON_TERMS).collect()
 
     def content(out: int, toxic: bool) -> bytes:
-        # Matches near the end of a dictionary are the cheapest, so the most used words come last.
-        chosen = [row.word for row in (*common, *(row for row in telling if row.verdicts[out] is toxic))]
+        # Matches near the end of a dictionary are the cheapest, so the most used terms come last.
+        chosen = [row.term for row in (*common, *(row for row in telling if row.verdicts[out] is toxic))]
         return _DICTIONARY_MARGIN + np.array(chosen[::-1], "<i8").tobytes() + _DICTIONARY_MARGIN
 
     return [DictionaryPair(content(out, False), content(out, True), window_words) for out in range(FOLDS + 1)]
 
 
 def _count_uses(bucket: pa.Table) -> pa.Table:
-    """Per class and word of one bucket, in how many distinct surroundings it stands.
+    """Per class and term of one bucket, in how many distinct surroundings it stands.
 
-    A bucket is a random couple of thousand documents of one fold. Near copies and repeated passages count once in
-    it, and so cannot make common words look telling.
+    A bucket is some megabytes of random documents of one fold. Near copies and repeated passages count once in it,
+    and so cannot make common words look telling.
     """
     counted = []
     for toxic in pc.unique(bucket["toxic"]).to_pylist():
         chunks = bucket["text"].filter(pc.equal(bucket["toxic"], toxic)).chunks
-        words, contexts = np.hstack([_words_in_context(texts[part]) for texts in chunks for part in slices(texts)])
-        words, uses = np.unique(words[np.unique(contexts, return_index=True)[1]], return_counts=True)
-        labels = {"toxic": np.full(len(words), toxic), "fold": np.full(len(words), bucket["fold"][0].as_py())}
-        counted.append(pa.table({"word": words.view(np.int64), "uses": uses} | labels))
+        rows = np.vstack([_words_in_context(texts[part]) for texts in chunks for part in slices(texts)])
+        terms, uses = np.unique(rows[np.unique(rows[:, 2], return_index=True)[1], :2], return_counts=True)
+        labels = {"toxic": np.full(len(terms), toxic), "fold": np.full(len(terms), bucket["fold"][0].as_py())}
+        counted.append(pa.table({"term": terms.view(np.int64), "uses": uses} | labels))
     return pa.concat_tables(counted)
 
 
 def _words_in_context(texts: pa.Array) -> np.ndarray:
-    """Two rows: the hash of every word, and one of the word together with its neighbours in the same text."""
-    words, offsets = FoldedTexts(strings_of(texts)).word_hashes()
+    """A row for every word: its two terms, and a hash of the word together with its neighbours in the same text."""
+    terms, offsets = FoldedTexts(strings_of(texts)).word_hashes()
+    words = terms[:, 1]
     opens_text = np.isin(np.arange(len(words)), offsets)
     before = np.where(opens_text, 0, np.roll(words, 1))
     after = np.roll(np.where(opens_text, 0, words), -1)
-    return np.stack([words, scrambled(scrambled(before) + words) + after])
+    return np.column_stack([terms, scrambled(scrambled(before) + words) + after])
 
 
 def _is_telling(own: Column, other: Column, own_share: float) -> Column:

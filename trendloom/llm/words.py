@@ -7,6 +7,8 @@ import numpy as np
 from trendloom.llm.batches import offsets_of
 
 SPACE = ord(" ")
+# Cutting words off after five letters is a stemmer that needs no knowledge of the language.
+STEM_LETTERS = 5
 
 # Letters, marks and digits make up words. The last entry, an ideograph, stands for all higher code points.
 _IN_WORD = np.array([unicodedata.category(chr(code))[0] in "LMN" for code in range(0x20001)])
@@ -45,12 +47,16 @@ class FoldedTexts:
         return int(span[0]), min(int(span[1]) + 1, len(text))
 
     def word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """A 64-bit hash of every word, and the offsets at which each text's words begin."""
+        """A row for every word, with 64-bit hashes of its stem and of itself, and the rows at which each text begins."""
         bounds = np.concatenate([[0], np.flatnonzero(self.codes == SPACE) + 1])
         starts, lengths = bounds[:-1], np.diff(bounds)
         powers = np.cumprod(np.full(lengths.max(initial=0), _MULTIPLIER))
-        terms = self.codes * powers[np.arange(len(self.codes)) - np.repeat(starts, lengths)]
-        return scrambled(np.add.reduceat(terms, starts)), np.searchsorted(bounds, self.offsets)
+        places = np.arange(len(self.codes)) - np.repeat(starts, lengths)
+        letters = self.codes * powers[places]
+        # Inverted, so that a short word differs from its stem.
+        stems = ~np.add.reduceat(letters * (places < STEM_LETTERS), starts)
+        hashes = np.stack([stems, np.add.reduceat(letters, starts)], axis=1)
+        return scrambled(hashes), np.searchsorted(bounds, self.offsets)
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
