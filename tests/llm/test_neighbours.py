@@ -8,7 +8,8 @@ import pytest
 from tests.llm.support import sample_rows, with_clashing
 from tests.support import rows_of, table
 from trendloom.llm import queries
-from trendloom.llm.neighbours import Forest, ForestSettings, nearest_neighbours
+from trendloom.llm.neighbours import Cells, nearest_neighbours
+from trendloom.llm.projection_trees import Forest, ForestSettings
 
 VECTORS = "vec_id bigint, embedding array<float>"
 
@@ -45,12 +46,48 @@ def test_data_with_structure_needs_only_a_small_share_of_the_points():
     assert hits >= 0.9 * 10 * len(asked)
 
 
+def recall_and_visits(spark, points, settings):
+    """The share of true neighbours that every fiftieth point finds, and the share of the cells that it visits."""
+    vectors = table(spark, VECTORS, enumerate(points.tolist()))
+    asked = vectors.where("vec_id % 50 = 0")
+    true = {
+        (query, other)
+        for query in range(0, len(points), 50)
+        for other in np.argsort(np.linalg.norm(points - points[query], axis=1))[1:11].tolist()
+    }
+    found = rows_of(nearest_neighbours(vectors, asked, 10, settings), "query_id", "vec_id")
+    cells = Cells(vectors, 10, settings)
+    visits = [len(route) for route, in asked.select(cells.route("embedding")).collect()]
+    assert len(found) == len(true)
+    return len(true.intersection(found)) / len(true), np.mean(visits) / cells.count
+
+
+def test_a_query_visits_few_cells_if_the_vectors_have_structure(spark):
+    draw = np.random.default_rng(2)
+    points = draw.normal(size=(12_000, 3)) @ draw.normal(size=(3, 16))
+    recall, visits = recall_and_visits(spark, points, ForestSettings(min_cells=64, sample_values=16 * 3_000))
+    assert recall >= 0.93 and visits < 0.15
+
+
+def test_a_query_visits_as_many_cells_as_it_takes_if_they_have_none(spark):
+    points = np.random.default_rng(3).normal(size=(4_000, 48))
+    recall, visits = recall_and_visits(spark, points, ForestSettings(min_cells=16, sample_values=48 * 500))
+    assert recall >= 0.93 and visits > 0.5
+
+
+def test_a_length_that_the_sample_lacks_is_searched_all_the_same(spark):
+    common = np.random.default_rng(4).normal(size=(1_000, 2)).tolist()
+    vectors = table(spark, VECTORS, [*enumerate(common), (-1, [1.0]), (-2, [3.0])])
+    found = nearest_neighbours(vectors, vectors.where("vec_id = -1"), settings=ForestSettings(sample_values=20))
+    assert rows_of(found) == [(-1, 1, -2, 2.0)]
+
+
 def test_ties_among_many_copies_go_to_the_smaller_id(spark):
     others = np.random.default_rng(1).normal(size=(2_000, 4)).tolist()
     vectors = table(
         spark, VECTORS, [*((copy, [1.0, 2.0, 3.0, 4.0]) for copy in range(1_000)), *enumerate(others, 1_000)]
     )
-    found = nearest_neighbours(vectors, vectors.where("vec_id = 1"), k=3)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 1"), k=3, settings=ForestSettings(shard_values=1_500))
     assert rows_of(found) == [(1, 1, 0, 0.0), (1, 2, 2, 0.0), (1, 3, 3, 0.0)]
 
 

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
 
@@ -31,7 +32,7 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
 
 
 def sliced_udf(
-    transform: Callable[[pa.Array], pa.Array], return_type: str, limit: int = SLICE_BYTES
+    transform: Callable[[pa.Array], pa.Array], return_type: DataType | str, limit: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """Make a column function of `transform`, which gets the values in `slices` and returns one result for each."""
 

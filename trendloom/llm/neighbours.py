@@ -1,108 +1,77 @@
-"""Approximate nearest neighbours from forests of random-projection trees.
+"""Approximate nearest neighbours from forests of random-projection trees, on two levels.
 
-The vectors are dealt by id into shards of bounded size, so no crowd of equal vectors lands in one task. Each task
-grows a forest over all vectors of its shard, and the queries then stream past it in blocks. A query walks all trees
-through one priority queue, the vectors in the leaves it reaches are ranked by their exact distance, and Spark
-merges the shards' best.
+One tree, fitted to a bounded sample, cuts the space into cells, and every vector is stored in its cell. A cell is
+dealt by id into shards of bounded size, so no crowd of equal vectors lands in one task. Each task grows a forest
+over all vectors of its shard. A query is sent only to the cells near it. In each of their shards it walks all trees
+through one priority queue, the vectors in the leaves it reaches are ranked by their exact distance, and Spark merges
+the shards' best.
 
-How many leaves a query needs depends on the data. Each shard measures it: it searches for some of its own vectors
-by brute force, and takes the number of leaves that finds the wanted share of their true neighbours.
+How many cells and leaves a query needs depends on the data, so both levels measure it against brute force. Vectors
+with structure need few of each; vectors without any get as many as it takes.
 """
 
-import heapq
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby, islice, pairwise
+from itertools import groupby, pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from trendloom.llm.batches import offsets_of, sliced_udf
+from trendloom.llm.projection_trees import Forest, ForestSettings, Router
 from trendloom.operators.ranking import top_n
+from trendloom.workspace import materialize
 
 NEIGHBOURS = 10
 
+_SAMPLED_PER_CELL = 256
+_DRAWS = 1 << 40
 _QUERY_BLOCK = 1_024
 _FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """`shard_values` bounds a shard's vector components, and `probes` of its vectors are used to measure recall."""
+class Cells:
+    """The routing of the `stored` (vec_id, embedding), as column functions. Only its bounded sample is collected.
 
-    trees: int = 12
-    leaf_size: int = 32
-    recall: float = 0.96
-    probes: int = 64
-    shard_values: int = 1 << 22
-    min_shards: int = 8
-    seed: int = 0
+    Each length of vector has its own router. A length that is too rare to be in the sample has cell 0 alone.
+    """
 
+    def __init__(self, stored: DataFrame, k: int, settings: ForestSettings):
+        size = F.size("embedding")
+        rows, values, longest = (figure or 1 for figure in stored.agg(F.count("*"), F.sum(size), F.max(size)).first())
+        cells = max(settings.min_cells, ceil(values / settings.shard_values))
+        wanted = min(rows, cells * _SAMPLED_PER_CELL, ceil(settings.sample_values / longest))
+        draw = F.pmod(F.xxhash64("vec_id", F.lit(settings.seed)), F.lit(_DRAWS))
+        drawn = stored.where(draw < 2 * _DRAWS * wanted // rows).groupBy("vec_id").agg(F.min("embedding"))
+        samples = defaultdict(list)
+        for chunk in drawn.orderBy(draw, "vec_id").limit(wanted).toArrow().column(1).chunks:
+            for vector in _vectors(chunk):
+                samples[len(vector)].append(vector)
+        routers = {length: Router(np.array(own), wanted / rows, cells, k, settings) for length, own in samples.items()}
+        self.count = max((router.cells for router in routers.values()), default=1)
+        self._routers = stored.sparkSession.sparkContext.broadcast(routers)
 
-class Forest:
-    """Balanced trees over distinct points. Each node cuts its points in half across the line through two of them.
+    def home(self, embedding: Column | str) -> Column:
+        """The cell in which a vector is stored."""
+        return self._asking(Router.home, 0, pa.int32())(embedding)
 
-    A tree is an order of the points; node 1 holds them all, and nodes 2n and 2n + 1 are the halves of node n.
-    """
+    def route(self, embedding: Column | str) -> Column:
+        """The cells in which a query searches."""
+        return self._asking(Router.route, [0], pa.list_(pa.int32()))(embedding)
+
+    def _asking(self, question: Callable, otherwise, kind: pa.DataType) -> Callable[[Column | str], Column]:
+        shared = self._routers
+
+        def answer(vector: np.ndarray):
+            router = shared.value.get(len(vector))
+            return question(router, vector) if router else otherwise
 
-    def __init__(self, points: np.ndarray, settings: ForestSettings):
-        self._points = points
-        self._random = np.random.default_rng(settings.seed)
-        self._first_leaf = 1 << (ceil(len(points) / max(2, settings.leaf_size)) - 1).bit_length()
-        self._orders = np.tile(np.arange(len(points)), (settings.trees, 1))
-        self._cuts = [{node: self._cut(order, node) for node in range(1, self._first_leaf)} for order in self._orders]
-
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The leaves of all trees, ordered by the squared distances of the cuts that lie between them and the query."""
-        queue = [(0.0, tree, 1) for tree in range(len(self._orders))]
-        while queue:
-            cost, tree, node = heapq.heappop(queue)
-            while node < self._first_leaf:
-                normal, offset = self._cuts[tree][node]
-                margin = float(normal.dot(query)) - offset
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield self._orders[tree, self._span(node)]
-
-    def nearest(self, query: np.ndarray, leaves: int) -> Iterator[tuple[float, int]]:
-        """The (exact distance, point) of all points in the query's first `leaves`, nearest first."""
-        reached = np.zeros(len(self._points), bool)
-        reached[np.concatenate(list(islice(self.leaves(query), leaves)))] = True
-        points = np.flatnonzero(reached)
-        distances = _distances(self._points[points], query)
-        return ((float(distances[place]), points[place]) for place in np.argsort(distances))
-
-    def leaves_needed(self, k: int, recall: float, probes: int) -> int:
-        """The number of leaves within which some of the points find this share of their `k` true neighbours."""
-        steps = []
-        for probe in self._random.permutation(len(self._points))[:probes]:
-            missing = set(np.argsort(_distances(self._points, self._points[probe]))[1 : k + 1].tolist())
-            for step, leaf in enumerate(self.leaves(self._points[probe]), start=1):
-                found = missing.intersection(leaf.tolist())
-                steps += [step] * len(found)
-                missing -= found
-                if not missing:
-                    break
-        return max(len(self._orders), ceil(np.quantile(steps or [0], recall)))
-
-    def _span(self, node: int) -> slice:
-        level = node.bit_length() - 1
-        place = node - (1 << level)
-        return slice(place * len(self._points) >> level, (place + 1) * len(self._points) >> level)
-
-    def _cut(self, order: np.ndarray, node: int) -> tuple[np.ndarray, float]:
-        """Sort a node's points along a random direction; return it and the offset between the halves."""
-        span = self._span(node)
-        members = self._random.permutation(order[span])
-        normal = self._points[members[0]] - self._points[members[-1]]
-        normal /= np.linalg.norm(normal) or 1.0
-        heights = self._points[members] @ normal
-        ascending, middle = np.argsort(heights), self._span(2 * node).stop - span.start
-        order[span] = members[ascending]
-        return normal, float(heights[ascending[middle - 1]] + heights[ascending[middle]]) / 2
+        return sliced_udf(lambda lists: pa.array(map(answer, _vectors(lists)), kind), from_arrow_type(kind))
 
 
 class _Shard:
@@ -140,21 +109,28 @@ def nearest_neighbours(
     found once, by its nearest vector, and asks once, by its least.
     """
     stored = _usable(vectors)
+    cells = Cells(stored, k, settings)
+    stored = materialize(stored.withColumn("cell", cells.home("embedding")))
     asked = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    values = stored.agg(F.sum(F.size("embedding"))).first()[0] or 0
-    shards = max(settings.min_shards, ceil(values / settings.shard_values))
+    asked = asked.withColumn("route", cells.route("embedding")).withColumn("cell", F.explode("route"))
+
+    offsets = _shard_offsets(stored, cells.count, settings.shard_values)
+    first, stop = (F.get(F.lit(offsets), F.col("cell") + step) for step in (0, 1))
 
     def dealt(rows: DataFrame, shard: Column, is_query: bool) -> DataFrame:
         # Sorted by `phase`, the vectors of each length come just before the queries of that length.
-        return rows.select("*", (2 * F.size("embedding") + int(is_query)).alias("phase"), shard.alias("shard"))
+        phase = 2 * F.size("embedding") + int(is_query)
+        return rows.select("vec_id", "embedding", phase.alias("phase"), shard.alias("shard"))
 
     found = (
-        dealt(stored, F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"), False)
-        .union(dealt(asked, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), True))
-        .repartitionById(shards, F.col("shard"))
+        dealt(stored, (first + F.pmod(F.xxhash64("vec_id"), stop - first)).cast("int"), False)
+        .union(dealt(asked, F.explode(F.sequence(first, stop - 1)), True))
+        .repartitionById(offsets[-1], F.col("shard"))
         .sortWithinPartitions("phase")
-        .mapInArrow(partial(_search_shard, k=k, settings=settings), "query_id bigint, vec_id bigint, score double")
+        .mapInArrow(partial(_search_shard, k=k, settings=settings), from_arrow_schema(_FOUND_SCHEMA))
     )
+    # The vectors of a repeated id may lie in several cells. One shuffle serves both steps.
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     best = top_n(found, ["query_id"], [F.col("score"), F.col("vec_id")], k)
     return best.select("query_id", "rank", "vec_id", "score")
 
@@ -165,6 +141,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("vec_id").cast("bigint"), "embedding").dropna().where(is_finite & is_not_zero)
 
 
+def _shard_offsets(stored: DataFrame, cells: int, shard_values: int) -> list[int]:
+    """The number of each cell's first shard, and that of all shards. There are fewer cells than sampled vectors."""
+    values = dict(stored.groupBy("cell").agg(F.sum(F.size("embedding"))).collect())
+    return offsets_of([ceil(values.get(cell, 1) / shard_values) for cell in range(cells)]).tolist()
+
+
 def _search_shard(batches: Iterable[pa.RecordBatch], k: int, settings: ForestSettings) -> Iterator[pa.RecordBatch]:
     shard, served_phase = None, None
     for phase, blocks in groupby(_blocks(batches), key=lambda block: block[0]):
@@ -187,6 +169,6 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
             yield int(phases[start]), batch["vec_id"][start:stop].to_numpy(), vectors
 
 
-def _distances(points: np.ndarray, query: np.ndarray) -> np.ndarray:
-    differences = points - query
-    return np.sqrt(np.einsum("ij,ij->i", differences, differences))
+def _vectors(lists: pa.Array) -> list[np.ndarray]:
+    values = lists.flatten().to_numpy().astype(np.float64)
+    return [values[start:stop] for start, stop in pairwise(offsets_of(lists.value_lengths().to_numpy()).tolist())]
