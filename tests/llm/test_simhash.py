@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations_with_replacement
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -9,7 +10,7 @@ from xxhash import xxh64_intdigest
 from tests.llm.support import documents, prose, sample_rows, with_clashing, write_corpus
 from tests.support import rows_of, table
 from trendloom.llm import queries
-from trendloom.llm.simhash import drop_near_duplicates, spanning_links
+from trendloom.llm.simhash import cheapest_refinement, covering_grids, drop_near_duplicates, spanning_links
 
 
 def plain_fingerprint(text):
@@ -31,8 +32,20 @@ def close_pairs(prints, distance):
     return [(a, b) for a in prints for b in prints if a < b and ((a ^ b) % 2**64).bit_count() <= distance]
 
 
-@pytest.mark.parametrize("distance", [0, 2, 3, 6])
-def test_the_grids_lose_no_link_and_invent_none(spark, distance):
+@pytest.mark.parametrize("refinement", range(5))
+@pytest.mark.parametrize("distance", range(5))
+def test_some_grid_holds_at_most_one_of_any_steps(distance, refinement):
+    grids = covering_grids(distance, refinement)
+    for steps in combinations_with_replacement(range(32), distance):
+        assert any(sum(axis in grid for axis in steps) <= 1 for grid in grids)
+
+
+def test_more_points_get_finer_grids():
+    assert [cheapest_refinement(points, 3) for points in (0, 10**8, 10**10, 10**12)] == [0, 0, 1, 2]
+
+
+@pytest.mark.parametrize("distance, refinement", [(0, None), (2, None), (3, None), (6, None), (3, 1), (3, 2)])
+def test_the_grids_lose_no_link_and_invent_none(spark, distance, refinement):
     draw = random.Random(distance)
     prints = {0, 2**64 - 1, 2**63}
     for _ in range(150):
@@ -41,7 +54,7 @@ def test_the_grids_lose_no_link_and_invent_none(spark, distance):
             prints.add(value)
             value ^= sum(1 << bit for bit in draw.sample(range(64), draw.randint(max(1, distance - 1), distance + 1)))
     prints = [value - (value >> 63 << 64) for value in prints]
-    edges = rows_of(spanning_links(table(spark, "fingerprint bigint", zip(prints)), distance))
+    edges = rows_of(spanning_links(table(spark, "fingerprint bigint", zip(prints)), distance, refinement=refinement))
     assert classes(prints, edges) == classes(prints, close_pairs(prints, distance))
 
 

@@ -4,13 +4,14 @@ A fingerprint is cut into 32 segments of two bits, and their bit counts are its
 one coordinate by one, so the Manhattan distance of two points never exceeds the Hamming distance of their
 fingerprints. A range join under Manhattan distance therefore misses no link, and an exact check follows it.
 
-The axes are dealt to `max_distance // 2 + 1` grids with cells of size one. Two points within the distance are at
-most one step apart in one of the grids, so each cell is joined with itself and the cells one step below it.
+Each of a few grids has cells of size one over some of the axes. They are chosen so that two points within the
+distance are at most one step apart in one of the grids, so each cell is joined with itself and the cells one step
+below it. Billions of points get more grids of more axes, in which fewer strangers meet; the links are the same.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,11 @@ TILE_BLOCKS = 32
 _AXES = 32
 _LOW_BITS = 0x5555555555555555
 _PAIRS_AT_ONCE = 1 << 20
+_REFINEMENTS = range(4)
+# Roughly how many pairs of points can be compared in the time that it takes to shuffle one row.
+_PAIRS_PER_ROW = 40
+
+Grid = frozenset[int]
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -103,14 +109,19 @@ def drop_near_duplicates(
     return kept if repeated.isEmpty() else kept.union(rows(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
-def spanning_links(points: DataFrame, max_distance: int = MAX_DISTANCE, block_points: int = BLOCK_POINTS) -> DataFrame:
+def spanning_links(
+    points: DataFrame, max_distance: int = MAX_DISTANCE, block_points: int = BLOCK_POINTS, refinement: int | None = None
+) -> DataFrame:
     """Edges (a, b) between distinct values of `fingerprint` that connect just what the links themselves connect.
 
-    Each task reduces the links it finds to a forest, so a dense group never leaves it as all its pairs.
+    Each task reduces the links it finds to a forest, so a dense group never leaves it as all its pairs. The
+    `refinement` of the `covering_grids` changes only the cost, and is by default the cheapest for so many points.
     """
     if not 0 <= max_distance < 64:
         raise ValueError(f"the bit distance lies between 0 and 63, not at {max_distance}")
-    blocks = materialize(_blocks(points, max_distance // 2 + 1, block_points))
+    if refinement is None:
+        refinement = cheapest_refinement(points.count(), max_distance)
+    blocks = materialize(_blocks(points, covering_grids(max_distance, refinement), block_points))
     visits = blocks.select(
         F.explode(_own_and_lower_cells(F.col("cell"))).alias("cell"),
         F.col("cell").alias("guest_cell"),
@@ -122,7 +133,36 @@ def spanning_links(points: DataFrame, max_distance: int = MAX_DISTANCE, block_po
     return meetings.mapInArrow(partial(_link_blocks, max_distance=max_distance), "a bigint, b bigint")
 
 
-def _blocks(points: DataFrame, grids: int, block_points: int) -> DataFrame:
+def covering_grids(max_distance: int, refinement: int) -> list[Grid]:
+    """Sets of axes, one of which holds at most one of any `max_distance` steps.
+
+    Of max_distance // 2 + 1 disjoint groups of axes, one holds at most one step. The axes outside a group are cut
+    into parts, and the group is extended by every choice of `refinement` of them. Such a choice leaves out
+    max_distance - 1 parts, which is enough to leave out all steps but one.
+    """
+    groups, parts = max_distance // 2 + 1, max(0, max_distance - 1) + refinement
+    grids = []
+    for group in range(groups):
+        own = frozenset(range(group, _AXES, groups))
+        others = [axis for axis in range(_AXES) if axis not in own]
+        choices = combinations((others[part::parts] for part in range(parts)), refinement)
+        grids += (own.union(*chosen) for chosen in choices)
+    return list(dict.fromkeys(grids))
+
+
+def cheapest_refinement(points: int, max_distance: int) -> int:
+    """The refinement with the least work: rows that are shuffled, and unrelated points that meet by chance."""
+
+    def work_per_point(refinement: int) -> float:
+        # On one axis, a random count is above zero with chance 3/4; two are equal with 3/8 and one apart with 1/2.
+        axes = np.array([len(grid) for grid in covering_grids(max_distance, refinement)])
+        chance_to_meet = (3 / 8) ** axes + axes / 2 * (3 / 8) ** (axes - 1)
+        return np.sum(_PAIRS_PER_ROW * (1 + 3 / 4 * axes) + points / 2 * chance_to_meet)
+
+    return next((step for step in _REFINEMENTS if work_per_point(step) <= work_per_point(step + 1)), _REFINEMENTS.stop)
+
+
+def _blocks(points: DataFrame, grids: Sequence[Grid], block_points: int) -> DataFrame:
     """The fingerprints in each `cell` of each grid, as lists `points` of bounded length, numbered by `block`."""
     placed = points.select("fingerprint", F.explode(_cells(F.col("fingerprint"), grids)).alias("cell"))
     crowded = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_points).alias("blocks")).where("blocks > 1")
@@ -131,11 +171,11 @@ def _blocks(points: DataFrame, grids: int, block_points: int) -> DataFrame:
     return blocks.agg(F.collect_list("fingerprint").alias("points"))
 
 
-def _cells(bits: Column, grids: int) -> Column:
+def _cells(bits: Column, grids: Sequence[Grid]) -> Column:
     """A point's cell in each grid. A segment holds its count in unary, or the unused code 10 if its axis is foreign."""
     low, high = bits.bitwiseAND(_LOW_BITS), F.shiftrightunsigned(bits, 1).bitwiseAND(_LOW_BITS)
     counts = low.bitwiseOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
-    masks = [sum(0b11 << 2 * axis for axis in range(grid, _AXES, grids)) for grid in range(grids)]
+    masks = [sum(0b11 << 2 * axis for axis in grid) for grid in grids]
     return F.array(*(counts.bitwiseAND(_bigint(mask)).bitwiseOR(_bigint(_LOW_BITS << 1 & ~mask)) for mask in masks))
 
 
