@@ -5,12 +5,13 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_of, table
 from trendloom.operators import joins
 from trendloom.operators.components import connected_components
 from trendloom.operators.cooccurrence import co_occurrences
-from trendloom.operators.ranking import largest_first, row_numbers, top_n
+from trendloom.operators.ranking import largest_first, row_numbers, row_numbers_where, top_n
 from trendloom.operators.similarity import similar_sets
 
 
@@ -35,10 +36,18 @@ def test_ranks_do_not_depend_on_how_the_rows_are_divided(spark, partitions):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         assert dict(rows_of(row_numbers(frame, ["g"], largest_first("score", "n")), "n", "rank")) == expected
+        hits = row_numbers_where(frame, ["g"], largest_first("score", "n"), F.col("n") % 37 == 0)
+        assert dict(rows_of(hits, "n", "rank")) == {n: rank for n, rank in expected.items() if n % 37 == 0}
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_wanted_rows_that_are_equal_each_get_a_rank(spark):
+    frame = table(spark, "score int, name string", [(3, None), (2, "hit"), (2, "hit"), (2, "a"), (1, "hit")])
+    hits = row_numbers_where(frame, [], largest_first("score", "name"), F.col("name") == "hit")
+    assert rows_of(hits) == [(1, "hit", 5), (2, "hit", 3), (2, "hit", 4)]
+
+
 def test_an_empty_top_list_is_refused(spark):
     with pytest.raises(ValueError):
         top_n(spark.range(3), [], largest_first("id"), 0)

@@ -10,7 +10,7 @@ from trendloom.analytics.boards import BOARDS, CATEGORIES, ENGAGEMENT, Board
 from trendloom.analytics.snapshots import stack
 from trendloom.functions.text import ascii_key, typed_query, unicode_key
 from trendloom.operators.joins import sized, tiled_join
-from trendloom.operators.ranking import largest_first, row_numbers
+from trendloom.operators.ranking import largest_first, row_numbers, row_numbers_where
 
 
 class Match(Enum):
@@ -51,13 +51,12 @@ def search(
     if country is not None:
         table = table.where(F.col("country") == country)
     rows = board.scored(table.select("country", board.label, *board.tie_breakers, board.metric))
+    is_hit = match.test(F.col(board.label), query)
     if board is CATEGORIES:
         # A country has no more categories than its document lists, so a plain window stays small.
         ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("country").orderBy(*board.order())))
-        ranked = ranked.withColumn("rank", F.col("rank").cast("bigint"))
-    else:
-        ranked = row_numbers(rows, ["country"], board.order())
-    return board.show(ranked.where(match.test(F.col(board.label), query)))
+        return board.show(ranked.withColumn("rank", F.col("rank").cast("bigint")).where(is_hit))
+    return board.show(row_numbers_where(rows, ["country"], board.order(), is_hit))
 
 
 def search_panel(tables: Mapping[str, DataFrame], queries: Mapping[str, str], country: str | None = None) -> DataFrame:

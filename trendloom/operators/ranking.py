@@ -37,15 +37,20 @@ def row_numbers(rows: DataFrame, groups: Sequence[str], order: Sequence[Column],
 
     With `size`, a column of that name holds the number of rows in the group.
     """
-    placed = checkpoint(
-        _sliced(rows, groups, order)
-        .sortWithinPartitions(*groups, *order)
-        .withColumn("_slot", F.monotonically_increasing_id())
-    )
-    slices = placed.groupBy(*groups, "_slice").agg(F.count("*").alias("_weight"), F.min("_slot").alias("_first"))
-    numbered = _with_weight_before(placed, slices, groups)
-    rank = F.col("_before") + F.col("_slot") - F.col("_first") + 1
-    return numbered.select(*rows.columns, rank.alias("rank"), *([F.col("_total").alias(size)] if size else []))
+    numbered = _numbered(checkpoint(_slotted(rows, groups, order)), groups, F.count("*"))
+    return numbered.select(*rows.columns, "rank", *([F.col("_total").alias(size)] if size else []))
+
+
+def row_numbers_where(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], wanted: Column) -> DataFrame:
+    """The `wanted` rows, each with the `rank` that `row_numbers` gives it among all rows of its group.
+
+    The other rows are only counted, by the task that sorts them, so they are never stored or joined.
+    """
+    hit = F.when(wanted, F.struct(*rows.columns, "_slot")).alias("_hit")
+    counted = _slotted(rows, groups, order).groupBy(*groups, "_slice", hit)
+    counted = checkpoint(counted.agg(F.count("*").alias("_rows"), F.min("_slot").alias("_slot")))
+    hits = _numbered(counted, groups, F.sum("_rows")).where(F.col("_hit").isNotNull())
+    return hits.select("_hit.*", "rank").drop("_slot")
 
 
 def running_totals(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], weight: str) -> DataFrame:
@@ -62,6 +67,19 @@ def _sliced(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) ->
     return rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
 
 
+def _slotted(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The `_sliced` rows, with a `_slot` that grows by one from each to the next within a slice."""
+    ordered = _sliced(rows, groups, order).sortWithinPartitions(*groups, *order)
+    return ordered.withColumn("_slot", F.monotonically_increasing_id())
+
+
+def _numbered(placed: DataFrame, groups: Sequence[str], slice_rows: Column) -> DataFrame:
+    """Turn slots into a `rank`. The aggregate `slice_rows` gives the number of rows of a group in a slice."""
+    slices = placed.groupBy(*groups, "_slice").agg(slice_rows.alias("_weight"), F.min("_slot").alias("_first"))
+    rank = F.col("_before") + F.col("_slot") - F.col("_first") + 1
+    return _with_weight_before(placed, slices, groups).withColumn("rank", rank)
+
+
 def _with_weight_before(placed: DataFrame, slices: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Give each row the weight of its group's earlier slices and of the whole group."""
     # A group has at most one row per partition here, so this window is small.
