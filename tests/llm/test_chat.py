@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import runs_python, with_clashing
 from tests.support import rows_of, table
-from trendloom.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate, format_conversations
+from trendloom.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate, format_conversations, format_records
 from trendloom.llm.chat_layouts import FieldTurn, Layout, canonical_turns, layout_census
 
 RECORDS = "conv_id bigint, position bigint, record string"
@@ -83,9 +83,8 @@ def test_turns_are_marked_escaped_and_masked(spark, capsys):
     ]
     formatted = format_conversations(with_clashing(table(spark, TURNS, rows), "part", "body", "end", "formatted"))
     assert rows_of(formatted) == [
-        (None, 0, "[INST]a[/INST][INST]a[/INST][INST]b[/INST]", []),
-        (1, None, "[ROLE][TEXT]last[/ROLE]", []),
-        (1, 0, r"[SYSTEM][/SYSTEM][INST]a\b [\\INST][/INST]é😀<\/s></s>", [(42, 49)]),
+        (None, 0, 1, "[INST]a[/INST][INST]a[/INST][INST]b[/INST]", []),
+        (1, 0, 1, r"[SYSTEM][/SYSTEM][INST]a\b [\\INST][/INST]é😀<\/s></s>[ROLE][TEXT]last[/ROLE]", [(42, 49)]),
     ]
     assert not runs_python(formatted, capsys)
 
@@ -101,7 +100,7 @@ def test_hostile_and_long_conversations_read_back_exactly(spark):
     given = table(
         spark, RECORDS, [(1, at, json.dumps({"role": role, "text": text})) for at, (role, text) in enumerate(said)]
     )
-    parts = format_conversations(canonical_turns(given), part_positions=100).select(
+    parts = format_records(given, part_turns=100).select(
         "part",
         INSTRUCTION_TEMPLATE.read_turns(F.col("formatted")).alias("turns"),
         INSTRUCTION_TEMPLATE.read_trained_texts(F.col("formatted"), F.col("loss_spans")).alias("trained"),
@@ -112,6 +111,21 @@ def test_hostile_and_long_conversations_read_back_exactly(spark):
     assert sum(trained, []) == [text for role, text in said if role == "assistant"]
 
 
+@pytest.mark.parametrize("crowded", [7, None])
+def test_a_crowded_conversation_is_cut_whatever_its_positions(spark, capsys, crowded):
+    # Most of its turns are copies at one position and the rest have none. The short one has times as positions.
+    rows = [(crowded, 0, 0, "user", "same")] * 230 + [(crowded, None, 0, "user", f"{n:02d}") for n in range(20)]
+    short = [(1, 1_700_000_000, 0, "user", "q"), (1, 1_700_009_000, 0, "assistant", "a")]
+    given = with_clashing(table(spark, TURNS, rows + short).repartition(5), "count", "origin", "rank", "turns", "parts")
+    formatted = format_conversations(given, part_turns=100)
+    pieces = [f"[INST]{text}[/INST]" for *_, text in rows]
+    assert set(rows_of(formatted.drop("loss_spans"))) == {
+        (1, 0, 1, "[INST]q[/INST]a</s>"),
+        *((crowded, part, 3, "".join(pieces[100 * part : 100 * part + 100])) for part in range(3)),
+    }
+    assert not runs_python(formatted, capsys)
+
+
 def test_no_records_give_no_conversations(spark):
     assert format_conversations(canonical_turns(records(spark, []))).count() == 0
 

@@ -1,13 +1,18 @@
 """Canonical turns rendered as training text with a loss mask, and read back, by built-in functions alone."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PART_POSITIONS = 256
+from trendloom.llm.chat_layouts import COMMON_LAYOUTS, Layout, canonical_turns
+from trendloom.operators.joins import join_null_safe, sized
+from trendloom.operators.ranking import row_numbers
+from trendloom.workspace import materialize
+
+PART_TURNS = 256
 
 
 @dataclass(frozen=True)
@@ -96,40 +101,74 @@ INSTRUCTION_TEMPLATE = ChatTemplate(
 )
 
 
-def part_of(position: Column, part_positions: int = PART_POSITIONS) -> Column:
-    """The number of the part of its conversation that a position belongs to."""
-    return F.floor(position / part_positions).alias("part")
-
-
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, part_positions: int = PART_POSITIONS
+    turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """Render (conv_id, position, index, role, text) as rows (conv_id, part, formatted, loss_spans), in one shuffle.
+    """Render (conv_id, position, index, role, text) as rows (conv_id, part, parts, formatted, loss_spans).
 
-    A part holds `part_positions` consecutive positions, so an ordinary conversation is one row and an endless one
-    is spread over many tasks. Its parts, joined in order, are its whole text. `loss_spans` are the (start, end)
-    code points, end exclusive, of the trained role's escaped texts in `formatted`.
+    An ordinary conversation is one row and costs one shuffle. One of more than `part_turns` rows is sorted across the
+    cluster and cut into `parts` of so many turns, whatever its positions are. Its parts, joined in order, are its
+    whole text. `loss_spans` are the (start, end) code points, end exclusive, of the trained role's escaped texts in
+    `formatted`.
 
     Turns go by position and index, nulls last, and ties by role and text; repeated rows all stay. A null role or
     text is empty, a null conv_id is a conversation of its own, and other columns are ignored.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    part = part_of(F.col("position"), part_positions)
-    marked = turns.select("conv_id", part, "position", "index", role, text).withColumns(
+    return _rendered(_in_parts(turns, lambda rows: rows, part_turns), template)
+
+
+def format_records(
+    records: DataFrame,
+    template: ChatTemplate = INSTRUCTION_TEMPLATE,
+    layouts: Sequence[Layout] = COMMON_LAYOUTS,
+    part_turns: int = PART_TURNS,
+) -> DataFrame:
+    """Like `format_conversations`, for the `canonical_turns` of (conv_id, position, record).
+
+    Long conversations are found by counting records, so each record is parsed only once.
+    """
+    return _rendered(_in_parts(records, lambda rows: canonical_turns(rows, layouts), part_turns), template)
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last(name) for name in ("position", "index", "role", "text")]
+
+
+def _in_parts(rows: DataFrame, turns_of: Callable[[DataFrame], DataFrame], part_turns: int) -> DataFrame:
+    """The turns of some rows, each with the number of its `part` and that of its conversation's `parts`."""
+    if part_turns < 1:
+        raise ValueError(f"a part has at least one turn, not {part_turns}")
+    fields = ["conv_id", "position", "index", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))]
+    whole = {"part": F.lit(0).cast("bigint"), "parts": F.lit(1).cast("bigint")}
+    long = sized(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    if not long.count:
+        return turns_of(rows).select(*fields).withColumns(whole)
+
+    def turns(how: str) -> DataFrame:
+        return turns_of(join_null_safe(rows, long.hinted("conv_id"), ["conv_id"], how)).select(*fields)
+
+    # Equal turns may stand in any order, so a crowd of them is spread by the partitions that they came from.
+    spread = turns("left_semi").withColumn("origin", F.spark_partition_id())
+    numbered = row_numbers(materialize(spread), ["conv_id"], [*_turn_order(), F.col("origin")], size="turns")
+    cut = {"part": F.expr(f"(rank - 1) DIV {part_turns}"), "parts": F.ceil(F.col("turns") / part_turns)}
+    return turns("left_anti").withColumns(whole).unionByName(numbered.withColumns(cut).drop("origin", "rank", "turns"))
+
+
+def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    marked = turns.withColumns(
         {
             "opener": template.opener(F.col("role")),
             "body": template.escape(F.col("text")),
             "closer": template.closer(F.col("role")),
         }
     )
-    order = [F.asc_nulls_last(name) for name in ("position", "index", "role", "text")]
-    so_far = Window.partitionBy("conv_id", "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("conv_id", "part").orderBy(*_turn_order()).rowsBetween(Window.unboundedPreceding, 0)
     placed = marked.withColumn("end", F.sum(F.length("opener") + F.length("body") + F.length("closer")).over(so_far))
 
     body_end = (F.col("end") - F.length("closer")).cast("int")
     span = F.struct((body_end - F.length("body")).alias("start"), body_end.alias("end"))
     pieces = F.sort_array(F.collect_list(F.struct("end", F.concat("opener", "body", "closer").alias("piece"))))
-    return placed.groupBy("conv_id", "part").agg(
+    return placed.groupBy("conv_id", "part", "parts").agg(
         F.array_join(pieces["piece"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, span))).alias("loss_spans"),
     )

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.llm import bpe, warc
-from trendloom.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate, format_conversations, part_of
-from trendloom.llm.chat_layouts import canonical_turns
+from trendloom.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate, format_records
 from trendloom.llm.decontamination import find_leaks
 from trendloom.llm.neighbours import nearest_neighbours
 from trendloom.llm.secret_scan import DETECTORS, find_secrets
@@ -35,24 +34,23 @@ def chat_digests(records: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLA
     unescaped text under the loss mask. A SHA-256 cannot be put together from parts, so this audit, unlike the
     formatting, gathers the text of a conversation that has several. All others are hashed where they lie.
     """
-    divided = records.select("conv_id", part_of(F.col("position"))).distinct().groupBy("conv_id").count()
-    is_whole = F.col("conv_id").isNotNull() & F.col("count").isNull()
+    is_whole = F.col("parts") == 1
     turns = template.read_turns(F.col("formatted"))
-    parts = format_conversations(canonical_turns(records), template).select(
+    parts = format_records(records, template).select(
         "conv_id",
         "part",
+        "parts",
         F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))).alias("turns"),
         F.array_join(template.read_trained_texts(F.col("formatted"), F.col("loss_spans")), "").alias("trained"),
         F.length("formatted").alias("chars"),
     )
 
     def digest(text: Column) -> Column:
-        numbered = F.when(~is_whole, F.struct(F.isnull("part"), "part", text.alias("text")))
+        numbered = F.when(~is_whole, F.struct("part", text.alias("text")))
         gathered = F.array_join(F.sort_array(F.collect_list(numbered))["text"], "")
         return F.coalesce(F.max(F.when(is_whole, F.sha2(text, 256))), F.sha2(gathered, 256))
 
-    conversations = parts.join(join_side(divided.where("count > 1")), "conv_id", "left").groupBy("conv_id")
-    return conversations.agg(
+    return parts.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         digest(F.array_join("turns", "")).alias("turns_sha256"),
         F.sum(F.length("trained")).alias("loss_chars"),
