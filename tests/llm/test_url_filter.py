@@ -51,6 +51,14 @@ def test_mined_rules_equal_brute_force_also_for_a_long_template(spark):
     assert {"host:free path:spins", "host:scam"} <= {pattern for pattern, *_ in rules}
 
 
+def test_tokens_that_are_rules_by_themselves_are_not_combined(spark):
+    # Their triples would number over a billion.
+    steps = [f"step{number}" for number in range(2_000)]
+    examples = [(f"http://host{number}/{'/'.join(steps)}", True) for number in range(10)]
+    rules = mine_url_rules(table(spark, EXAMPLES, examples))
+    assert rows_of(rules, "pattern", "blocked_urls") == sorted((f"path:{step}", 10) for step in steps)
+
+
 def test_site_rules_beat_mined_ones_and_the_longest_wins(spark):
     mined = table(
         spark, RULE_SCHEMA, [("host:free path:spins", "path:spins", 20, 0.9), ("query:ad", "query:ad", 20, 1.0)]

@@ -73,7 +73,9 @@ def mine_url_rules(
     frequent = sized(counts.where(F.col("blocked_urls") >= least))
     if not frequent.count:
         return empty_table(spark, RULE_SCHEMA)
-    baskets = uses.where("blocked").join(frequent.hinted("token"), "token").groupBy("url")
+    # A token that is a rule by itself would only make longer ones redundant, so it gets a basket of its own.
+    alone = F.when(F.col("blocked_urls") / F.col("urls") >= min_confidence, F.col("token"))
+    baskets = uses.where("blocked").join(frequent.hinted(), "token").groupBy("url", alone)
     baskets = materialize(_short_baskets(baskets.agg(F.sort_array(F.collect_list("token")).alias("items")), max_tokens))
     miner = FPGrowth(minSupport=(least - 0.5) / baskets.count(), numPartitions=shuffle_partitions(spark))
     candidates = (
