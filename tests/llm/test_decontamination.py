@@ -85,6 +85,14 @@ def test_leaks_are_placed_in_the_original_text_whatever_its_case_and_layout(spar
     assert rows_of(drop_contaminated(docs, items)) == [(*row, *["extra"] * 3) for row in rows[5:]]
 
 
+def test_a_monotonous_text_with_a_hit_at_every_word_gives_its_first_closest_match():
+    item, spoiled = "0 " * 40, "0 " * 30 + "1 "
+    texts = [spoiled * 1_000 + "0 " * 500_000, spoiled * 3]
+    exact, near = ItemMatcher([(1, item)]).leaks(texts)
+    assert exact == [(1, 0, 79, len(spoiled) * 1_000, len(spoiled) * 1_000 + 79)]
+    assert near == [(1, 1, 79, 0, 79)]
+
+
 def test_a_benchmark_in_several_blocks_gives_the_same(spark):
     items = [(number or None, prose(number, 20)) for number in range(6)]
     docs = documents(
@@ -104,9 +112,8 @@ def test_empty_tables(spark):
 
 def test_every_verbatim_item_in_the_sample_is_found(spark, data_root):
     folder = data_root / "sf0.01"
-    docs, items = sample_rows(folder, "documents", "doc_id", "text"), sample_rows(
-        folder, "benchmark", "item_id", "text"
-    )
+    docs = sample_rows(folder, "documents", "doc_id", "text")
+    items = sample_rows(folder, "benchmark", "item_id", "text")
     verbatim = {
         (doc_id, item_id) for doc_id, text in docs for item_id, item in items if item.casefold() in text.casefold()
     }

@@ -45,6 +45,7 @@ class ItemMatcher:
             if start < end:
                 self._ids[joined[start : end - 1]].append(item_id)
         self._items = [(text, int(len(text) * error_rate)) for text in self._ids]
+        self._lengths = np.array([len(text) for text in self._ids], np.int64)
 
         masks, uses = [], defaultdict(list)
         for item, (text, budget) in enumerate(self._items):
@@ -65,36 +66,43 @@ class ItemMatcher:
         """For each text, the (item_id, distance, item_chars, start, end) of the best match of every item in it."""
         folded = FoldedTexts(texts)
         joined = folded.joined()
-        best = [{} for _ in texts]
-        for row, item, stretch in self._candidates(folded, joined):
+        best, settled = [{} for _ in texts], set()
+        for pairing, stretch in self._candidates(folded, joined, settled):
+            row, item = divmod(pairing, len(self._items))
             text, budget = self._items[item]
             first = max(stretch * len(text) - budget, folded.offsets[row])
             last = min((stretch + 2) * len(text) + budget, folded.offsets[row + 1] - 1)
             distance, start, end = best_match(text, joined[first:last])
+            if distance == 0:
+                settled.add(pairing)
             if distance <= budget:
                 leak = (distance, len(text), *folded.source_span(row, first + start, first + end))
                 for item_id in self._ids[text]:
                     best[row][item_id] = min(leak, best[row].get(item_id, leak))
         return [[(item_id, *leak) for item_id, leak in found.items()] for found in best]
 
-    def _candidates(self, folded: FoldedTexts, joined: str) -> set[tuple[int, int, int]]:
-        """The (row, item, stretch) worth verifying: the item would start in that item-long stretch of `joined`."""
-        found = set()
+    def _candidates(self, folded: FoldedTexts, joined: str, settled: set[int]) -> Iterator[tuple[int, int]]:
+        """The (pairing, stretch) worth verifying: the item would start in that item-long stretch of `joined`.
+
+        A pairing numbers a row and an item. Hits come in the order of the text, so none can improve on a pairing that
+        the caller has meanwhile `settled` by an exact match.
+        """
         hits = self._pieces.iter(joined) if self._items else iter(())
         while len(some := np.fromiter(chain.from_iterable(islice(hits, _HITS_AT_ONCE)), np.int64)):
             last_letters, pieces = some[::2], some[1::2]
             counts = self._use_offsets[pieces + 1] - self._use_offsets[pieces]
             uses = self._uses[spread_ranges(self._use_offsets[pieces], counts)]
-            items, piece_ends, groups, group_starts, lengths, budgets = uses.T
             last_letters = np.repeat(last_letters, counts)
-            item_starts = last_letters + 1 - piece_ends
+            rows = np.searchsorted(folded.offsets, last_letters, side="right") - 1
+            pairings = rows * len(self._items) + uses[:, 0]
+            is_open = ~np.isin(pairings, list(settled))
+            items, piece_ends, groups, group_starts, lengths, budgets = uses[is_open].T
+            item_starts = last_letters[is_open] + 1 - piece_ends
 
-            starts, steps = item_starts + group_starts - budgets, (lengths + 2 * budgets).max()
+            starts, steps = item_starts + group_starts - budgets, (lengths + 2 * budgets).max(initial=0)
             passed = distance_bounds(self._masks, groups, lengths, folded.codes, starts, steps) <= budgets
-            rows = np.searchsorted(folded.offsets, last_letters[passed], side="right") - 1
-            for row, item, start in zip(rows.tolist(), items[passed].tolist(), item_starts[passed].tolist()):
-                found.add((row, item, start // len(self._items[item][0])))
-        return found
+            stretches = item_starts // self._lengths[items]
+            yield from set(zip(pairings[is_open][passed].tolist(), stretches[passed].tolist()))
 
 
 def find_leaks(
