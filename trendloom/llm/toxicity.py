@@ -44,7 +44,9 @@ _LEVEL = 5
 _WORD_BYTES = 16
 # zstandard finds no match at either end of a dictionary, and stores a window as it is unless it saves some bytes.
 _DICTIONARY_MARGIN, _WINDOW_FILLER = b"\x01" * 8, bytes(48)
-_BUCKET_BYTES = 8 << 20
+_BUCKET_BYTES = 4 << 20
+# Hashing takes some fifty bytes of working memory per letter.
+_SLICE_BYTES = 1 << 18
 _MOST_EVIDENCE = 255.0
 # Without labelled rows the curve stays at these weights, which call nothing toxic.
 _PRIOR_WEIGHTS, _PRIOR_STRENGTH = (-3.0, 0.0), 0.1
@@ -90,7 +92,8 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null or empty text has no evidence, and is scored as such."""
-        evidence = _evidence(sliced_udf(self.dictionaries.savings, "array<int>")(text), F.lit(self.window_threshold))
+        savings = sliced_udf(self.dictionaries.savings, "array<int>", _SLICE_BYTES)(text)
+        evidence = _evidence(savings, F.lit(self.window_threshold))
         return 1 / (1 + F.exp(-self.intercept - self.slope * evidence))
 
 
@@ -171,7 +174,7 @@ def _count_uses(bucket: pa.Table) -> pa.Table:
     counted = []
     for toxic in pc.unique(bucket["toxic"]).to_pylist():
         chunks = bucket["text"].filter(pc.equal(bucket["toxic"], toxic)).chunks
-        rows = np.vstack([_words_in_context(texts[part]) for texts in chunks for part in slices(texts)])
+        rows = np.vstack([_words_in_context(texts[part]) for texts in chunks for part in slices(texts, _SLICE_BYTES)])
         terms, uses = np.unique(rows[np.unique(rows[:, 2], return_index=True)[1], :2], return_counts=True)
         labels = {"toxic": np.full(len(terms), toxic), "fold": np.full(len(terms), bucket["fold"][0].as_py())}
         counted.append(pa.table({"term": terms.view(np.int64), "uses": uses} | labels))
@@ -214,7 +217,7 @@ def _unseen_savings(
     for batch in batches:
         for fold, dictionaries in enumerate(without_fold):
             own = batch.filter(pc.equal(batch["fold"], fold))
-            for part in slices(own["text"]):
+            for part in slices(own["text"], _SLICE_BYTES):
                 yield pa.record_batch({"toxic": own["toxic"][part], "savings": dictionaries.savings(own["text"][part])})
 
 
