@@ -4,7 +4,7 @@ import base64
 import hashlib
 import random
 import struct
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 
 import pytest
@@ -51,6 +51,14 @@ def test_any_texts_get_the_ids_of_the_library(vocabulary, library, texts):
     assert encoded(vocabulary, texts) == [library.encode_ordinary(text) for text in texts]
 
 
+def test_every_character_is_split_as_by_the_library():
+    # An x or a 1 merges with whatever byte follows it in the same piece, so the ids show each character's class.
+    ranks = BYTES | {bytes(pair): 256 + rank for rank, pair in enumerate(product(b"x1", range(256)))}
+    telling = tiktoken.Encoding("classes", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    text = "".join(f"x{sign}1{sign}" for sign in map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
+    assert encoded(bpe.Vocabulary(ranks), [text]) == [telling.encode_ordinary(text)]
+
+
 def test_pieces_on_both_sides_of_the_widest_matrix(vocabulary, library):
     draw = random.Random(1)
     sizes = (bpe.WIDEST_MATRIX - 1, bpe.WIDEST_MATRIX, bpe.WIDEST_MATRIX + 1, 20_000)

@@ -14,13 +14,11 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 
 from trendloom.llm.batches import list_array, offsets_of, packed_array, sliced_udf, spread_ranges, strings_of
+from trendloom.llm.splitting import SPLIT_PATTERN, Splitter
 
-# The usual pieces of byte-level vocabularies: contractions, words, numbers, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A row costs the square of its length. The rare longer piece gets the same merges from a heap.
 WIDEST_MATRIX = 1_024
 
@@ -78,7 +76,7 @@ class Vocabulary:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = PairRanks(*np.array(merges, np.int32).reshape(-1, 3).T)
@@ -93,10 +91,7 @@ class Vocabulary:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets at which each text's begin."""
         numbers = defaultdict(count().__next__)
-        pieces = [
-            np.fromiter(map(numbers.__getitem__, self._pattern.findall(text, concurrent=False)), np.int32)
-            for text in texts
-        ]
+        pieces = [np.fromiter(map(numbers.__getitem__, own), np.int32) for own in self._splitter.pieces(texts)]
         ids, starts, lengths = self._encode_pieces([piece.encode() for piece in numbers])
         used = np.concatenate(pieces)
         offsets = offsets_of(lengths[used])[offsets_of([len(own) for own in pieces])]
