@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from trendloom.operators import joins
 from trendloom.session import create_session
 
 
@@ -15,7 +16,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
-    session = create_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = create_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -25,3 +27,9 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample data in its three sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch):
+    """No measured side of a join is broadcast, so that small inputs get the plans of large ones."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)

@@ -160,6 +160,19 @@ def test_topics_recover_separate_scenes(two_scenes):
     assert set(main["FR"][:4]) == {"oven", "flour", "butter", "sugar"}
 
 
+def test_communities_and_topics_find_the_same_scenes_with_salted_joins(two_scenes, nothing_is_small):
+    assert set(rows_of(tag_communities(two_scenes), "community", "community_size")) == {("coach", 4), ("butter", 4)}
+    main = dict(rows_of(country_topics(two_scenes, topics=2, passes=3).where("share > 0.7"), "country", "top_terms"))
+    assert set(main["US"][:4]) == {"goal", "match", "league", "coach"}
+
+
+@pytest.mark.parametrize("model", [predictions.predict_category, predictions.predict_engagement])
+def test_salted_joins_give_the_same_predictions(spark, data_root, request, model):
+    expected = rows_of(model(spark, str(data_root / "sf0.001")))
+    request.getfixturevalue("nothing_is_small")
+    assert_rows(model(spark, str(data_root / "sf0.001")), expected)
+
+
 def test_links_of_weight_one_decide_a_community(spark):
     # `shared` has one link of weight 2 into the first scene, and six of weight 1 into the second.
     lists = ["a1|a2|a3|a4|a5|a6"] * 2 + ["shared|a1"] * 2 + ["shared|b1|b2|b3|b4|b5|b6", "c1|c2|c3", "c3|b1", "lonely"]

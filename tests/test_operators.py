@@ -13,6 +13,7 @@ from trendloom.operators.components import connected_components
 from trendloom.operators.cooccurrence import co_occurrences
 from trendloom.operators.ranking import largest_first, row_numbers, row_numbers_where, top_n
 from trendloom.operators.similarity import similar_sets
+from trendloom.session import preferred_settings
 
 
 def sample_sets() -> dict[int, set[int]]:
@@ -89,8 +90,26 @@ def test_similar_sets_finds_every_pair_also_among_unpacked_sets(spark):
     assert rows_of(similar_sets(members_of(spark, sets), 0.7, max_packed=8), "a", "b", "shared") == expected
 
 
-def test_a_salted_lookup_equals_a_plain_left_join(spark, monkeypatch):
-    rows = spark.range(300).selectExpr("id", "IF(id % 3 = 0, 1, nullif(id % 7, 0)) AS key")
-    lookup = spark.range(1, 5).selectExpr("id AS key", "-id AS value")
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    assert rows_of(joins.lookup_join(rows, lookup, "key", "id")) == rows_of(rows.join(lookup, "key", "left"))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(spark, nothing_is_small, how):
+    rows = spark.range(300).selectExpr("id", "IF(id % 3 = 0, 1, IF(id % 4 = 0, NULL, id % 23)) AS key")
+    lookup = spark.range(1, 30).selectExpr("nullif(id % 15, 0) AS key", "-id AS value")
+    assert rows_of(joins.lookup_join(rows, lookup, "key", "id", how)) == rows_of(rows.join(lookup, "key", how))
+
+
+def test_a_salted_lookup_of_no_rows_is_empty_and_an_outer_one_is_refused(spark, nothing_is_small):
+    rows, lookup = table(spark, "key bigint, n int", []), spark.range(5).toDF("key")
+    assert rows_of(joins.lookup_join(rows, lookup, "key", "n")) == []
+    with pytest.raises(ValueError, match="full"):
+        joins.lookup_join(rows, lookup, "key", "n", "full")
+
+
+@pytest.mark.parametrize("hot", ["-1", "NULL"])
+def test_a_key_with_a_third_of_the_rows_crowds_no_task(spark, nothing_is_small, hot):
+    rows = spark.range(60_000).selectExpr("id", f"IF(id % 3 = 0, {hot}, id % 5000) AS key")
+    lookup = spark.range(-1, 5_000).selectExpr("id AS key", "-id AS value")
+    unaided = {f"spark.sql.adaptive.{step}.enabled": "false" for step in ("coalescePartitions", "skewJoin")}
+    with preferred_settings(spark, unaided):
+        joined = joins.lookup_join(rows, lookup, "key", "id")
+        loads = [load for _, load in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 60_000 and max(loads) < 60_000 / 4

@@ -17,6 +17,14 @@ def test_query_equals_its_sql(spark, data_root, name):
     assert_same_table(QUERIES[name](spark, data_dir), run_duckdb(data_dir, sql.statement(name)))
 
 
+@pytest.mark.parametrize(
+    "name", ["tag_pairs", "tag_pagerank", "tag_families", "similar_videos", "video_identity_groups", "channel_momentum"]
+)
+def test_salted_joins_give_the_same_answer(spark, data_root, nothing_is_small, name):
+    data_dir = str(data_root / "sf0.001")
+    assert_same_table(QUERIES[name](spark, data_dir), run_duckdb(data_dir, sql.statement(name)))
+
+
 def test_top_titles_prune_columns_broadcast_the_lookup_and_cut_before_the_shuffle(spark, data_root, capsys):
     QUERIES["top_engagement_by_country"](spark, str(data_root / "sf0.001")).explain("formatted")
     plan = capsys.readouterr().out

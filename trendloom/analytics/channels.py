@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.analytics.snapshots import present
-from trendloom.operators.joins import join_side
+from trendloom.operators.joins import lookup_join
 from trendloom.operators.ranking import largest_first, row_numbers
 from trendloom.workspace import checkpoint
 
@@ -52,7 +52,7 @@ def momentum(snapshots: DataFrame, days: int = 28) -> DataFrame:
         F.coalesce(F.sum("videos").over(before), F.lit(0)).alias("prior_videos"),
         (F.sum("views").over(before) / F.sum("videos").over(before)).alias("prior_mean_views"),
     )
-    return videos.join(join_side(prior), debut).select(
+    return lookup_join(videos, prior, debut, "video_id", "inner").select(
         *videos.columns,
         "prior_videos",
         "prior_mean_views",

@@ -12,7 +12,7 @@ from trendloom.analytics.tags import video_tags
 from trendloom.operators.communities import louvain
 from trendloom.operators.components import connected_components
 from trendloom.operators.cooccurrence import co_occurrences
-from trendloom.operators.joins import join_side, lookup_join
+from trendloom.operators.joins import Sized, join_both_ends, join_side, lookup_join, sized
 from trendloom.operators.pagerank import pagerank
 from trendloom.operators.similarity import similar_sets
 from trendloom.workspace import checkpoint
@@ -24,7 +24,7 @@ class TagNetwork:
 
     members: DataFrame
     """Every distinct (video_id, tag)."""
-    tags: DataFrame
+    tags: Sized
     """(tag, videos) for the tags frequent enough to have a link."""
     links: DataFrame
     """(a, b, weight) with tag a before tag b; the weight is the number of videos with both."""
@@ -32,13 +32,14 @@ class TagNetwork:
     @classmethod
     def build(cls, snapshots: DataFrame, min_videos: int) -> "TagNetwork":
         members = checkpoint(video_tags(snapshots))
-        tags = join_side(members.groupBy("tag").agg(F.count("*").alias("videos")).where(F.col("videos") >= min_videos))
-        frequent = checkpoint(members.join(tags, "tag", "left_semi").select("video_id", "tag").toDF("set_id", "item"))
+        tags = sized(members.groupBy("tag").agg(F.count("*").alias("videos")).where(F.col("videos") >= min_videos))
+        frequent = lookup_join(members, tags, "tag", "video_id", "left_semi")
+        frequent = checkpoint(frequent.selectExpr("video_id AS set_id", "tag AS item"))
         return cls(members, tags, co_occurrences(frequent, min_videos).withColumnRenamed("support", "weight"))
 
     def links_with_totals(self) -> DataFrame:
         """The links with videos_a and videos_b, the number of videos that have each tag."""
-        return self.links.join(self.tags.toDF("a", "videos_a"), "a").join(self.tags.toDF("b", "videos_b"), "b")
+        return join_both_ends(checkpoint(self.links), self.tags)
 
 
 def tag_pairs(snapshots: DataFrame, min_videos: int = 5) -> DataFrame:

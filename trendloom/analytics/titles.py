@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trendloom.analytics.snapshots import listings, present
 from trendloom.functions.text import ascii_key
 from trendloom.operators.components import connected_components
-from trendloom.operators.joins import join_side
+from trendloom.operators.joins import lookup_join
 from trendloom.workspace import checkpoint
 
 
@@ -64,7 +64,7 @@ def identity_groups(rows: DataFrame) -> DataFrame:
     named = present(uses, "channel_title").where(F.trim("title") != "")
     # Linking each video to the smallest one of the same name connects them all with one edge apiece.
     shared = named.groupBy(*name).agg(F.min("video_id").alias("a"), F.count("*").alias("videos"))
-    edges = named.join(join_side(shared.where(F.col("videos") > 1)), name).select("a", F.col("video_id").alias("b"))
+    edges = lookup_join(named, shared.where("videos > 1"), name, "video_id", "inner").selectExpr("a", "video_id AS b")
     groups = connected_components(edges).withColumnRenamed("node", "video_id")
     return (
         uses.select("video_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendloom.analytics.snapshots import present
 from trendloom.models.features import DEFAULT_CUTOFF, is_early
-from trendloom.operators.joins import join_null_safe, join_side
+from trendloom.operators.joins import lookup_join
 from trendloom.workspace import checkpoint
 
 # The effects in the order they are fitted, each with the number of ordinary videos that its mean starts out with.
@@ -40,7 +40,9 @@ def predict_engagement(snapshots: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> D
     fitted = videos.withColumn("fit", F.lit(overall).cast("double"))
     for feature, shrinkage in SHRINKAGE.items():
         effect = F.sum(log_rate - F.col("fit")) / (F.count("*") + shrinkage)
-        effects = join_side(fitted.where(is_training).groupBy(feature).agg(effect.alias("effect")))
-        fitted = join_null_safe(fitted, effects, [feature], "left")
+        # As JSON, a missing value is a level like any other.
+        fitted = fitted.withColumn("level", F.to_json(F.struct(feature)))
+        effects = fitted.where(is_training).groupBy("level").agg(effect.alias("effect"))
+        fitted = lookup_join(fitted, effects, "level", "video_id")
         fitted = fitted.withColumn("fit", F.col("fit") + F.coalesce("effect", F.lit(0.0))).drop("effect")
     return fitted.where(~F.col("is_early")).select("video_id", "engagement_rate", F.exp("fit").alias("predicted_rate"))

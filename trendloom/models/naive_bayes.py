@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendloom.operators.joins import join_side
+from trendloom.operators.joins import Sized, join_side, lookup_join, sized
 
 # Scores are compared at this precision, so that the order of summation cannot decide a tie.
 _SCORE_DECIMALS = 8
@@ -19,7 +19,7 @@ _SCORE_DECIMALS = 8
 class NaiveBayes:
     priors: DataFrame
     """(label, prior): each label's share of the training videos."""
-    weights: DataFrame
+    weights: Sized
     """(term, label, weight): what a term adds to a label's log score. Absent pairs add nothing."""
 
     @classmethod
@@ -45,14 +45,14 @@ class NaiveBayes:
             .where(F.col("evidence") >= min_evidence)
             .select("term", "label", F.log1p(videos / (smoothing * prior)).alias("weight"))
         )
-        return cls(priors, join_side(weights))
+        return cls(priors, sized(weights))
 
     def predict(self, videos: DataFrame, terms: DataFrame, column: str) -> DataFrame:
         """Add the most likely label to `videos` as `column`; without telling terms it is the most common one."""
         most_common = self.priors.orderBy(F.desc("prior"), "label").first()
         # No weight is negative, so of the labels that no term speaks for, only the most common can win.
         fallback = F.lit(most_common.label if most_common else None).cast("string")
-        known = terms.join(self.weights, "term").select("video_id", "label", "weight")
+        known = lookup_join(terms, self.weights, "term", "video_id", "inner").select("video_id", "label", "weight")
         scores = (
             known.union(videos.select("video_id", fallback, F.lit(0.0)))
             .groupBy("video_id", "label")

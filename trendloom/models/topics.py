@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trendloom.analytics.snapshots import present
 from trendloom.models.features import video_terms
-from trendloom.operators.joins import MAX_BROADCAST_BYTES, sized
+from trendloom.operators.joins import Sized, SkewedKey, lookup_join, sized
 from trendloom.operators.ranking import largest_first, top_n
 from trendloom.session import shuffle_partitions
 from trendloom.sources.tables import empty_table
@@ -42,7 +42,7 @@ def country_topics(snapshots: DataFrame, topics: int = 12, passes: int = PASSES)
         return empty_table(spark, _SCHEMA)
     # A term counts as far as other videos have it too; a video's own terms would only confirm its first guess.
     # Hashes keep the many joins narrow, and a collision would merely let two rows share their weights.
-    uses = terms.join(vocabulary.hinted(), "term").selectExpr(
+    uses = lookup_join(terms, vocabulary, "term", "video_id", "inner").selectExpr(
         "xxhash64(video_id) AS video", "xxhash64(term) AS term", "1 - 0.99D / videos AS weight"
     )
     uses = checkpoint(uses.repartition(shuffle_partitions(spark), "video", "term"))
@@ -110,16 +110,17 @@ def _fit(uses: DataFrame, guess: DataFrame, topics: int, passes: int) -> DataFra
         f"coalesce(odds[{topic}], 0) + IF(pmod(term, {topics}) = {topic}, 0.012D, 0.01D)" for topic in range(topics)
     ]
     model = summed(uses.join(guess, "term", "left"), guessed)
+    by_video, by_term = SkewedKey(uses, "video", spread_by="term"), SkewedKey(uses, "term", spread_by="video")
     for _ in range(passes):
         sums = (f"sum(IF(is_term, {name} + {TERM_PRIOR}, 0))" for name in names)
         rows, *totals = model.selectExpr("count(*)", *sums).first()
-        sides = model.hint("broadcast" if 8 * (topics + 2) * rows <= MAX_BROADCAST_BYTES else "merge")
-        of_videos = sides.where("NOT is_term").selectExpr("key AS video", *(f"{n} AS video_{n}" for n in names))
-        of_terms = sides.where("is_term").selectExpr(
+        strategy = Sized(model, rows, 8 * (topics + 2) * rows).strategy
+        of_videos = model.where("NOT is_term").selectExpr("key AS video", *(f"{n} AS video_{n}" for n in names))
+        of_terms = model.where("is_term").selectExpr(
             "key AS term", *(f"({n} + {TERM_PRIOR}) / {total!r}D AS term_{n}" for n, total in zip(names, totals))
         )
         odds = [f"(video_{name} + {VIDEO_PRIOR}) * term_{name}" for name in names]
-        model = summed(uses.join(of_videos, "video").join(of_terms, "term"), odds)
+        model = summed(by_term.join(by_video.join(uses, of_videos, strategy), of_terms, strategy), odds)
     return model
 
 

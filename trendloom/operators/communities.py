@@ -16,7 +16,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.operators.joins import TILE_ROWS, join_side, sized, spread_join, tiled_join
+from trendloom.operators.joins import TILE_ROWS, SkewedKey, lookup_join, sized, spread_join, tiled_join
 from trendloom.workspace import materialize
 
 TOLERANCE = 0.002
@@ -31,6 +31,7 @@ class _Level:
     members: DataFrame
     total_weight: float
     strategy: str
+    by_node: SkewedKey
     has_crowded_set: bool
 
 
@@ -57,26 +58,28 @@ def louvain(members: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     same_sets = F.xxhash64(F.bit_xor(F.xxhash64("set_id")), F.count("*"))
     twins = sized(members.groupBy("item").agg(same_sets.alias("node")))
     assigned, seeds = twins.rows, count()
-    members = members.join(twins.hinted(), "item").withColumn("items", F.lit(1))
+    members = lookup_join(members, twins, "item", "set_id", "inner").withColumn("items", F.lit(1))
     while True:
         members = materialize(members.groupBy("set_id", "node").agg(F.sum("items").alias("items")))
         level, alone = _start_level(members)
         settled = _settle(level, alone, tolerance, seeds) if level.total_weight else None
         if settled is None:
             return assigned.select("item", F.col("node").alias("community"))
-        homes = settled.select("node", "home").hint(level.strategy)
+        homes = settled.select("node", "home")
         members, assigned = (
-            rows.join(homes, "node").drop("node").withColumnRenamed("home", "node") for rows in (members, assigned)
+            key.join(rows, homes, level.strategy).drop("node").withColumnRenamed("home", "node")
+            for rows, key in [(members, level.by_node), (assigned, SkewedKey(assigned, "node", spread_by="item"))]
         )
 
 
 def _start_level(members: DataFrame) -> tuple[_Level, DataFrame]:
     """The level, and its (node, strength, community) with every node alone."""
     sizes = members.groupBy("set_id").agg(F.sum("items").alias("size"), F.count("*").alias("nodes"))
-    nodes = members.join(join_side(sizes), "set_id").groupBy("node")
+    nodes = lookup_join(members, sizes, "set_id", "node", "inner").groupBy("node")
     nodes = sized(nodes.agg(F.expr("sum(items * (size - 1D)) AS strength"), F.max("nodes").alias("most_nodes")))
     total_weight, most_nodes = nodes.rows.agg(F.sum("strength"), F.max("most_nodes")).first()
-    level = _Level(members, total_weight or 0.0, nodes.strategy, (most_nodes or 0) > TILE_ROWS)
+    by_node = SkewedKey(members, "node", spread_by="set_id")
+    level = _Level(members, total_weight or 0.0, nodes.strategy, by_node, (most_nodes or 0) > TILE_ROWS)
     return level, nodes.rows.selectExpr("node", "strength", "node AS community")
 
 
@@ -99,8 +102,8 @@ def _settle(level: _Level, alone: DataFrame, tolerance: float, seeds: Iterator[i
 def _assess(level: _Level, placed: DataFrame) -> _Division:
     """Weigh, for each of the `placed` (node, strength, community), every community that shares a set with it."""
     volumes = placed.groupBy("community").agg(F.sum("strength").alias("volume"))
-    homes = placed.join(volumes.hint(level.strategy), "community")
-    members = level.members.join(homes.hint(level.strategy), "node")
+    homes = SkewedKey(placed, "community", spread_by="node").join(placed, volumes, level.strategy)
+    members = level.by_node.join(level.members, homes, level.strategy)
     askers = members.selectExpr("set_id", "node", "items", "strength", "community AS home")
     offers = members.groupBy("set_id", "community", "volume").agg(F.sum("items").alias("offered"))
     ties = tiled_join(askers, offers, "set_id") if level.has_crowded_set else spread_join(askers, offers, ["set_id"])

@@ -9,7 +9,7 @@ total work stays within a small multiple of the first step's.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.operators.joins import join_side
+from trendloom.operators.joins import SkewedKey, join_both_ends, lookup_join, sized
 from trendloom.workspace import checkpoint, materialize
 
 
@@ -24,18 +24,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = _simplified(edges)
     while not merges or not edges.isEmpty():
-        merges.append(join_side(_merge_targets(edges, seed=len(merges))))
-        for end in ("a", "b"):
-            edges = edges.join(merges[-1].toDF(end, "target"), end).drop(end).withColumnRenamed("target", end)
-        edges = _simplified(edges)
-
-    roots = merges.pop()
-    while merges:
-        followed = merges.pop().join(roots.toDF("target", "root"), "target", "left")
-        roots = followed.select("node", F.coalesce("root", "target").alias("target"))
+        merges.append(sized(_merge_targets(edges, seed=len(merges))))
+        edges = _simplified(join_both_ends(edges, merges[-1]).selectExpr("target_a AS a", "target_b AS b"))
+
+    last = merges.pop()
+    roots, strategy = last.rows, last.strategy
+    for merge in reversed(merges):
+        by_target = SkewedKey(merge.rows, "target", spread_by="node")
+        followed = by_target.join(merge.rows, roots.toDF("target", "root"), strategy, "left")
+        roots, strategy = followed.select("node", F.coalesce("root", "target").alias("target")), merge.strategy
     roots = checkpoint(roots)
     names = roots.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return roots.join(join_side(names), "target").select("node", "component", "size")
+    return lookup_join(roots, names, "target", "node", "inner").select("node", "component", "size")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

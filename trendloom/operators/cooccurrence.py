@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.operators.joins import TILE_ROWS, join_side, tiled_join
+from trendloom.operators.joins import TILE_ROWS, join_both_ends, sized, tiled_join
+from trendloom.workspace import checkpoint
 
 _MASK_BITS = 63
 
@@ -31,9 +32,8 @@ def co_occurrences(members: DataFrame, min_support: int, tile_rows: int = TILE_R
     )
     if not giants:
         return pairs
-    holders = join_side(members.where(in_giant).groupBy("item").agg(_bit_mask(giants).alias("giants")))
-    for end in ("a", "b"):
-        pairs = pairs.join(holders.toDF(end, f"giants_{end}"), end, "left")
+    holders = sized(members.where(in_giant).groupBy("item").agg(_bit_mask(giants).alias("giants")))
+    pairs = join_both_ends(checkpoint(pairs), holders, "left")
     in_both = F.coalesce(F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b"))), F.lit(0))
     return pairs.select("a", "b", (F.col("support") + in_both).alias("support")).where(F.col("support") >= min_support)
 

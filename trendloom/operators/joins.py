@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ MAX_BROADCAST_FILES = 1_000
 TILE_ROWS = 1_024
 
 _NUMBER_LISTS = ("array<int>", "array<bigint>")
+# These never return an unmatched row of the right side, so copies of its rows do no harm.
+_ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,7 @@ class Sized:
         """The hint for joining these rows, or any table that is no larger: `broadcast` if small, else `merge`.
 
         Estimates are useless after an explode or a checkpoint, so the hint is explicit either way.
-        Adaptive execution splits the hot keys of a merge join.
+        Where one key may be hot, hand it to a `SkewedKey`.
         """
         return "broadcast" if self.size <= MAX_BROADCAST_BYTES else "merge"
 
@@ -57,18 +60,62 @@ def join_side(rows: DataFrame) -> DataFrame:
     return sized(rows).hinted()
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], spread_by: str) -> DataFrame:
-    """Left join of a `lookup` with one row per key, where a single key may hold a large share of `rows`.
+class SkewedKey:
+    """A join `key` of which one value may hold a large share of `rows`. The column `spread_by` tells such rows apart.
 
-    A small lookup is broadcast. Otherwise each key is salted by the column `spread_by`, and its lookup row is
-    copied only to the salts that occur. `rows` is then read twice.
+    The hot values are counted once, and only if a side is too large to broadcast, so a loop can keep the object.
     """
-    side, keys = sized(lookup), [key] if isinstance(key, str) else list(key)
-    if side.strategy == "broadcast":
-        return rows.join(side.hinted(), keys, "left")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
-    copies = salted.select(*keys, "_salt").distinct().join(side.hinted(), keys)
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+
+    def __init__(self, rows: DataFrame, key: str | Sequence[str], spread_by: str):
+        self._rows = rows
+        self._keys = [key] if isinstance(key, str) else list(key)
+        self._spread_by = spread_by
+
+    def join(self, rows: DataFrame, side: DataFrame, strategy: str, how: str = "inner") -> DataFrame:
+        """Join a `side` with few rows per key to the counted `rows`, which may have gained columns since.
+
+        Under the `merge` strategy the hot values are salted, and only their rows of the side are copied.
+        """
+        if how not in _ONE_SIDED_JOINS:
+            raise ValueError(f"a salted join is one of {_ONE_SIDED_JOINS}, not {how}")
+        if strategy == "broadcast":
+            return rows.join(F.broadcast(side), self._keys, how)
+        salts = F.coalesce("_salts", F.lit(1))
+        rows, side = (join_null_safe(each, self._hot_values, self._keys, "left") for each in (rows, side))
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(self._spread_by), salts)).drop("_salts")
+        copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+        return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+
+    @cached_property
+    def _hot_values(self) -> DataFrame:
+        """The most common values, as many as a shuffle has tasks, each with `_salts` in proportion to its rows.
+
+        No other value, and no salt of these, has more than one task's share of the rows.
+        """
+        tasks = shuffle_partitions(self._rows.sparkSession)
+        counts = self._rows.groupBy(*self._keys).agg(F.count("*").alias("_rows"))
+        hot, (hot_rows,) = checkpoint_with_totals(counts.orderBy(F.desc("_rows")).limit(tasks), F.sum("_rows"))
+        return F.broadcast(hot.select(*self._keys, F.ceil(F.col("_rows") / (hot_rows or 1) * tasks).alias("_salts")))
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame | Sized, key: str | Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join a `lookup` with few rows per key, where a single key may hold a large share of `rows`.
+
+    A small lookup is broadcast. Otherwise the key is salted as a `SkewedKey`, for which `rows` is read twice.
+    """
+    side = lookup if isinstance(lookup, Sized) else sized(lookup)
+    return SkewedKey(rows, key, spread_by).join(rows, side.rows, side.strategy, how)
+
+
+def join_both_ends(edges: DataFrame, nodes: Sized, how: str = "inner") -> DataFrame:
+    """Look up both ends of the edges (a, b) in a table (node, x), and add x_a and x_b. Either end may be a hub."""
+    _, value = nodes.rows.columns
+    joined = edges
+    for end, other in ("ab", "ba"):
+        joined = SkewedKey(edges, end, other).join(joined, nodes.rows.toDF(end, f"{value}_{end}"), nodes.strategy, how)
+    return joined
 
 
 def broadcast_if_files_small(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.components import both_directions
-from trendloom.operators.joins import sized
+from trendloom.operators.joins import SkewedKey, sized
 from trendloom.workspace import checkpoint
 
 # The steps between two checkpoints form one plan, in which the links are shuffled at most once.
@@ -18,13 +18,14 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     equal_share = 1 / max(graph.count, 1)
     # The scores have one row per node in every step, so one measurement settles all the joins.
     nodes, strategy = graph.rows, graph.strategy
-    shares = links.join(nodes.hint(strategy), "node")
+    by_node = SkewedKey(links, "node", spread_by="neighbour")
+    shares = by_node.join(links, nodes, strategy)
     shares = checkpoint(shares.select("node", "neighbour", (F.col("weight") / F.col("strength")).alias("share")))
 
     scores = nodes.select("node", F.lit(equal_share).alias("score"))
     received = (1 - damping) * equal_share + damping * F.sum(F.col("score") * F.col("share"))
     for step in range(1, iterations + 1):
-        flows = shares.join(scores.hint(strategy), "node")
+        flows = by_node.join(shares, scores, strategy)
         scores = flows.groupBy("neighbour").agg(received.alias("score")).withColumnRenamed("neighbour", "node")
         if step % STEPS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)

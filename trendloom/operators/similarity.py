@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.operators.joins import join_side, tiled_join
+from trendloom.operators.joins import join_side, lookup_join, tiled_join
 from trendloom.workspace import checkpoint
 
 MAX_PACKED_ITEMS = 4_096
@@ -55,7 +55,7 @@ def _packed_pairs(members: DataFrame, ratio: Fraction, min_size: int) -> DataFra
     frequencies = members.groupBy("item").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
     shareable = F.when(F.col("sets").isNotNull(), F.struct("sets", "item"))
     packed = checkpoint(
-        members.join(join_side(frequencies), "item", "left")
+        lookup_join(members, frequencies, "item", "set_id")
         .groupBy("set_id")
         .agg(F.count("*").alias("size"), F.sort_array(F.collect_list(shareable))["item"].alias("items"))
         .where((F.col("size") >= min_size) & (F.size("items") >= _share_of(F.col("size"), ratio)))
