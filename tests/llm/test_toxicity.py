@@ -1,11 +1,12 @@
 """The toxicity model, judged on held-out rows. The insults in the small cases are made-up words."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import documents, prose, sample_rows, with_clashing, write_corpus
+from tests.llm.support import WORDS, documents, prose, sample_rows, with_clashing, write_corpus
 from tests.support import rows_of, table
 from trendloom.llm import queries
 from trendloom.llm.toxicity import drop_toxic, train_toxicity_model
@@ -57,6 +58,18 @@ def test_unseen_forms_of_known_insults_count(spark, model):
     assert rows_of(drop_toxic(documents(spark, [(1, inflected), (2, harmless)]), model)) == [(2, harmless)]
 
 
+def test_insults_are_found_in_a_script_without_spaces(spark):
+    signs = [chr(0x4E00 + number) for number in range(120)]
+    spelling = dict(zip([*WORDS, *INSULTS], map("".join, random.Random(0).sample(list(product(signs, signs)), 400))))
+
+    def respelled(text):
+        return "".join(spelling[word] for word in text.split())
+
+    model = train_toxicity_model(table(spark, EXAMPLES, [(n, respelled(text), toxic) for n, text, toxic in LABELLED]))
+    docs = documents(spark, [(n, respelled(insulting(n) if n % 2 else prose(n, 90))) for n in range(910, 930)])
+    assert rows_of(drop_toxic(docs, model), "doc_id") == list(zip(range(910, 930, 2)))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untrained = train_toxicity_model(table(spark, EXAMPLES, []))
     assert drop_toxic(documents(spark, [(1, insulting(1)), (2, None)]), untrained).count() == 2

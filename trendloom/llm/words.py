@@ -12,6 +12,9 @@ STEM_LETTERS = 5
 
 # Letters, marks and digits make up words. The last entry, an ideograph, stands for all higher code points.
 _IN_WORD = np.array([unicodedata.category(chr(code))[0] in "LMN" for code in range(0x20001)])
+# The blocks of scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and ideographs.
+_UNSPACED_BLOCKS = np.r_[0xE00:0xF00, 0x1000:0x10A0, 0x1780:0x1800, 0x3040:0x3100, 0x3400:0xA000, 0x20000]
+_UNSPACED = np.isin(np.arange(len(_IN_WORD)), _UNSPACED_BLOCKS)
 # The 64-bit golden ratio, an odd multiplier that spreads bits well.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -47,16 +50,25 @@ class FoldedTexts:
         return int(span[0]), min(int(span[1]) + 1, len(text))
 
     def word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """A row for every word, with 64-bit hashes of its stem and of itself, and the rows at which each text begins."""
-        bounds = np.concatenate([[0], np.flatnonzero(self.codes == SPACE) + 1])
+        """A row for every word, with 64-bit hashes of its stem and of itself, and the rows at which each text begins.
+
+        In a script without spaces, every letter is a stem, and its word is that letter together with the next.
+        """
+        unspaced = np.flatnonzero(_UNSPACED.take(self.codes, mode="clip"))
+        cuts = np.union1d(unspaced, unspaced + 1)
+        cuts = cuts[(self.codes[cuts - 1] != SPACE) & (self.codes[cuts] != SPACE)]
+        codes, offsets = np.insert(self.codes, cuts, SPACE), self.offsets + np.searchsorted(cuts, self.offsets)
+
+        bounds = np.concatenate([[0], np.flatnonzero(codes == SPACE) + 1])
         starts, lengths = bounds[:-1], np.diff(bounds)
         powers = np.cumprod(np.full(lengths.max(initial=0), _MULTIPLIER))
-        places = np.arange(len(self.codes)) - np.repeat(starts, lengths)
-        letters = self.codes * powers[places]
+        places = np.arange(len(codes)) - np.repeat(starts, lengths)
+        letters = codes * powers[places]
         # Inverted, so that a short word differs from its stem.
         stems = ~np.add.reduceat(letters * (places < STEM_LETTERS), starts)
-        hashes = np.stack([stems, np.add.reduceat(letters, starts)], axis=1)
-        return scrambled(hashes), np.searchsorted(bounds, self.offsets)
+        words = np.add.reduceat(letters, starts)
+        words[_UNSPACED.take(codes[starts], mode="clip")] += self.codes[unspaced + 1]
+        return scrambled(np.stack([stems, words], axis=1)), np.searchsorted(bounds, offsets)
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
