@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.llm.chat_layouts import COMMON_LAYOUTS, Layout, canonical_turns
-from trendloom.operators.joins import join_null_safe, sized
+from trendloom.operators.joins import SkewedKey, sized
 from trendloom.operators.ranking import row_numbers
 from trendloom.workspace import materialize
 
@@ -114,6 +114,7 @@ def format_conversations(
     Turns go by position and index, nulls last, and ties by role and text; repeated rows all stay. A null role or
     text is empty, a null conv_id is a conversation of its own, and other columns are ignored.
     """
+    turns = turns.select("conv_id", "position", "index", "role", "text")
     return _rendered(_in_parts(turns, lambda rows: rows, part_turns), template)
 
 
@@ -127,6 +128,7 @@ def format_records(
 
     Long conversations are found by counting records, so each record is parsed only once.
     """
+    records = records.select("conv_id", "position", "record")
     return _rendered(_in_parts(records, lambda rows: canonical_turns(rows, layouts), part_turns), template)
 
 
@@ -144,8 +146,13 @@ def _in_parts(rows: DataFrame, turns_of: Callable[[DataFrame], DataFrame], part_
     if not long.count:
         return turns_of(rows).select(*fields).withColumns(whole)
 
+    # As JSON, a null id is a key like any other.
+    key = F.to_json(F.struct("conv_id")).alias("key")
+    keyed = rows.select("*", key, F.xxhash64(*rows.columns).alias("draw"))
+    by_key = SkewedKey(keyed, "key", spread_by="draw")
+
     def turns(how: str) -> DataFrame:
-        return turns_of(join_null_safe(rows, long.hinted("conv_id"), ["conv_id"], how)).select(*fields)
+        return turns_of(by_key.join(keyed, long.rows.select(key), long.strategy, how)).select(*fields)
 
     # Equal turns may stand in any order, so a crowd of them is spread by the partitions that they came from.
     spread = turns("left_semi").withColumn("origin", F.spark_partition_id())

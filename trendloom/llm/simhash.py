@@ -167,7 +167,7 @@ def _blocks(points: DataFrame, grids: Sequence[Grid], block_points: int) -> Data
     placed = points.select("fingerprint", F.explode(_cells(F.col("fingerprint"), grids)).alias("cell"))
     crowded = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_points).alias("blocks")).where("blocks > 1")
     block = F.pmod(F.xxhash64("fingerprint"), F.coalesce("blocks", F.lit(1))).alias("block")
-    blocks = placed.join(join_side(crowded), "cell", "left").groupBy("cell", block)
+    blocks = lookup_join(placed, crowded, "cell", "fingerprint").groupBy("cell", block)
     return blocks.agg(F.collect_list("fingerprint").alias("points"))
 
 

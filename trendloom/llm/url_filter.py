@@ -12,7 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.operators.joins import join_side, lookup_join, sized
+from trendloom.operators.joins import Sized, lookup_join, sized
 from trendloom.session import shuffle_partitions
 from trendloom.sources.tables import empty_table
 from trendloom.workspace import materialize
@@ -75,7 +75,7 @@ def mine_url_rules(
         return empty_table(spark, RULE_SCHEMA)
     # A token that is a rule by itself would only make longer ones redundant, so it gets a basket of its own.
     alone = F.when(F.col("blocked_urls") / F.col("urls") >= min_confidence, F.col("token"))
-    baskets = uses.where("blocked").join(frequent.hinted(), "token").groupBy("url", alone)
+    baskets = lookup_join(uses.where("blocked"), frequent, "token", "url", "inner").groupBy("url", alone)
     baskets = materialize(_short_baskets(baskets.agg(F.sort_array(F.collect_list("token")).alias("items")), max_tokens))
     miner = FPGrowth(minSupport=(least - 0.5) / baskets.count(), numPartitions=shuffle_partitions(spark))
     candidates = (
@@ -88,15 +88,15 @@ def mine_url_rules(
     )
 
     rules = sized(
-        _matches(labelled, join_side(candidates))
+        _matches(labelled, sized(candidates))
         .groupBy("pattern", "rarest")
         .agg(F.count_if("blocked").alias("blocked_urls"), F.avg(F.col("blocked").cast("int")).alias("confidence"))
         .where((F.col("blocked_urls") >= least) & (F.col("confidence") >= min_confidence))
     )
     if not rules.count:
         return empty_table(spark, RULE_SCHEMA)
-    as_urls = rules.rows.select(F.col("pattern").alias("longer"), F.split("pattern", " ").alias("tokens"))
-    redundant = _matches(as_urls, rules.hinted()).where("pattern != longer").select(F.col("longer").alias("pattern"))
+    as_urls = rules.rows.select(F.col("pattern").alias("url"), F.split("pattern", " ").alias("tokens"))
+    redundant = _matches(as_urls, rules).where("pattern != url").select(F.col("url").alias("pattern"))
     return materialize(rules.rows.join(redundant, "pattern", "left_anti"))
 
 
@@ -113,7 +113,7 @@ def judge_urls(pages: DataFrame, mined_rules: DataFrame, site_rules: Mapping[str
     if wrong := [rule for rule, verdict in site_rules.items() if "/" not in rule or verdict not in (ALLOW, BLOCK)]:
         raise ValueError(f"a site rule is host/path and says allow or block, unlike {wrong}")
     urls = pages.select("page_id", "url")
-    hits = _matches(urls.select("url", url_tokens(F.col("url")).alias("tokens")), join_side(mined_rules))
+    hits = _matches(urls.select("url", url_tokens(F.col("url")).alias("tokens")), sized(mined_rules))
     best = hits.groupBy("url").agg(
         F.min_by("pattern", F.struct(-F.col("confidence"), "pattern")).alias("mined_rule"),
         F.max("confidence").alias("confidence"),
@@ -142,9 +142,9 @@ def _longest_fit(host: Column, path: Column, site_rules: Mapping[str, str]) -> C
     return F.coalesce(*map(if_it_fits, longest_first), F.lit(None).cast("string"))
 
 
-def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row with every rule whose pattern lies within its `tokens`."""
-    postings = rows.withColumn("rarest", F.explode("tokens")).join(rules, "rarest")
+def _matches(rows: DataFrame, rules: Sized) -> DataFrame:
+    """Each row (url, tokens) with every rule whose pattern lies within its tokens."""
+    postings = lookup_join(rows.withColumn("rarest", F.explode("tokens")), rules, "rarest", "url", "inner")
     return postings.where(F.size(F.array_except(F.split("pattern", " "), "tokens")) == 0)
 
 
