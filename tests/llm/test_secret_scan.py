@@ -19,7 +19,7 @@ PLAIN_KINDS = {
 
 def plain_report(doc_id, text):
     spans = sorted(
-        (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, least)) in enumerate(PLAIN_KINDS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -61,6 +61,12 @@ def test_strong_findings_equal_a_plain_scan(spark, data_root, tmp_path, capsys):
         assert [span for span in spans.split(",") if span.partition(":")[0] in PLAIN_KINDS] == labels
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    report = queries.secret_report(spark, write_corpus(tmp_path, documents=[(1, f"😀 my_Token = '{HEX}'")]))
+    spans = "assign:5:46,hex:14:46"
+    assert rows_of(report) == [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
+
+
 def test_weak_parts_count_only_beside_their_complement(spark):
     cases = {
         "user=ann pwd=x1": ["ann", "x1"],
