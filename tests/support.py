@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -88,6 +89,19 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The bytes that the session's tasks write to shuffles during `work`."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
 def run_duckdb(data_dir: str, sql: str) -> pa.Table:
     """Answer SQL over the input tables of a data folder."""
     connection = duckdb.connect()

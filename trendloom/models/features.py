@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendloom.analytics.snapshots import present
 from trendloom.functions.tags import TagStyle
 from trendloom.functions.text import words
+from trendloom.session import shuffle_partitions
 
 # Models learn from what first trended before this day and are judged on the rest, as they would be in use.
 DEFAULT_CUTOFF = date(2024, 3, 1)
@@ -18,13 +19,19 @@ def is_early(cutoff: date) -> Column:
     return F.min("trending_day") < F.lit(cutoff)
 
 
-def video_terms(snapshots: DataFrame, *fields: str) -> DataFrame:
+def video_terms(snapshots: DataFrame, *fields: str, videos: DataFrame | None = None) -> DataFrame:
     """The distinct (video_id, term) of the named fields over all of a video's rows.
 
-    The field `tags` gives whole clean tags; any other gives the words of its whole text.
+    The field `tags` gives whole clean tags; any other gives the words of its whole text. With `videos`, a table
+    with one row per video_id, only these get terms, and each term comes with the columns of its video.
     """
     style = TagStyle.CLEAN
     tags = F.filter(F.transform(style.pieces(F.col("tags")), style.spell), style.keeps)
     lists = (F.coalesce(tags if field == "tags" else words(F.col(field)), F.array()) for field in fields)
     texts = present(snapshots, "video_id").select("video_id", *fields).distinct()
-    return texts.select("video_id", F.explode(F.concat(*lists)).alias("term")).distinct()
+    # Texts are far smaller than their terms, which need no shuffle of their own once a video's texts lie together.
+    texts = texts.repartition(shuffle_partitions(snapshots.sparkSession), "video_id")
+    columns = ["video_id"]
+    if videos is not None:
+        texts, columns = texts.join(videos.hint("merge"), "video_id"), videos.columns
+    return texts.select(*columns, F.explode(F.concat(*lists)).alias("term")).distinct()

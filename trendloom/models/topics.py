@@ -4,20 +4,27 @@ The model is probabilistic latent semantic analysis with smoothing, fitted by ex
 table with one row of topic weights per video and per term, so the vocabulary needs no cap, and every pass reads
 every term of every video. The first guess comes from anchor terms, whose company differs most (after Arora et al.,
 "A practical algorithm for topic modeling with provable guarantees", 2013); random ones often end in mixed themes.
+
+The videos stay in their blocks through all passes. A pass shuffles one sum per block and term, and only for the
+terms that several blocks have.
 """
 
+import sys
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.analytics.snapshots import present
 from trendloom.models.features import video_terms
-from trendloom.operators.joins import Sized, SkewedKey, lookup_join, sized
+from trendloom.operators.blocks import Block, beside, block_count, changed, kept, to_blocks, to_table, totals_by_key
+from trendloom.operators.joins import Sized, sized
 from trendloom.operators.ranking import largest_first, top_n
-from trendloom.session import shuffle_partitions
 from trendloom.sources.tables import empty_table
-from trendloom.workspace import checkpoint, materialize
+from trendloom.workspace import materialize
 
 _SCHEMA = "country string, topic int, top_terms array<string>, videos bigint, share double"
 
@@ -27,6 +34,8 @@ PASSES = 12
 ANCHOR_CANDIDATES = 512
 # What every video and every term is taken to have of each topic before any evidence.
 VIDEO_PRIOR, TERM_PRIOR = 0.1, 0.05
+# So many (video, term) make a block, which one task holds in memory.
+BLOCK_USES = 3_000_000
 
 
 def country_topics(snapshots: DataFrame, topics: int = 12, passes: int = PASSES) -> DataFrame:
@@ -36,17 +45,15 @@ def country_topics(snapshots: DataFrame, topics: int = 12, passes: int = PASSES)
     are mainly about it, and its share of all of them. Every video that has a term counts.
     """
     spark = snapshots.sparkSession
-    terms = checkpoint(video_terms(snapshots, "title", "tags"))
+    origin = F.xxhash64("channel_title" if "channel_title" in snapshots.columns else "country")
+    videos = present(snapshots, "video_id").groupBy("video_id").agg(F.min(origin).alias("origin"))
+    terms = materialize(video_terms(snapshots, "title", "tags", videos=videos))
     vocabulary = sized(terms.groupBy("term").agg(F.count("*").alias("videos")))
     if not vocabulary.count:
         return empty_table(spark, _SCHEMA)
-    # A term counts as far as other videos have it too; a video's own terms would only confirm its first guess.
-    # Hashes keep the many joins narrow, and a collision would merely let two rows share their weights.
-    uses = lookup_join(terms, vocabulary, "term", "video_id", "inner").selectExpr(
-        "xxhash64(video_id) AS video", "xxhash64(term) AS term", "1 - 0.99D / videos AS weight"
-    )
-    uses = checkpoint(uses.repartition(shuffle_partitions(spark), "video", "term"))
-    model = _fit(uses, _first_guess(uses, topics), topics, passes)
+    # Hashes keep the blocks narrow, and a collision would merely let two rows share their weights.
+    uses = terms.selectExpr("origin", "xxhash64(video_id) AS video", "xxhash64(term) AS term")
+    model = _fit(uses, vocabulary, _first_guess(uses, vocabulary.rows, topics), passes)
 
     weights = [f"topic_{topic}" for topic in range(topics)]
     model = model.selectExpr("is_term", "key", f"array({', '.join(weights)}) AS mix", f"{' + '.join(weights)} AS total")
@@ -65,18 +72,18 @@ def country_topics(snapshots: DataFrame, topics: int = 12, passes: int = PASSES)
     return named.select("country", "topic", "top_terms", "videos", share.alias("share"))
 
 
-def _first_guess(uses: DataFrame, topics: int) -> DataFrame:
-    """The `odds` of each topic for the most used terms, from how often these share a video."""
+def _first_guess(uses: DataFrame, vocabulary: DataFrame, topics: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most used terms and their odds of each topic, from how often they share a video."""
     spark = uses.sparkSession
-    most_used = uses.groupBy("term").count().orderBy(F.desc("count"), "term").limit(ANCHOR_CANDIDATES).toArrow()["term"]
+    by_use = vocabulary.selectExpr("xxhash64(term) AS key", "videos").orderBy(F.desc("videos"), "key")
+    most_used = by_use.limit(ANCHOR_CANDIDATES).toArrow()["key"]
     places = spark.createDataFrame(pa.table({"term": most_used, "place": np.arange(len(most_used))}))
     lists = uses.join(F.broadcast(places), "term").groupBy("video").agg(F.collect_list("place").alias("places"))
     pairs = lists.withColumn("a", F.explode("places")).withColumn("b", F.explode("places")).groupBy("a", "b").count()
     a, b, videos = (column.to_numpy() for column in pairs.toArrow().columns)
     together = np.zeros((len(most_used), len(most_used)))
     together[a, b] = videos
-    odds = _anchor_odds(together, topics).tolist()
-    return F.broadcast(spark.createDataFrame(pa.table({"term": most_used, "odds": odds})))
+    return most_used.to_numpy(), _anchor_odds(together, topics)
 
 
 def _anchor_odds(together: np.ndarray, topics: int) -> np.ndarray:
@@ -94,34 +101,68 @@ def _anchor_odds(together: np.ndarray, topics: int) -> np.ndarray:
     return (directions @ directions[anchors].T) ** 2
 
 
-def _fit(uses: DataFrame, guess: DataFrame, topics: int, passes: int) -> DataFrame:
-    """From (video, term, weight), the table (is_term, key, topic_0, topic_1, ...) of weight per topic."""
-    names = [f"topic_{topic}" for topic in range(topics)]
+def _fit(uses: DataFrame, vocabulary: Sized, guess: tuple[np.ndarray, np.ndarray], passes: int) -> DataFrame:
+    """From (origin, video, term), the table (is_term, key, topic_0, topic_1, ...) of weight per topic."""
+    spark, names = uses.sparkSession, [f"topic_{topic}" for topic in range(guess[1].shape[1])]
+    # Uploaders repeat their own tags, so fewer terms are shared if videos of one origin lie side by side.
+    divided = uses.repartitionByRange(block_count(spark, uses.count(), BLOCK_USES), "origin", "video")
+    earlier = kept(to_blocks(divided.drop("origin")).map(_numbered))
+    counts = totals_by_key(earlier.map(lambda block: (block.terms, np.bincount(block.term))))
+    blocks = kept(beside(earlier, counts, partial(_guessed, guess)))
+    for step in range(1, passes + 1):
+        totals = blocks.map(lambda block: block.of_terms.sum(axis=1)).sum() + TERM_PRIOR * vocabulary.count
+        earlier.unpersist()
+        shared = totals_by_key(blocks.map(lambda block: (block.terms[block.shared], block.of_terms.T[block.shared])))
+        earlier, blocks = blocks, kept(beside(blocks, shared, partial(_improved, totals)), step)
+
+    def table(weights: RDD) -> DataFrame:
+        columns = weights.map(lambda arrays: dict(zip(["key", *names], arrays)))
+        return to_table(spark, columns, ", ".join(["key bigint", *(f"{name} double" for name in names)]))
+
+    of_videos = table(blocks.map(lambda block: (block.videos, *block.of_videos)))
+    of_terms = table(blocks.map(lambda block: (block.terms, *block.of_terms))).groupBy("key").sum(*names)
+    model = materialize(of_videos.selectExpr("false AS is_term", "*").union(of_terms.selectExpr("true", "*")))
+    earlier.unpersist()
+    blocks.unpersist()
+    return model
+
 
-    def summed(rows: DataFrame, odds: list[str]) -> DataFrame:
-        """Share out each use among the topics by its odds, and add the shares up per video and per term."""
-        ends = "inline(array(struct(false AS is_term, video AS key), struct(true AS is_term, term AS key)))"
-        rows = rows.selectExpr("video", "term", "weight", *(f"{value} AS {name}" for value, name in zip(odds, names)))
-        rows = rows.selectExpr(ends, f"weight / ({' + '.join(names)}) AS scale", *names)
-        return materialize(rows.groupBy("is_term", "key").agg(*(F.expr(f"sum(scale * {n}) AS {n}") for n in names)))
+def _numbered(uses: np.ndarray) -> Block:
+    """A block's distinct `videos` and `terms`, and for each use the place of its `video` and `term` among them."""
+    in_order = uses[:, np.lexsort(uses[::-1])]
+    (videos, video), (terms, term) = (np.unique(column, return_inverse=True) for column in in_order)
+    return Block(videos=videos, terms=terms, video=video.astype(np.int32), term=term.astype(np.int32))
 
+
+def _guessed(guess: tuple[np.ndarray, np.ndarray], block: Block, videos: np.ndarray) -> Block:
+    """The block with its first weights, given how many `videos` of all blocks have each of its terms."""
+    most_used, their_odds = guess
+    topics = their_odds.shape[1]
     # A slight pseudo-random leaning tells apart the topics that the guess does not.
-    guessed = [
-        f"coalesce(odds[{topic}], 0) + IF(pmod(term, {topics}) = {topic}, 0.012D, 0.01D)" for topic in range(topics)
-    ]
-    model = summed(uses.join(guess, "term", "left"), guessed)
-    by_video, by_term = SkewedKey(uses, "video", spread_by="term"), SkewedKey(uses, "term", spread_by="video")
-    for _ in range(passes):
-        sums = (f"sum(IF(is_term, {name} + {TERM_PRIOR}, 0))" for name in names)
-        rows, *totals = model.selectExpr("count(*)", *sums).first()
-        strategy = Sized(model, rows, 8 * (topics + 2) * rows).strategy
-        of_videos = model.where("NOT is_term").selectExpr("key AS video", *(f"{n} AS video_{n}" for n in names))
-        of_terms = model.where("is_term").selectExpr(
-            "key AS term", *(f"({n} + {TERM_PRIOR}) / {total!r}D AS term_{n}" for n, total in zip(names, totals))
-        )
-        odds = [f"(video_{name} + {VIDEO_PRIOR}) * term_{name}" for name in names]
-        model = summed(by_term.join(by_video.join(uses, of_videos, strategy), of_terms, strategy), odds)
-    return model
+    odds = np.where(block.terms % topics == np.arange(topics)[:, None], 0.012, 0.01)
+    _, here, there = np.intersect1d(block.terms, most_used, return_indices=True)
+    odds[:, here] += their_odds[there].T
+    # A term counts as far as other videos have it too; a video's own terms would only confirm its first guess.
+    block = changed(block, weight=1 - 0.99 / videos, shared=videos > np.bincount(block.term))
+    return _shared_out(block, np.ones((topics, len(block.videos))), odds)
+
+
+def _improved(totals: np.ndarray, block: Block, of_shared_terms: np.ndarray) -> Block:
+    """The block after a pass, given the topics' `totals` and the weights of its shared terms over all blocks."""
+    of_terms = block.of_terms.copy()
+    of_terms[:, block.shared] = of_shared_terms.T
+    return _shared_out(block, block.of_videos + VIDEO_PRIOR, (of_terms + TERM_PRIOR) / totals[:, None])
+
+
+def _shared_out(block: Block, video_odds: np.ndarray, term_odds: np.ndarray) -> Block:
+    """Share out each use among the topics by its odds, and add the shares up per video and per term."""
+    video, term = block.video.astype(np.intp), block.term.astype(np.intp)
+    scale = block.weight[term] / sum(left[video] * right[term] for left, right in zip(video_odds, term_odds))
+    of_videos, of_terms = np.empty_like(video_odds), np.empty_like(term_odds)
+    for topic, (left, right) in enumerate(zip(video_odds, term_odds)):
+        shares = scale * (left[video] * right[term])
+        of_videos[topic], of_terms[topic] = np.bincount(video, shares), np.bincount(term, shares)
+    return changed(block, of_videos=of_videos, of_terms=of_terms)
 
 
 def _typical_terms(model: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -135,3 +176,7 @@ def _typical_terms(model: DataFrame, vocabulary: DataFrame) -> DataFrame:
     leading = top_n(weights, ["topic"], largest_first("score", "term"), TOP_TERMS)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))
     return leading.groupBy("topic").agg(in_order["term"].alias("top_terms"))
+
+
+# These functions travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
