@@ -15,7 +15,7 @@ from trendloom.operators.cooccurrence import co_occurrences
 from trendloom.operators.joins import Sized, join_both_ends, join_side, lookup_join, sized
 from trendloom.operators.pagerank import pagerank
 from trendloom.operators.similarity import similar_sets
-from trendloom.workspace import checkpoint
+from trendloom.workspace import checkpoint, materialize
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ def tag_communities(snapshots: DataFrame) -> DataFrame:
 
     The Louvain method divides the whole network, in which a link's weight is the number of videos with both tags.
     """
-    members = checkpoint(video_tags(snapshots))
+    members = materialize(video_tags(snapshots))
     # Hashes keep the many joins narrow. A collision would only put two tags into one community.
     found = louvain(members.select(F.xxhash64("video_id").alias("set_id"), F.xxhash64("tag").alias("item")))
     tags = members.groupBy("tag").agg(F.count("*").alias("videos"))

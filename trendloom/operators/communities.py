@@ -1,4 +1,4 @@
-"""Communities of items that share sets, by the Louvain method, as joins and aggregations.
+"""Communities of items that share sets, by the Louvain method.
 
 Two items are linked with the weight of the sets that hold both. The links are never stored: a node's weight towards
 a community is the sum, over its sets, of its items there times the community's. So every link counts, however weak.
@@ -7,44 +7,73 @@ Nodes move to the neighbouring community that raises modularity most; the commun
 next level (Blondel et al., "Fast unfolding of communities in large networks", 2008). Here many nodes move at once.
 So that two do not swap places for ever, each sweep allows moves in only one direction of a fresh pseudo-random
 order of the communities. A sweep that lowers the modularity is undone and tried again with fewer moves.
+
+The sets stay in their blocks through all sweeps and levels, and the nodes lie in as many shards, by ranges of their
+keys. In a sweep the shards tell the blocks each node's community, and get back one sum per node and community.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
+import numpy as np
+from pyspark import RDD, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.operators.joins import TILE_ROWS, SkewedKey, lookup_join, sized, spread_join, tiled_join
+from trendloom.functions.hashing import xxhash64
+from trendloom.operators.blocks import (
+    Block,
+    beside,
+    block_count,
+    changed,
+    compressed,
+    deliver,
+    expanded,
+    joined,
+    kept,
+    run_starts,
+    runs,
+    summed,
+    to_blocks,
+    to_table,
+    totals_by_key,
+)
+from trendloom.operators.joins import TILE_ROWS, join_side, lookup_join, sized
 from trendloom.workspace import materialize
 
 TOLERANCE = 0.002
+# So many pairs of nodes within a set make a block, and about as many reach a shard.
+BLOCK_PAIRS = 12_000_000
 # After so many sweeps in a row without a gain, the remaining moves only get in each other's way.
 _PATIENCE = 4
+# A shard adds up the ties that it has received whenever at least so many are waiting.
+_PENDING_TIES = 2_000_000
 
 
 @dataclass(frozen=True)
 class _Level:
-    """The (set_id, node, items) of one level, the weight of all links from both ends, and how to join its tables."""
+    """The blocks of sets of one level, the weight of all links from both ends, and the nodes before each shard."""
 
-    members: DataFrame
+    blocks: RDD
     total_weight: float
-    strategy: str
-    by_node: SkewedKey
-    has_crowded_set: bool
+    offsets: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Division:
-    """Each (node, strength) with its `home` and `best` community.
+    """The shards with each node's `home` and `best` community. A community goes by the rank of its founder's key.
 
     `modularity` is exact up to a constant of the level, and `promise` is the sum of what each best move would add.
+    `moves` counts the nodes that moved to make this division.
     """
 
-    choices: DataFrame
+    choices: RDD
     modularity: float
     promise: float
+    moves: int
 
 
 def louvain(members: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -57,69 +86,201 @@ def louvain(members: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     # Items that are in just the same sets belong together, so they start as one node.
     same_sets = F.xxhash64(F.bit_xor(F.xxhash64("set_id")), F.count("*"))
     twins = sized(members.groupBy("item").agg(same_sets.alias("node")))
+    if not twins.count:
+        return twins.rows.withColumnRenamed("node", "community")
     assigned, seeds = twins.rows, count()
-    members = lookup_join(members, twins, "item", "set_id", "inner").withColumn("items", F.lit(1))
-    while True:
-        members = materialize(members.groupBy("set_id", "node").agg(F.sum("items").alias("items")))
-        level, alone = _start_level(members)
-        settled = _settle(level, alone, tolerance, seeds) if level.total_weight else None
-        if settled is None:
-            return assigned.select("item", F.col("node").alias("community"))
-        homes = settled.select("node", "home")
-        members, assigned = (
-            key.join(rows, homes, level.strategy).drop("node").withColumnRenamed("home", "node")
-            for rows, key in [(members, level.by_node), (assigned, SkewedKey(assigned, "node", spread_by="item"))]
-        )
-
-
-def _start_level(members: DataFrame) -> tuple[_Level, DataFrame]:
-    """The level, and its (node, strength, community) with every node alone."""
-    sizes = members.groupBy("set_id").agg(F.sum("items").alias("size"), F.count("*").alias("nodes"))
-    nodes = lookup_join(members, sizes, "set_id", "node", "inner").groupBy("node")
-    nodes = sized(nodes.agg(F.expr("sum(items * (size - 1D)) AS strength"), F.max("nodes").alias("most_nodes")))
-    total_weight, most_nodes = nodes.rows.agg(F.sum("strength"), F.max("most_nodes")).first()
-    by_node = SkewedKey(members, "node", spread_by="set_id")
-    level = _Level(members, total_weight or 0.0, nodes.strategy, by_node, (most_nodes or 0) > TILE_ROWS)
-    return level, nodes.rows.selectExpr("node", "strength", "node AS community")
-
-
-def _settle(level: _Level, alone: DataFrame, tolerance: float, seeds: Iterator[int]) -> DataFrame | None:
-    """Sweep until the level has converged. Returns each node's `home`, or None if no node has moved."""
-    best = first = _assess(level, alone)
-    share, failures = 1.0, 0
+    members = lookup_join(members, twins, "item", "set_id", "inner")
+    blocks = kept(_set_blocks(materialize(members.groupBy("set_id", "node").agg(F.count("*").alias("items")))))
+    while (settled := _settle(blocks, tolerance, seeds)) is not None:
+        homes = settled.map(lambda shard: {"node": shard.keys, "home": shard.home_key})
+        homes = to_table(members.sparkSession, homes, "node bigint, home bigint")
+        assigned = lookup_join(assigned, homes, "node", "item", "inner").selectExpr("item", "home AS node")
+        new_keys = deliver(settled.map(lambda shard: ((to, shard.home_key[at]) for to, at in shard.routes.items())))
+        earlier, blocks = blocks, kept(beside(blocks, new_keys, _merged))
+        blocks.count()
+        earlier.unpersist()
+        settled.unpersist()
+    blocks.unpersist()
+    return assigned.select("item", F.col("node").alias("community"))
+
+
+def _set_blocks(members: DataFrame) -> RDD:
+    """The (set_id, node, items) in blocks. A crowded set is copied, and in each copy one strip of it is `asking`."""
+    sizes = materialize(members.groupBy("set_id").agg(F.count("*").alias("nodes")))
+    (pairs,) = sizes.selectExpr("sum(double(nodes) * nodes)").first()
+    rows = (
+        members.join(join_side(sizes.where(F.col("nodes") > TILE_ROWS)), "set_id", "left")
+        .selectExpr("*", f"ceil(coalesce(nodes, 1) / {TILE_ROWS}) AS strips")
+        .selectExpr("*", "explode(sequence(0L, strips - 1)) AS strip")
+        .selectExpr("xxhash64(set_id, strip) AS copy", "node", "items", "IF(pmod(node, strips) = strip, items, 0L)")
+        .toDF("copy", "node", "items", "asking")
+    )
+    blocks = to_blocks(rows.repartition(block_count(members.sparkSession, pairs, BLOCK_PAIRS), "copy"))
+    return blocks.map(lambda columns: _numbered(*columns))
+
+
+def _numbered(sets: np.ndarray, nodes: np.ndarray, items: np.ndarray, asking: np.ndarray) -> Block:
+    """A block with the ascending `keys` of its nodes, and one row per place of a `node` and `set`, in this order."""
+    (keys, node), (set_ids, sets) = np.unique(nodes, return_inverse=True), np.unique(sets, return_inverse=True)
+    rows, sums = summed(node * len(set_ids) + sets, np.column_stack([items, asking]))
+    node, sets, items, asking = (column.astype(np.uint32) for column in (*np.divmod(rows, len(set_ids)), *sums.T))
+    return Block(keys=keys, node=node, set=sets, items=items, asking=asking)
+
+
+def _merged(block: Block, new_keys: dict) -> Block:
+    return _numbered(block.set, joined(new_keys.values())[block.node], block.items, block.asking)
+
+
+def _by_shard(keys: np.ndarray, shards: int) -> list[tuple[int, slice]]:
+    """Divide ascending keys, which are hashes, among shards with equal ranges."""
+    return runs((((keys >> 32) + (1 << 31)) * shards) >> 32)
+
+
+def _start_level(blocks: RDD) -> tuple[_Level, RDD]:
+    """The level, and its shards with the `keys` and `strength` of their nodes. `routes` lists those of each block."""
+    shard_count = blocks.getNumPartitions()
+
+    def strengths(block: Block) -> Iterator[tuple]:
+        strength = np.bincount(block.node, block.asking * (np.bincount(block.set, block.items)[block.set] - 1))
+        return ((to, (block.keys[at], strength[at].astype(np.int64))) for to, at in _by_shard(block.keys, shard_count))
+
+    def shard_of(inbox: dict) -> Block:
+        keys, strength = summed(*(joined(message[part] for message in inbox.values()) for part in (0, 1)))
+        routes = {sender: np.searchsorted(keys, own).astype(np.int32) for sender, (own, _) in inbox.items()}
+        return Block(keys=keys, strength=strength, routes=routes)
+
+    shards = kept(deliver(blocks.map(strengths)).map(shard_of))
+    nodes, weights = zip(*shards.map(lambda shard: (len(shard.keys), shard.strength.sum())).collect())
+    return _Level(blocks, float(sum(weights)), np.cumsum([0, *nodes])), shards
+
+
+def _settle(blocks: RDD, tolerance: float, seeds: Iterator[int]) -> RDD | None:
+    """Sweep until the level has converged. Returns shards with each node's `home_key`, or None if none has moved."""
+    level, shards = _start_level(blocks)
+    alone = shards.mapPartitionsWithIndex(partial(_alone, level.offsets))
+    best = first = _assess(level, alone, 0) if level.total_weight else None
+    shards.unpersist()
+    if first is None:
+        return None
+    share, failures, step = 1.0, 0, 1
     while best.promise >= tolerance and failures < _PATIENCE:
-        seed = next(seeds)
-        is_drawn = f"pmod(xxhash64(node, {seed}), 1024) < {1024 * share}"
-        moves = f"xxhash64({seed}, best) < xxhash64({seed}, home) AND {is_drawn}"
-        tried = _assess(level, best.choices.selectExpr("node", "strength", f"IF({moves}, best, home) AS community"))
+        tried = _assess(level, _move(best.choices, level.offsets, next(seeds), share), step)
         if tried.modularity > best.modularity:
-            best, share, failures = tried, min(1.0, 2 * share), 0
-        elif not best.choices.where(f"best != home AND {moves}").isEmpty():
+            best.choices.unpersist()
+            best, share, failures, step = tried, min(1.0, 2 * share), 0, step + 1
+            continue
+        tried.choices.unpersist()
+        if tried.moves:
             share, failures = share / 2, failures + 1
-    return None if best is first else best.choices
-
-
-def _assess(level: _Level, placed: DataFrame) -> _Division:
-    """Weigh, for each of the `placed` (node, strength, community), every community that shares a set with it."""
-    volumes = placed.groupBy("community").agg(F.sum("strength").alias("volume"))
-    homes = SkewedKey(placed, "community", spread_by="node").join(placed, volumes, level.strategy)
-    members = level.by_node.join(level.members, homes, level.strategy)
-    askers = members.selectExpr("set_id", "node", "items", "strength", "community AS home")
-    offers = members.groupBy("set_id", "community", "volume").agg(F.sum("items").alias("offered"))
-    ties = tiled_join(askers, offers, "set_id") if level.has_crowded_set else spread_join(askers, offers, ["set_id"])
-
-    total = f"{level.total_weight!r}D"
-    choices = materialize(
-        ties.groupBy("node", "strength", "home", "community", "volume")
-        .agg(F.expr("sum(items * double(offered - IF(community = home, items, 0))) AS weight"))
-        .selectExpr("*", f"weight - strength * (volume - IF(community = home, strength, 0)) / {total} AS gain")
-        .groupBy("node", "strength", "home")
-        .agg(
-            F.expr("max(struct(gain, community = home AS stays, community)) AS top"),
-            F.expr("max(IF(community = home, gain, NULL)) AS home_gain"),
-        )
-        .selectExpr("node", "strength", "home", "home_gain", "top.community AS best", "top.gain AS best_gain")
-    )
+    if best is first:
+        first.choices.unpersist()
+        return None
+    return best.choices
+
+
+def _alone(offsets: np.ndarray, number: int, shards: Iterator[Block]) -> list[Block]:
+    ranks = np.arange(offsets[number], offsets[number + 1])
+    return [changed(shard, home=ranks, home_key=shard.keys, moves=0) for shard in shards]
+
+
+def _move(choices: RDD, offsets: np.ndarray, seed: int, share: float) -> RDD:
+    """Move a drawn `share` of the nodes to their best community, if it comes before their home in the seed's order."""
+
+    def drawn(shard: Block) -> np.ndarray:
+        nodes = np.flatnonzero((shard.best != shard.home) & (xxhash64(shard.keys, seed) % 1024 < 1024 * share))
+        return nodes[np.argsort(shard.best[nodes], kind="stable")]
+
+    def ask_for_keys(shard: Block) -> Iterator[tuple]:
+        ranks = shard.best[drawn(shard)]
+        return ((to, ranks[at] - offsets[to]) for to, at in runs(np.searchsorted(offsets, ranks, "right") - 1))
+
+    def tell_keys(shard: Block, asked: dict) -> Iterator[tuple]:
+        return ((sender, shard.keys[places]) for sender, places in asked.items())
+
+    def moved(shard: Block, told: dict) -> Block:
+        nodes, keys = drawn(shard), joined(told.values())
+        allowed = xxhash64(seed, keys) < xxhash64(seed, shard.home_key[nodes])
+        movers, home, home_key = nodes[allowed], shard.home.copy(), shard.home_key.copy()
+        home[movers], home_key[movers] = shard.best[movers], keys[allowed]
+        return changed(shard, home=home, home_key=home_key, moves=len(movers))
+
+    return beside(choices, deliver(beside(choices, deliver(choices.map(ask_for_keys)), tell_keys)), moved)
+
+
+def _assess(level: _Level, placed: RDD, step: int) -> _Division:
+    """Weigh, for each node of the `placed` shards, every community that shares a set with it."""
+
+    def tell_homes(shard: Block, volumes: np.ndarray) -> Iterator[tuple]:
+        volume = volumes[np.unique(shard.home, return_inverse=True)[1]]
+        return ((to, (compressed(shard.home[at]), compressed(volume[at]))) for to, at in shard.routes.items())
+
+    placed, total = kept(placed), level.total_weight
+    volumes = totals_by_key(placed.map(lambda shard: summed(shard.home, shard.strength)))
+    homes = deliver(beside(placed, volumes, tell_homes))
+    ties = deliver(beside(level.blocks, homes, partial(_ties, placed.getNumPartitions())))
+    choices = kept(beside(placed, ties, partial(_choose, level.offsets[-1], total)), step)
+    gain, promise, moves = choices.map(lambda shard: np.array([shard.gain, shard.promise, shard.moves])).sum().tolist()
+    placed.unpersist()
     # Rounded, so that the order of summation cannot decide whether a sweep is kept.
-    figures = (f"round({value} / {total}, 10)" for value in ("sum(home_gain)", "2 * sum(best_gain - home_gain)"))
-    return _Division(choices, *choices.selectExpr(*figures).first())
+    return _Division(choices, round(gain / total, 10), round(2 * promise / total, 10), int(moves))
+
+
+def _ties(shards: int, block: Block, homes: dict) -> Iterator[tuple]:
+    """For each shard, the weight of its nodes towards each community within this block's sets."""
+    if not homes:
+        return
+    home, volume = (joined(expanded(message[part]) for message in homes.values()) for part in (0, 1))
+    communities, example, home = np.unique(home, return_index=True, return_inverse=True)
+    offers = block.set.astype(np.int64) * len(communities) + home[block.node]
+    offers, offered = summed(offers, block.items.astype(np.int64))
+    sets, offers = np.divmod(offers, len(communities))
+    first_offer, offer_count = run_starts(sets), np.bincount(sets)
+    first_row = np.r_[run_starts(block.node), len(block.node)]
+    for shard, own in _by_shard(block.keys, shards):
+        askers = np.arange(first_row[own.start], first_row[own.stop])
+        askers = askers[block.asking[askers] > 0]
+        counts = offer_count[block.set[askers]]
+        row = np.repeat(askers, counts)
+        offer = np.repeat(first_offer[block.set[askers]] - (np.cumsum(counts) - counts), counts) + np.arange(len(row))
+        node, other, width = block.node[row], offers[offer], own.stop - own.start
+        weight = block.asking[row] * (offered[offer] - (other == home[node]) * block.items[row])
+        pairs, weight = summed(other * width + node - own.start, weight)
+        other, node = np.divmod(pairs, width)
+        starts = run_starts(other)
+        met, lengths = other[starts], np.diff(starts, append=len(other))
+        steps = np.diff(communities[met], prepend=0)
+        yield shard, [compressed(part) for part in (steps, volume[example[met]], lengths, node, weight)]
+
+
+def _received(nodes: int, shard: Block, ties: dict) -> tuple[np.ndarray, ...]:
+    """The (node, community, weight, volume) of a shard's ties over all blocks, by node and community."""
+    pairs, weights, communities, volumes = [], [], [], []
+    for number, (sender, message) in enumerate(ties.items(), start=1):
+        steps, volume, lengths, node, weight = map(expanded, message)
+        communities.append(np.cumsum(steps))
+        volumes.append(volume)
+        pairs.append(shard.routes[sender][node].astype(np.int64) * nodes + np.repeat(communities[-1], lengths))
+        weights.append(weight)
+        if number == len(ties) or sum(map(len, pairs[1:])) >= max(_PENDING_TIES, len(pairs[0])):
+            pairs, weights = ([each] for each in summed(joined(pairs), joined(weights)))
+            distinct, example = np.unique(joined(communities), return_index=True)
+            communities, volumes = [distinct], [joined(volumes)[example]]
+    node, community = np.divmod(pairs[0], nodes)
+    return node, community, weights[0], volumes[0][np.searchsorted(communities[0], community)]
+
+
+def _choose(nodes: int, total_weight: float, shard: Block, ties: dict) -> Block:
+    """Give each node its `best` community. Of equal ones that is its home, or else the one with the greatest key."""
+    if not ties:
+        return changed(shard, best=shard.home, gain=0.0, promise=0.0)
+    node, community, weight, volume = _received(nodes, shard, ties)
+    strength, is_home = shard.strength[node].astype(float), community == shard.home[node]
+    gain = weight - strength * (volume - is_home * strength) / total_weight
+    starts = run_starts(node)
+    top, at_home = np.maximum.reduceat(gain, starts), gain[is_home]
+    best = np.where(at_home == top, shard.home, np.maximum.reduceat(np.where(gain == top[node], community, -1), starts))
+    return changed(shard, best=best, gain=at_home.sum(), promise=(top - at_home).sum())
+
+
+# These functions travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
