@@ -124,6 +124,17 @@ def test_a_keyed_table_gains_buckets_as_it_grows(spark, tmp_path, monkeypatch):
     assert stored.read().count() == 3_000
 
 
+def test_keys_in_every_bucket_fetch_their_current_rows_and_hardly_any_others(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "k bigint, part int, v string", ["k", "part"], ["k"])
+    rows = spark.range(60_000).selectExpr("nullif(id DIV 2, 0) AS k", "id % 2 AS part", "sha2(string(id), 256) AS v")
+    stored.commit(0, rows)
+    changes = [(None, 0, "new", False), (1, 1, None, True), (2, 2, "added", False), (500, 0, "far", False)]
+    stored.commit(1, table(spark, "k bigint, part int, v string, _deleted boolean", changes))
+    nearby = rows_of(stored.read(near=spark.range(100).selectExpr("int(nullif(id, 0)) AS k")))
+    expected = rows_of(stored.read().where("k IS NULL OR k < 100"))
+    assert len(nearby) < 220 and nearby[:200] == expected
+
+
 def test_overwriting_a_database_table_twice_leaves_one_copy(spark):
     rows = [("US", None, 1), ("US", " Fun 🎉 ", 2)]
     store = embedded_database(spark)

@@ -47,9 +47,8 @@ class EngagementTable:
             F.count("*").alias("row_count"), F.sum("rate").alias("rate_sum"), F.count("rate").alias("rated_rows")
         )
         self._by_listing.commit(0, parts.withColumns({"fetched_at": F.lit(None), "update_id": F.lit(None)}))
-        stored = self._by_listing.read(before=1)
-        self._by_group.commit(0, stored)
-        self._groups.commit(0, _summed(stored))
+        self._by_group.commit(0, self._by_listing.read(before=1))
+        self._groups.commit(0, _summed(self._by_group.read(before=1)))
 
     def apply(self, batch: int, updates: DataFrame) -> None:
         """Apply a batch of raw readings, numbered upwards from 1. Only the groups that it touches are written."""

@@ -27,6 +27,11 @@ BUCKET_BYTES = 256 << 20
 # Each rewrite is thus paid for by the changes before it, and a read opens a bounded number of folders.
 COMPACT_AT_SHARE = 0.25
 MOST_PENDING_BATCHES = 200
+# From so many bytes of touched buckets on, the rows that are not asked for are sifted out before any shuffle.
+SIFT_FROM_BYTES = 2 << 20
+# The sieve is a Bloom filter of at most 2^19 words, in one of which each value sets three bits.
+_WORD = "shiftrightunsigned(_hash, 45)"
+_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (24, 30, 36))
 
 
 @dataclass
@@ -94,11 +99,14 @@ class KeyedTable:
         """The current rows, or the rows as they stood before batch number `before`.
 
         With `near`, a table that has the `bucket_by` columns, only the buckets that its rows fall in are read.
+        All rows that agree with one of its rows in these columns are returned, and perhaps some others.
         """
         buckets = self._layout(before).parts
         if near is not None and any(buckets):
             touched = near.select(self._bucket(len(buckets))).distinct().collect()
             buckets = [buckets[number] for (number,) in touched]
+            if sum(size for bucket in buckets for _, size in bucket) >= SIFT_FROM_BYTES:
+                return self._rows(buckets, self._sieve(near))
         return self._rows(buckets)
 
     def superseded_paths(self) -> list[str]:
@@ -126,9 +134,16 @@ class KeyedTable:
             return _Layout([[] for _ in range(FIRST_BUCKETS)])
         return _Layout(**json.loads(Folder(self._spark, self._commits.path(batches[-1])).read_note(_LAYOUT_NOTE)))
 
+    def _hash(self) -> Column:
+        return F.xxhash64(*(F.col(name).cast(self._schema[name].dataType) for name in self._bucket_by))
+
     def _bucket(self, buckets: int) -> Column:
-        columns = (F.col(name).cast(self._schema[name].dataType) for name in self._bucket_by)
-        return F.pmod(F.xxhash64(*columns), F.lit(buckets)).alias(_BUCKET)
+        return F.pmod(self._hash(), F.lit(buckets)).alias(_BUCKET)
+
+    def _sieve(self, near: DataFrame) -> DataFrame:
+        """The (_word, _bits) that the rows set. However many these are, it is small enough to broadcast."""
+        words = near.select(self._hash().alias("_hash")).groupBy(F.expr(f"{_WORD} AS _word"))
+        return F.broadcast(words.agg(F.expr(f"bit_or({_BITS}) AS _bits")))
 
     def _append(self, layout: _Layout, batch: int, rows: DataFrame) -> None:
         """Write rows to a new folder, and add a part to each bucket of the layout that gets any."""
@@ -152,10 +167,14 @@ class KeyedTable:
         names = (name.partition("=") for name in Folder(self._spark, f"{self._folder.path}/{write}").subfolders())
         return {int(number): f"{write}/{_BUCKET}={number}" for column, _, number in names if column == _BUCKET}
 
-    def _rows(self, buckets: Sequence[list[tuple[str, int]]]) -> DataFrame:
+    def _rows(self, buckets: Sequence[list[tuple[str, int]]], sieve: DataFrame | None = None) -> DataFrame:
         def scan(parts: Iterable[tuple[str, int]]) -> DataFrame:
             reader = self._spark.read.schema(self._stored_schema).option("recursiveFileLookup", True)
-            return reader.parquet(*(self._folder.pattern(folder) for folder, _ in parts))
+            stored = reader.parquet(*(self._folder.pattern(folder) for folder, _ in parts))
+            if sieve is None:
+                return stored
+            passes = F.expr(f"_word = {_WORD} AND (({_BITS}) & ~_bits) = 0")
+            return stored.withColumn("_hash", self._hash()).join(sieve, passes, "left_semi").drop("_hash")
 
         if not any(buckets):
             return empty_table(self._spark, self._schema)
