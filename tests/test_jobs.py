@@ -1,5 +1,7 @@
 """Stops, restarts and the command line."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from tests.support import category_document, input_table, listing, rows_of, table, write_files
@@ -9,6 +11,7 @@ from trendloom.jobs.ingest import IncrementalIngest, read_delivery
 from trendloom.jobs.reload import reload_country_tags
 from trendloom.jobs.validate import validate
 from trendloom.schemas import SchemaMismatchError
+from trendloom.sources import video_files
 from trendloom.sources.database import embedded_database
 from trendloom.sources.tables import ParquetStore
 
@@ -31,6 +34,18 @@ def test_a_stopped_ingest_stores_each_file_once(spark, delivery, tmp_path, monke
     assert rows_of(job.records(), "video_id") == [("v1",), ("v2",), ("v3",)]
 
 
+def test_a_backlog_of_several_loads_is_listed_once(spark, tmp_path, monkeypatch):
+    texts = {f"{number}/USvideos.csv": "video_id\n" + f"v{number}\n" * number for number in (1, 2, 3)}
+    listing_calls = Mock(wraps=ingest.list_video_files)
+    monkeypatch.setattr(ingest, "list_video_files", listing_calls)
+    monkeypatch.setattr(ingest, "FILES_PER_LOAD", 2)
+    monkeypatch.setattr(video_files, "WHOLE_FILE_BYTES", len(texts["2/USvideos.csv"]))
+    job = IncrementalIngest(spark, write_files(tmp_path / "inbox", texts), str(tmp_path / "staged"))
+    assert job.run() and listing_calls.call_count == 1
+    assert rows_of(job.loaded_files()) == [(name, len(text)) for name, text in texts.items()]
+    assert rows_of(job.records().groupBy("video_id").count()) == [("v1", 1), ("v2", 2), ("v3", 3)]
+
+
 def test_a_wrong_schema_is_refused_before_any_write(spark, tmp_path):
     with pytest.raises(SchemaMismatchError):
         publish.publish({"tag_count": spark.range(1)}, ParquetStore(spark, str(tmp_path)))
