@@ -113,3 +113,13 @@ def test_a_key_with_a_third_of_the_rows_crowds_no_task(spark, nothing_is_small,
         joined = joins.lookup_join(rows, lookup, "key", "id")
         loads = [load for _, load in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(loads) == 60_000 and max(loads) < 60_000 / 4
+
+
+def test_only_the_rows_of_rare_keys_leave_their_task(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    rows = spark.range(0, 300, 1, 1).selectExpr("id", "IF(id % 2 = 0, 1, nullif(id % 23, 0)) AS key")
+    lookup = spark.range(30).selectExpr("id % 15 AS key", "IF(id % 15 = 1, 150, 6) AS uses", "-id AS value")
+    found = joins.long_tail_join(rows, joins.sized(lookup), "key", "id", "uses")
+    placed = rows_of(found.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in placed] == rows_of(rows.join(lookup, "key"))
+    assert {task for key, *_, task in placed if key == 1} == {0}

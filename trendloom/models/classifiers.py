@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendloom.analytics.snapshots import present
 from trendloom.models.features import DEFAULT_CUTOFF, is_early, video_terms
 from trendloom.models.naive_bayes import NaiveBayes
-from trendloom.workspace import checkpoint
+from trendloom.workspace import checkpoint, materialize
 
 
 def predict_category(snapshots: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -21,11 +21,14 @@ def predict_category(snapshots: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Dat
         .groupBy("video_id")
         .agg(F.min("category").alias("category"), is_early(cutoff).alias("is_early"))
     )
-    terms = checkpoint(video_terms(snapshots, "title", "tags"))
-    labels = present(videos.where("is_early"), "category").select("video_id", F.col("category").alias("label"))
-    late = videos.where(~F.col("is_early")).drop("is_early")
-    late_terms = terms.join(late.hint("merge"), "video_id", "left_semi")
-    return NaiveBayes.train(terms, labels).predict(late, late_terms, "predicted_category")
+    terms = materialize(video_terms(snapshots, "title", "tags", videos=videos))
+
+    def training(rows: DataFrame) -> DataFrame:
+        return present(rows.where("is_early"), "category").withColumnRenamed("category", "label")
+
+    model = NaiveBayes.train(training(terms), training(videos))
+    late = videos.where("NOT is_early").drop("is_early")
+    return model.predict(late, terms.where("NOT is_early"), "predicted_category")
 
 
 def predict_sentiment(snapshots: DataFrame, hand_labels: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -43,6 +46,6 @@ def predict_sentiment(snapshots: DataFrame, hand_labels: DataFrame, cutoff: date
             "video_id", "label", (F.col("is_early").eqNullSafe(True) & F.col("label").isNotNull()).alias("is_training")
         )
     )
-    terms = checkpoint(video_terms(snapshots, "title", "description"))
-    model = NaiveBayes.train(terms, videos.where("is_training").select("video_id", "label"))
+    terms = materialize(video_terms(snapshots, "title", "description", videos=videos))
+    model = NaiveBayes.train(terms.where("is_training"), videos.where("is_training"))
     return model.predict(videos, terms, "predicted_sentiment")

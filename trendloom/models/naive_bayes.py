@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendloom.operators.joins import Sized, join_side, lookup_join, sized
+from trendloom.operators.joins import Sized, join_side, long_tail_join, sized
 
 # Scores are compared at this precision, so that the order of summation cannot decide a tie.
 _SCORE_DECIMALS = 8
@@ -20,13 +20,13 @@ class NaiveBayes:
     priors: DataFrame
     """(label, prior): each label's share of the training videos."""
     weights: Sized
-    """(term, label, weight): what a term adds to a label's log score. Absent pairs add nothing."""
+    """(term, videos, label, weight): what a term of so many videos adds to a label's log score, if anything."""
 
     @classmethod
     def train(
         cls, terms: DataFrame, labels: DataFrame, smoothing: float = 10.0, min_evidence: float = 10.0
     ) -> "NaiveBayes":
-        """Learn from distinct (video_id, term) and one (video_id, label) per training video.
+        """Learn from distinct (video_id, label, term) and one (video_id, label) per training video.
 
         Each term starts out with `smoothing` videos labelled as the priors say. Terms whose G statistic
         against the priors is below `min_evidence` are noise and get no weight.
@@ -38,12 +38,13 @@ class NaiveBayes:
             "label", (videos / F.sum(videos).over(everything)).alias("prior")
         )
         priors = join_side(shares)
-        counts = terms.join(labels.hint("merge"), "video_id").groupBy("term", "label").count().join(priors, "label")
+        counts = terms.groupBy("term", "label").count().join(priors, "label")
         weights = (
-            counts.withColumn("expected", prior * F.sum(videos).over(same_term))
+            counts.withColumn("videos", F.sum(videos).over(same_term))
+            .withColumn("expected", prior * F.col("videos"))
             .withColumn("evidence", 2 * F.sum(videos * F.log(videos / F.col("expected"))).over(same_term))
             .where(F.col("evidence") >= min_evidence)
-            .select("term", "label", F.log1p(videos / (smoothing * prior)).alias("weight"))
+            .select("term", "videos", "label", F.log1p(videos / (smoothing * prior)).alias("weight"))
         )
         return cls(priors, sized(weights))
 
@@ -52,9 +53,10 @@ class NaiveBayes:
         most_common = self.priors.orderBy(F.desc("prior"), "label").first()
         # No weight is negative, so of the labels that no term speaks for, only the most common can win.
         fallback = F.lit(most_common.label if most_common else None).cast("string")
-        known = lookup_join(terms, self.weights, "term", "video_id", "inner").select("video_id", "label", "weight")
+        known = long_tail_join(terms.select("video_id", "term"), self.weights, "term", "video_id", "videos")
         scores = (
-            known.union(videos.select("video_id", fallback, F.lit(0.0)))
+            known.select("video_id", "label", "weight")
+            .union(videos.select("video_id", fallback, F.lit(0.0)))
             .groupBy("video_id", "label")
             .agg(F.sum("weight").alias("weight"))
             .join(self.priors, "label")
