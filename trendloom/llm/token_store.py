@@ -5,6 +5,7 @@ lists its doc_ids. The Parquet `manifest` names the shards in order and is writt
 what a lost or repeated task leaves behind is in no manifest and is never read.
 """
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trendloom.llm.batches import attempt_name, list_array, offsets_of, once_per_worker, packed_array, runs, slices
+from trendloom.llm.letter_runs import LetterRuns
 from trendloom.llm.seekable import FrameReader, FrameWriter
 from trendloom.operators.ranking import running_totals
 from trendloom.session import shuffle_partitions
@@ -45,23 +47,29 @@ class TokenizerSpec:
 
     Set `by_word` if the tokenizer drops white space and never looks across it. A text's ids are then those of its
     words, and a worker encodes each word once, which is several times faster.
+
+    Set `letter_runs` as well if it makes one piece of every run of letters, except after an apostrophe, normalizes
+    that letter by letter, and has no added token that is a word. Words are then cut off their punctuation, and those
+    of letters alone go straight to the tokenizer's model. The ids are the same, and rare words cost far less.
     """
 
     path: str
     end_id: int
     by_word: bool = False
+    letter_runs: bool = False
 
 
 class _Encoder:
     """Turns texts into the bytes of their frames."""
 
-    def __init__(self, definition: str, end_id: int, by_word: bool):
+    def __init__(self, definition: str, end_id: int, by_word: bool, letter_runs: bool):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self._end = np.array([end_id], self.id_type).tobytes()
         self._by_word = by_word
+        self._letter_runs = LetterRuns(self._tokenizer) if letter_runs else None
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def frames(self, texts: pa.Array) -> list[bytes]:
@@ -73,7 +81,7 @@ class _Encoder:
                 yield np.array(encoding.ids, self.id_type).tobytes()
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        split = pc.ascii_split_whitespace(texts)
+        split = self._letter_runs.words(texts) if self._letter_runs else pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         per_word = self._ids_of(coded.dictionary).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, per_word), b"").to_pylist()
@@ -86,12 +94,22 @@ class _Encoder:
         new_words = words.filter(sources < 0)
         sources[sources < 0] = len(self._known_words) + np.arange(len(new_words))
         self._known_words = pa.concat_arrays([self._known_words, new_words])
-        self._known_ids = pa.concat_arrays([self._known_ids, pa.array(self._encode(new_words), pa.binary())])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
         ids = self._known_ids.take(sources)
         if self._known_words.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
             self._known_words, self._known_ids = words, ids
         return ids
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        if not self._letter_runs:
+            return pa.array(self._encode(words), pa.binary())
+        ids, offsets = array("I"), array("q", [0])
+        for part in slices(words, _LIBRARY_CALL_BYTES):
+            for word in words[part].to_numpy(zero_copy_only=False):
+                ids.fromlist(self._letter_runs.ids(word))
+                offsets.append(len(ids))
+        return packed_array(np.array(ids, self.id_type), np.array(offsets))
+
 
 def write_token_store(
     docs: DataFrame, folder: str, tokenizer: TokenizerSpec, shard_tokens: int = SHARD_TOKENS
@@ -106,7 +124,7 @@ def write_token_store(
     if store.exists(_MANIFEST):
         raise FileExistsError(f"{folder} holds a token store already")
     definition = Path(tokenizer.path).read_text(encoding="utf-8")
-    encoder = once_per_worker(spark, _Encoder, definition, tokenizer.end_id, tokenizer.by_word)
+    encoder = once_per_worker(spark, _Encoder, definition, tokenizer.end_id, tokenizer.by_word, tokenizer.letter_runs)
     write = partial(_write_shards, folder=store.path, make_encoder=encoder, shard_tokens=shard_tokens)
     shards = checkpoint(
         docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
